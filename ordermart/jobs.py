@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.plans import current
+from ordermart.plans import current, history, monitoring
 from ordermart.sources.tables import read_table
 
 
@@ -67,3 +67,79 @@ def orders_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_payment_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How many current orders have each gap between agreed delivery and payment."""
     return current.delivery_payment_lag(_t(spark, folder, "sales_order"))
+
+
+# Snapshots and histories ---------------------------------------------------
+
+SNAPSHOT_AS_OF = dt.datetime(2024, 9, 20)
+
+
+def source_snapshot_as_of(spark: SparkSession, folder: str,
+                          as_of_ts: dt.datetime = SNAPSHOT_AS_OF) -> DataFrame:
+    """The sales_order source as of one extraction: latest landed version per order."""
+    return history.source_snapshot_as_of(_t(spark, folder, "sales_order"), as_of_ts)
+
+
+def dim_staff_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Each staff member's latest version with the latest version of its department."""
+    return history.dim_staff_current(_t(spark, folder, "staff"), _t(spark, folder, "department"))
+
+
+def dim_counterparty_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest counterparty versions with the latest version of their legal address."""
+    return history.dim_counterparty_current(_t(spark, folder, "counterparty"),
+                                            _t(spark, folder, "address"))
+
+
+def staff_department_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity interval of every staff version (department moves over time)."""
+    return history.staff_department_history(_t(spark, folder, "staff"))
+
+
+def counterparty_address_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity interval of every counterparty version (legal address moves)."""
+    return history.counterparty_address_history(_t(spark, folder, "counterparty"))
+
+
+def order_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: distinct versions landed, rows landed, first and last seen."""
+    return history.order_version_history(_t(spark, folder, "sales_order"))
+
+
+def orders_by_department_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows by the department their staff member had when the row was landed."""
+    return history.orders_by_department_at_order_time(
+        _t(spark, folder, "sales_order"), _t(spark, folder, "staff"),
+        _t(spark, folder, "department"))
+
+
+# Stage-log monitoring --------------------------------------------------------
+
+def error_log_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage log lines that report an error."""
+    return monitoring.error_log_filter(_t(spark, folder, "stage_log"))
+
+
+def error_alarms(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stage, the five-minute periods with error lines (each one alarms)."""
+    return monitoring.error_alarms(_t(spark, folder, "stage_log"))
+
+
+def alarm_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Back-to-back alarming periods of a stage merged into episodes."""
+    return monitoring.alarm_episodes(_t(spark, folder, "stage_log"))
+
+
+def error_counts_by_stage_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily log lines, error lines and distinct error messages per stage."""
+    return monitoring.error_counts_by_stage_day(_t(spark, folder, "stage_log"))
+
+
+def top_error_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most frequent error first lines per stage."""
+    return monitoring.top_error_messages(_t(spark, folder, "stage_log"))
+
+
+def stage_run_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stage's log lines grouped into sessions separated by a minute of silence."""
+    return monitoring.stage_run_sessions(_t(spark, folder, "stage_log"))

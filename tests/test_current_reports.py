@@ -4,7 +4,7 @@ import pytest
 
 from ordermart import jobs
 from ordermart.plans import current
-from tests.conftest import assert_same
+from tests.conftest import assert_same, data_dir
 
 CASES = [
     ("sales_value_by_currency_month", current.SALES_VALUE_BY_CURRENCY_MONTH_SQL),
@@ -18,6 +18,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_sql(spark, medium, name, sql):
-    assert_same(getattr(jobs, name)(spark, medium), medium, sql)
+def test_report_matches_sql(spark, name, sql, scale):
+    folder = data_dir(scale)
+    assert_same(getattr(jobs, name)(spark, folder), folder, sql)
