@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.plans import current, history, monitoring
+from ordermart.plans import approx, current, history, monitoring, quality, runs
+from ordermart.schemas import SOURCE_TABLES
 from ordermart.sources.tables import read_table
 
 
@@ -143,3 +144,108 @@ def top_error_messages(spark: SparkSession, folder: str) -> DataFrame:
 def stage_run_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each stage's log lines grouped into sessions separated by a minute of silence."""
     return monitoring.stage_run_sessions(_t(spark, folder, "stage_log"))
+
+
+# Data quality ---------------------------------------------------------------
+
+def _sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: _t(spark, folder, name) for name in SOURCE_TABLES}
+
+
+def batch_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows per extraction batch and source table."""
+    return quality.batch_row_counts(_sources(spark, folder))
+
+
+def null_stamp_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source table: rows the change filter never picks up, and inconsistent stamps."""
+    return quality.null_stamp_rows(_sources(spark, folder))
+
+
+def duplicate_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Order images landed more than once (replayed files or overlapping windows)."""
+    return quality.duplicate_landed_rows(_t(spark, folder, "sales_order"))
+
+
+def invalid_currency_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Currencies without an ISO 4217 name, and how many order rows use them."""
+    return quality.invalid_currency_codes(_t(spark, folder, "currency"),
+                                          _t(spark, folder, "sales_order"))
+
+
+def orphan_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows whose foreign keys match no landed dimension row."""
+    targets = {t: _t(spark, folder, t) for t in ("staff", "counterparty", "currency", "design",
+                                                 "address")}
+    return quality.orphan_fact_keys(_t(spark, folder, "sales_order"), targets)
+
+
+def dimension_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Staff whose department, and counterparties whose legal address, do not exist."""
+    return quality.dimension_orphans(_t(spark, folder, "staff"), _t(spark, folder, "department"),
+                                     _t(spark, folder, "counterparty"),
+                                     _t(spark, folder, "address"))
+
+
+def calendar_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every date the fact refers to lies inside the calendar's range."""
+    return quality.calendar_coverage_check(_t(spark, folder, "sales_order"))
+
+
+# Extraction runs --------------------------------------------------------------
+
+def batch_completeness_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Extraction runs whose manifest lacks some of the seven source tables."""
+    return runs.batch_completeness_check(_t(spark, folder, "extract_runs"))
+
+
+def run_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: runs by status and how long committed runs took."""
+    return runs.run_durations(_t(spark, folder, "extract_runs"))
+
+
+def errors_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Error log lines attached to the extraction run in progress, counted per run."""
+    return runs.errors_per_run(_t(spark, folder, "stage_log"), _t(spark, folder, "extract_runs"))
+
+
+def extract_window_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Time ranges that no committed extraction covered, adjacent windows merged."""
+    return runs.extract_window_gaps(_t(spark, folder, "extract_runs"))
+
+
+def extraction_latency_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day, how long order changes waited before being landed."""
+    return runs.extraction_latency_by_day(_t(spark, folder, "sales_order"))
+
+
+def late_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows landed in a later batch than the window holding their change stamp."""
+    return runs.late_landed_rows(_t(spark, folder, "sales_order"), _t(spark, folder, "extract_runs"))
+
+
+# Approximate reports ------------------------------------------------------------
+
+def approx_distinct_counterparties_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct counterparties ordering per creation month."""
+    return approx.approx_distinct_counterparties_by_month(_t(spark, folder, "sales_order"))
+
+
+def approx_distinct_orders_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows landed and estimated distinct orders per landing day."""
+    return approx.approx_distinct_orders_per_day(_t(spark, folder, "sales_order"))
+
+
+def approx_unit_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile unit price per currency."""
+    return approx.approx_unit_price_quantiles(_t(spark, folder, "sales_order"))
+
+
+def approx_heavy_hitter_designs(spark: SparkSession, folder: str) -> DataFrame:
+    """Designs appearing in more than one percent of all landed order rows."""
+    return approx.approx_heavy_hitter_designs(_t(spark, folder, "sales_order"))
+
+
+def sample_orders_for_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible one-percent sample of current orders for manual audit."""
+    return approx.sample_orders_for_audit(_t(spark, folder, "sales_order"))
