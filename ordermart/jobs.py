@@ -13,7 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.plans import approx, current, history, monitoring, quality, runs
+from ordermart.functions import stamps
+from ordermart.plans import approx, current, history, monitoring, quality, runs, shapes
+from ordermart.sources import source
 from ordermart.schemas import SOURCE_TABLES
 from ordermart.sources.tables import read_table
 
@@ -249,3 +251,63 @@ def approx_heavy_hitter_designs(spark: SparkSession, folder: str) -> DataFrame:
 def sample_orders_for_audit(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible one-percent sample of current orders for manual audit."""
     return approx.sample_orders_for_audit(_t(spark, folder, "sales_order"))
+
+
+# Row-level shapes -----------------------------------------------------------------
+
+CHANGE_CURSOR = dt.datetime(2024, 9, 15)
+
+
+def changed_rows(spark: SparkSession, folder: str, lo: dt.datetime = CHANGE_CURSOR) -> DataFrame:
+    """sales_order rows created or updated strictly after the extraction cursor."""
+    return shapes.changed_rows(_t(spark, folder, "sales_order"), lo)
+
+
+def source_table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """sales_order read with its declared schema, columns in source order, row for row."""
+    return source.scan_parquet_source(spark, folder, "sales_order")
+
+
+def encode_for_json(spark: SparkSession, folder: str) -> DataFrame:
+    """sales_order encoded for JSON: six-digit-fraction stamp text, decimals as doubles."""
+    return stamps.encode_for_json(_t(spark, folder, "sales_order"))
+
+
+def split_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Both audit stamps of every order row split into date text and time text."""
+    return shapes.split_timestamp_columns(_t(spark, folder, "sales_order"))
+
+
+def fact_sales_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed sales-order row shaped as a fact row."""
+    return shapes.fact_rows(_t(spark, folder, "sales_order"))
+
+
+def dim_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed address row shaped as a location dimension row."""
+    return shapes.location_rows(_t(spark, folder, "address"))
+
+
+def dim_design(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed design row shaped as a design dimension row."""
+    return shapes.design_rows(_t(spark, folder, "design"))
+
+
+def dim_staff(spark: SparkSession, folder: str) -> DataFrame:
+    """Every staff row with its department's name and location."""
+    return shapes.staff_rows(_t(spark, folder, "staff"), _t(spark, folder, "department"))
+
+
+def dim_counterparty(spark: SparkSession, folder: str) -> DataFrame:
+    """Every counterparty row with its legal address fields."""
+    return shapes.counterparty_rows(_t(spark, folder, "counterparty"), _t(spark, folder, "address"))
+
+
+def dim_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """Every currency row with its ISO 4217 name."""
+    return shapes.currency_rows(_t(spark, folder, "currency"))
+
+
+def sort_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The location dimension in ascending location_id order, null ids last."""
+    return shapes.sorted_locations(_t(spark, folder, "address"))
