@@ -11,12 +11,21 @@ from __future__ import annotations
 
 import datetime as dt
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.functions import stamps
-from ordermart.plans import approx, current, history, monitoring, quality, runs, shapes
-from ordermart.sources import source
-from ordermart.schemas import SOURCE_TABLES
+from ordermart.operators import star
+from ordermart.plans import (approx, current, history, monitoring, pipeline, quality, runs, scans,
+                             shapes, upsert)
+from ordermart.plans import load as loading
+from ordermart.schemas import (DIMENSION_SOURCES, SALES_ORDER, SOURCE_KEYS, SOURCE_TABLES,
+                               STAR_TABLES)
+from ordermart.session import run_folder
+from ordermart.sources import files as source_files
+from ordermart.sources import raw_zone, source, staged_zone, warehouse
 from ordermart.sources.tables import read_table
 
 
@@ -311,3 +320,225 @@ def dim_currency(spark: SparkSession, folder: str) -> DataFrame:
 def sort_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """The location dimension in ascending location_id order, null ids last."""
     return shapes.sorted_locations(_t(spark, folder, "address"))
+
+
+# Pipeline: extract, transform, load ---------------------------------------------------
+
+EXTRACT_HI = dt.datetime(2024, 10, 1)
+REBUILD_TODAY = dt.date(2024, 10, 1)
+HISTORY_STEP = dt.timedelta(days=7)
+
+
+def _zones(spark: SparkSession, label: str) -> pipeline.Zones:
+    return pipeline.Zones.under(run_folder(spark, label))
+
+
+def _run_ts(spark: SparkSession, folder: str, run_id: int) -> dt.datetime:
+    runs_df = _t(spark, folder, "extract_runs")
+    return runs_df.where(F.col("run_id") == run_id).select("window_hi").first()[0]
+
+
+def _frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    return spark.createDataFrame(rows, schema)
+
+
+def incremental_extract(spark: SparkSession, folder: str, lo: dt.datetime | None = None,
+                        hi: dt.datetime = EXTRACT_HI) -> DataFrame:
+    """Land every source row changed inside (lo, hi] as raw JSON under batch time hi.
+
+    Returns the manifest counts (table_name, row_count), all seven tables.
+    """
+    zones = _zones(spark, "incremental_extract")
+    _, counts = pipeline.extract_window(
+        spark, lambda t: source.scan_parquet_source(spark, folder, t), zones, 1, lo, hi)
+    return _frame(spark, sorted(counts.items()), "table_name string, row_count bigint")
+
+
+def resume_pending_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Re-extract every window whose run never committed; report its order rows."""
+    zones = _zones(spark, "resume_pending_extract")
+    runs_df = _t(spark, folder, "extract_runs")
+    landed = pipeline.redo_uncommitted(
+        spark, lambda t: source.scan_parquet_source(spark, folder, t), zones, runs_df)
+    orders = landed.where(F.col("table_name") == "sales_order").select("run_id", "row_count")
+    todo = runs_df.where(F.col("status") != "committed").select(
+        "run_id", "window_lo", "window_hi", "status")
+    return todo.join(orders, "run_id", "left").select(
+        "run_id", "window_lo", "window_hi", "status",
+        F.coalesce("row_count", F.lit(0)).cast("bigint").alias("sales_orders"))
+
+
+def star_transform(spark: SparkSession, folder: str, run_id: int = 1) -> DataFrame:
+    """Stage the seven star tables of one landed batch and report their row counts."""
+    zones = _zones(spark, "star_transform")
+    batch_ts = _run_ts(spark, folder, run_id)
+    manifest = {}
+    for table in SOURCE_TABLES:
+        landed = _t(spark, folder, table).where(F.col("batch_ts") <= F.lit(batch_ts))
+        raw_zone.land_batches(landed, zones.raw, table)
+        manifest[table] = raw_zone.partition_folder(zones.raw, table, batch_ts)
+        if not source_files.path_exists(spark, manifest[table]):
+            raw_zone.land_change_set(landed.limit(0), zones.raw, table, batch_ts)
+    _, counts = pipeline.star_transform(spark, zones, manifest, batch_ts)
+    return _frame(spark, sorted(counts.items()), "table_name string, row_count bigint")
+
+
+def _history(spark: SparkSession, folder: str, label: str, load: bool = True,
+             stage_empty_tables: bool = False):
+    zones = _zones(spark, label)
+    summary = pipeline.run_batches(spark, _sources(spark, folder), zones, step=HISTORY_STEP,
+                                   load=load, stage_empty_tables=stage_empty_tables)
+    return zones, summary
+
+
+def star_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Transform and append every landed batch in order; report warehouse row counts."""
+    zones, _ = _history(spark, folder, "star_load")
+    return warehouse.row_counts(spark, zones.warehouse, STAR_TABLES)
+
+
+def multi_batch_star_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Transform and load batch after batch; report what each batch added."""
+    _, summary = _history(spark, folder, "multi_batch_star_history")
+    return pipeline.with_cumulative(summary)
+
+
+def warehouse_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Read back every warehouse table except the calendar and count its rows."""
+    zones, _ = _history(spark, folder, "warehouse_scan")
+    return warehouse.row_counts(spark, zones.warehouse,
+                                [t for t in STAR_TABLES if t != "dim_date"])
+
+
+def replay_staged_batch(spark: SparkSession, folder: str, run_id: int = 2) -> DataFrame:
+    """Load one staged batch a second time; the warehouse fact must not change."""
+    zones, _ = _history(spark, folder, "replay_staged_batch")
+    batch_id = raw_zone.python_batch_id(_run_ts(spark, folder, run_id))
+    manifest = {t: staged_zone.staged_folder(zones.staged, t, batch_id) for t in STAR_TABLES
+                if source_files.path_exists(spark, staged_zone.staged_folder(zones.staged, t, batch_id))}
+    pipeline.star_load(spark, zones, manifest)
+    return warehouse.batch_counts(spark, zones.warehouse, "fact_sales_order")
+
+
+def parquet_batch_scan(spark: SparkSession, folder: str, run_id: int = 1) -> DataFrame:
+    """Stage every batch, then read one batch's staged tables through its manifest."""
+    zones, _ = _history(spark, folder, "parquet_batch_scan", load=False, stage_empty_tables=True)
+    batch_id = raw_zone.python_batch_id(_run_ts(spark, folder, run_id))
+    paths = [staged_zone.staged_folder(zones.staged, t, batch_id) for t in STAR_TABLES]
+    tables = staged_zone.read_staged_manifest(spark, paths)
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
+                                                                  "row_count")
+             for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def warehouse_rebuild(spark: SparkSession, folder: str, today: dt.date = REBUILD_TODAY) -> DataFrame:
+    """Replace every warehouse table with a star built from one full extract."""
+    zones = _zones(spark, "warehouse_rebuild")
+    batch_ts = dt.datetime.combine(today, dt.time())
+    pipeline.warehouse_rebuild(spark, _sources(spark, folder), zones, batch_ts, today)
+    return warehouse.row_counts(spark, zones.warehouse, STAR_TABLES)
+
+
+def warehouse_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append every batch's fact rows to an absent warehouse table; counts per batch."""
+    zones = _zones(spark, "warehouse_append")
+    fact = star.fact_sales_order(_t(spark, folder, "sales_order"))
+    warehouse.append(fact, zones.warehouse, "fact_sales_order")
+    return warehouse.batch_counts(spark, zones.warehouse, "fact_sales_order")
+
+
+# Landing and staging round trips --------------------------------------------------------
+
+def json_landing_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every sales_order batch as JSON and read it back through the encoded schema."""
+    zones = _zones(spark, "json_landing_sink")
+    raw_zone.land_batches(_t(spark, folder, "sales_order"), zones.raw, "sales_order")
+    back = raw_zone.read_raw(spark, zones.raw, "sales_order")
+    return back.drop(*raw_zone.PARTITIONS)
+
+
+def batch_time_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """Land sales_order under its batch times; report each batch's partition and path."""
+    zones = _zones(spark, "batch_time_partition")
+    raw_zone.land_batches(_t(spark, folder, "sales_order"), zones.raw, "sales_order")
+    back = raw_zone.read_raw(spark, zones.raw, "sales_order")
+    per_batch = back.groupBy("batch_ts", *raw_zone.PARTITIONS).agg(F.count(F.lit(1)).alias("row_count"))
+    ts = F.to_timestamp_ntz(F.col("batch_ts"), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    return per_batch.select(ts.alias("batch_ts"), *raw_zone.PARTITIONS,
+                            raw_zone.manifest_path(ts, F.lit("sales_order")).alias("path"),
+                            "row_count")
+
+
+def json_batch_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every run's listed files, then read the committed runs' manifests back."""
+    zones = _zones(spark, "json_batch_scan")
+    runs_df = _t(spark, folder, "extract_runs")
+    return scans.land_and_scan_manifests(spark, _sources(spark, folder), runs_df, zones.raw)
+
+
+def parquet_stage_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the fact by batch (empty batches included) and read it back unchanged."""
+    zones = _zones(spark, "parquet_stage_sink")
+    so = _t(spark, folder, "sales_order")
+    staged_zone.stage_table(star.fact_sales_order(so), zones.staged, "fact_sales_order")
+    batches = reduce(DataFrame.unionByName, [df.select("batch_ts") for df in
+                                             _sources(spark, folder).values()]).distinct()
+    staged_zone.stage_empty(batches.join(so.select("batch_ts").distinct(), "batch_ts", "left_anti"),
+                            zones.staged, "fact_sales_order")
+    return staged_zone.read_staged(spark, zones.staged, "fact_sales_order").drop("batch_id")
+
+
+def restore_temporal_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact with DATE dates; malformed date rows go to a quarantine table instead."""
+    zones = _zones(spark, "restore_temporal_types")
+    fact = star.fact_sales_order(_t(spark, folder, "sales_order"))
+    loading.write_quarantine(loading.bad_fact_dates(fact), zones.quarantine)
+    return loading.restore_temporal_types(fact).drop("batch_ts")
+
+
+def quarantine_bad_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows whose agreed date text is not a real yyyy-MM-dd date, as quarantined."""
+    zones = _zones(spark, "quarantine_bad_dates")
+    loading.write_quarantine(quality.bad_date_rows(_t(spark, folder, "sales_order")),
+                             zones.quarantine)
+    return spark.read.parquet(zones.quarantine).select(*loading.QUARANTINE_COLUMNS)
+
+
+# Current-state upserts ----------------------------------------------------------------------
+
+def fact_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge each step of batches into a current-state fact keyed by order."""
+    so = _t(spark, folder, "sales_order")
+    table = upsert.CurrentTable(spark, run_folder(spark, "fact_current_upsert"), "sales_order_id",
+                                SALES_ORDER)
+    for k, cond in enumerate(pipeline.batch_steps(so, HISTORY_STEP)):
+        table.merge(so.where(cond), k)
+    return star.fact_sales_order(table.read().drop("batch_ts"))
+
+
+def dim_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every dimension's changes into current-state tables; report their sizes."""
+    root = run_folder(spark, "dim_current_upsert")
+    parts = []
+    for name in DIMENSION_SOURCES:
+        landed = _t(spark, folder, name)
+        key = SOURCE_KEYS[name]
+        table = upsert.CurrentTable(spark, f"{root}/{name}", key, SOURCE_TABLES[name], buckets=16)
+        for k, cond in enumerate(pipeline.batch_steps(landed, HISTORY_STEP)):
+            table.merge(landed.where(cond), k)
+        changed = upsert.changed_keys(landed, key).select(F.count(F.lit(1))).scalar()
+        parts.append(table.read().agg(F.count(F.lit(1)).alias("current_rows")).select(
+            F.lit(name).alias("table_name"), "current_rows", changed.alias("changed_keys")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def changed_orders_for_warehouse(spark: SparkSession, folder: str,
+                                 lo: dt.datetime = CHANGE_CURSOR) -> DataFrame:
+    """Orders changed since the cursor, in warehouse shape (fact with DATE dates).
+
+    The change filter reaches the Parquet scan; rows with malformed date text
+    are held back, as they would be on the way into the warehouse.
+    """
+    changed = shapes.changed_rows(_t(spark, folder, "sales_order"), lo)
+    return loading.restore_temporal_types(star.fact_sales_order(changed.drop("batch_ts")))
