@@ -383,11 +383,10 @@ def star_transform(spark: SparkSession, folder: str, run_id: int = 1) -> DataFra
     return _frame(spark, sorted(counts.items()), "table_name string, row_count bigint")
 
 
-def _history(spark: SparkSession, folder: str, label: str, load: bool = True,
-             stage_empty_tables: bool = False):
+def _history(spark: SparkSession, folder: str, label: str, load: bool = True):
     zones = _zones(spark, label)
     summary = pipeline.run_batches(spark, _sources(spark, folder), zones, step=HISTORY_STEP,
-                                   load=load, stage_empty_tables=stage_empty_tables)
+                                   load=load)
     return zones, summary
 
 
@@ -411,23 +410,30 @@ def warehouse_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_staged_batch(spark: SparkSession, folder: str, run_id: int = 2) -> DataFrame:
-    """Load one staged batch a second time; the warehouse fact must not change."""
+    """Load one staged batch a second time; the warehouse fact must not change.
+
+    The batch is replayed by running again the load that carried it, which
+    replaces that load's partition in every warehouse table.
+    """
     zones, _ = _history(spark, folder, "replay_staged_batch")
-    batch_id = raw_zone.python_batch_id(_run_ts(spark, folder, run_id))
-    manifest = {t: staged_zone.staged_folder(zones.staged, t, batch_id) for t in STAR_TABLES
-                if source_files.path_exists(spark, staged_zone.staged_folder(zones.staged, t, batch_id))}
-    pipeline.star_load(spark, zones, manifest)
+    batch_ts = _run_ts(spark, folder, run_id)
+    for load_id in warehouse.loads_of_batch(spark, zones.warehouse, "fact_sales_order", batch_ts):
+        manifest = {t: staged_zone.staged_folder(zones.staged, t, load_id) for t in STAR_TABLES}
+        pipeline.star_load(spark, zones, manifest)
     return warehouse.batch_counts(spark, zones.warehouse, "fact_sales_order")
 
 
 def parquet_batch_scan(spark: SparkSession, folder: str, run_id: int = 1) -> DataFrame:
-    """Stage every batch, then read one batch's staged tables through its manifest."""
-    zones, _ = _history(spark, folder, "parquet_batch_scan", load=False, stage_empty_tables=True)
-    batch_id = raw_zone.python_batch_id(_run_ts(spark, folder, run_id))
-    paths = [staged_zone.staged_folder(zones.staged, t, batch_id) for t in STAR_TABLES]
+    """Stage every batch, then read one batch's staged tables through a manifest."""
+    zones, _ = _history(spark, folder, "parquet_batch_scan", load=False)
+    batch_ts = _run_ts(spark, folder, run_id)
+    step = pipeline.finished_steps(spark, zones).where(
+        (F.col("first_batch") <= F.lit(batch_ts)) & (F.col("last_batch") >= F.lit(batch_ts))).first()
+    paths = [staged_zone.staged_folder(zones.staged, t, step.load_id) for t in STAR_TABLES]
     tables = staged_zone.read_staged_manifest(spark, paths)
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"),
-                                                                  "row_count")
+    parts = [df.where(F.col("batch_ts") == F.lit(batch_ts))
+             .agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(name).alias("table_name"), "row_count")
              for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
 
@@ -481,12 +487,13 @@ def parquet_stage_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the fact by batch (empty batches included) and read it back unchanged."""
     zones = _zones(spark, "parquet_stage_sink")
     so = _t(spark, folder, "sales_order")
-    staged_zone.stage_table(star.fact_sales_order(so), zones.staged, "fact_sales_order")
+    staged_zone.stage_by_batch(star.fact_sales_order(so), zones.staged, "fact_sales_order")
     batches = reduce(DataFrame.unionByName, [df.select("batch_ts") for df in
                                              _sources(spark, folder).values()]).distinct()
-    staged_zone.stage_empty(batches.join(so.select("batch_ts").distinct(), "batch_ts", "left_anti"),
-                            zones.staged, "fact_sales_order")
-    return staged_zone.read_staged(spark, zones.staged, "fact_sales_order").drop("batch_id")
+    staged_zone.stage_empty_batches(
+        batches.join(so.select("batch_ts").distinct(), "batch_ts", "left_anti"),
+        zones.staged, "fact_sales_order")
+    return staged_zone.read_staged(spark, zones.staged, "fact_sales_order").drop("load_id")
 
 
 def restore_temporal_types(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,12 +51,20 @@ def restore_temporal_types(fact: DataFrame, keep_bad_rows: bool = False) -> Data
 
 
 def write_quarantine(bad: DataFrame, root: str) -> None:
-    """Append flagged rows to the quarantine table (partitioned by column)."""
-    bad.write.mode("append").partitionBy("column_name").parquet(root)
+    """Record flagged rows in the quarantine table.
+
+    With a load_id column the load's own partition is replaced, so running a
+    load again records its rows once; otherwise rows are appended.
+    """
+    if "load_id" in bad.columns:
+        from ordermart.sources.staged_zone import write_partitioned
+        write_partitioned(bad, root, "load_id")
+    else:
+        bad.write.mode("append").parquet(root)
 
 
 def load_tables(star: dict[str, DataFrame], warehouse_root: str, quarantine_root: str,
-                replace_batches: bool = True) -> list[str]:
+                load_id: str, replace_batches: bool = True) -> list[str]:
     """Append staged star tables to the warehouse: dimensions first, the fact last.
 
     A table absent from `star` is skipped with a warning.  Fact dates are
@@ -69,9 +77,12 @@ def load_tables(star: dict[str, DataFrame], warehouse_root: str, quarantine_root
             log.warning("%s is not in the staged manifest; skipping it", table)
             continue
         rows = star[table]
+        rows = rows.drop("load_id")
         if table == "fact_sales_order":
-            write_quarantine(bad_fact_dates(rows), quarantine_root)
+            write_quarantine(bad_fact_dates(rows).withColumn("load_id", F.lit(load_id)),
+                             quarantine_root)
             rows = restore_temporal_types(rows, keep_bad_rows=True)
-        warehouse.append(rows, warehouse_root, table, replace_batches=replace_batches)
+        warehouse.append(rows, warehouse_root, table, replace_batches=replace_batches,
+                         load_id=load_id)
         loaded.append(table)
     return loaded

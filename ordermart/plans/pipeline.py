@@ -177,25 +177,27 @@ def star_transform(spark: SparkSession, zones: Zones, manifest: dict[str, str],
     ts = F.lit(batch_ts).cast("timestamp_ntz")
     rows["dim_date"] = (cal.drop("_batch_date") if cal is not None
                         else spark.createDataFrame([], DIM_DATE)).withColumn("batch_ts", ts)
-    batch_id = raw_zone.python_batch_id(batch_ts)
+    load_id = raw_zone.python_batch_id(batch_ts)
     staged, counts = {}, {}
-    one_batch = spark.range(1).select(ts.alias("batch_ts"))
     for table in STAR_TABLES:
-        obs = Observation(f"stage_{table}_{batch_id}")
-        staged_zone.stage_table(rows[table].observe(obs, F.count(F.lit(1)).alias("n")),
-                                zones.staged, table)
+        obs = Observation(f"stage_{table}_{load_id}")
+        staged[table] = staged_zone.stage_table(rows[table].observe(obs, F.count(F.lit(1)).alias("n")),
+                                                zones.staged, table, load_id)
         counts[table] = int(obs.get["n"])
-        folder = staged_zone.staged_folder(zones.staged, table, batch_id)
-        if counts[table] == 0:
-            staged_zone.stage_empty(one_batch, zones.staged, table)
-        staged[table] = folder
     return staged, counts
 
 
 def star_load(spark: SparkSession, zones: Zones, staged_manifest: dict[str, str]) -> list[str]:
-    """Append one staged batch to the warehouse (dimensions first, replacing a replay)."""
+    """Append one staged load to the warehouse, dimensions first.
+
+    The load id comes from the manifest's folders; loading the same load again
+    replaces it, so a replayed batch is not counted twice.
+    """
     tables = staged_zone.read_staged_manifest(spark, list(staged_manifest.values()))
-    return loading.load_tables(tables, zones.warehouse, zones.quarantine)
+    load_ids = {p.rstrip("/").rsplit("load_id=", 1)[1] for p in staged_manifest.values()}
+    if len(load_ids) != 1:
+        raise ValueError(f"a staged manifest must name one load, got {sorted(load_ids)}")
+    return loading.load_tables(tables, zones.warehouse, zones.quarantine, load_ids.pop())
 
 
 # Many batches, step by step, with carried state ------------------------------------------
@@ -228,7 +230,7 @@ def finished_steps(spark: SparkSession, zones: Zones) -> DataFrame | None:
 
 def run_batches(spark: SparkSession, landed: dict[str, DataFrame], zones: Zones, *,
                 step: dt.timedelta = dt.timedelta(days=7), load: bool = True,
-                stage_empty_tables: bool = False, calendar_start: dt.date | None = None,
+                calendar_start: dt.date | None = None,
                 stop_after_steps: int | None = None) -> DataFrame:
     """Transform (and load) every landed batch in time order, a step of batches at a time.
 
@@ -237,7 +239,7 @@ def run_batches(spark: SparkSession, landed: dict[str, DataFrame], zones: Zones,
     tables (latest version per key as of the previous step), staged, loaded
     dimensions-first, and then the snapshot and a progress record are written.
     A rerun skips finished steps and resumes after the last one; redoing a
-    step replaces its batches' partitions, so nothing is loaded twice.
+    step replaces its own load partitions, so nothing is loaded twice.
 
     Returns per-batch staged row counts of every step run so far.
     """
@@ -255,7 +257,7 @@ def run_batches(spark: SparkSession, landed: dict[str, DataFrame], zones: Zones,
             continue
         if stop_after_steps is not None and ran >= stop_after_steps:
             break
-        _run_step(spark, landed, zones, k, lo, hi, load, stage_empty_tables, calendar_start)
+        _run_step(spark, landed, zones, k, lo, hi, load, calendar_start)
         ran += 1
     return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{zones.state}/summary")
 
@@ -277,13 +279,12 @@ def _previous_state(spark: SparkSession, zones: Zones, k: int) -> dict[str, Data
 
 
 def _run_step(spark: SparkSession, landed: dict[str, DataFrame], zones: Zones, k: int,
-              lo: dt.datetime, hi: dt.datetime, load: bool, stage_empty_tables: bool,
+              lo: dt.datetime, hi: dt.datetime, load: bool,
               calendar_start: dt.date | None) -> None:
     in_step = (F.col("batch_ts") >= F.lit(lo).cast("timestamp_ntz")) \
         & (F.col("batch_ts") < F.lit(hi).cast("timestamp_ntz"))
     batch = {t: df.where(in_step) for t, df in landed.items()}
-    process_step(spark, batch, zones, k, load=load, stage_empty_tables=stage_empty_tables,
-                 calendar_start=calendar_start)
+    process_step(spark, batch, zones, k, load=load, calendar_start=calendar_start)
 
 
 def run_epoch(spark: SparkSession, landed: dict[str, DataFrame], zones: Zones, epoch: int) -> None:
@@ -292,11 +293,11 @@ def run_epoch(spark: SparkSession, landed: dict[str, DataFrame], zones: Zones, e
 
 
 def process_step(spark: SparkSession, batch: dict[str, DataFrame], zones: Zones, k: int, *,
-                 load: bool = True, stage_empty_tables: bool = False,
-                 calendar_start: dt.date | None = None) -> None:
+                 load: bool = True, calendar_start: dt.date | None = None) -> None:
     """Transform, stage and (optionally) load the landed rows in `batch` as step k.
 
-    The rows may span many batches; lookups come from the snapshot of the
+    The rows may span many batches; they are staged and loaded as one load
+    (one partition per table), and lookups come from the snapshot of the
     latest finished step before k plus these rows.  After loading, the new
     snapshot and a progress record for step k are written.
     """
@@ -322,23 +323,19 @@ def process_step(spark: SparkSession, batch: dict[str, DataFrame], zones: Zones,
     else:
         rows["dim_date"] = spark.createDataFrame([], with_batch_ts(DIM_DATE))
 
-    in_ids = (F.col("batch_id") >= raw_id(first_ts)) & (F.col("batch_id") <= raw_id(last_ts))
+    load_id = staged_zone.load_id_of_step(raw_id(first_ts), raw_id(last_ts))
+    in_load = F.col("load_id") == load_id
     for table in STAR_TABLES:
-        staged_zone.stage_table(rows[table], zones.staged, table)
-        if stage_empty_tables:
-            present = staged_zone.read_staged(spark, zones.staged, table).where(in_ids) \
-                .select("batch_ts").distinct()
-            staged_zone.stage_empty(stamps.distinct().join(present, "batch_ts", "left_anti"),
-                                    zones.staged, table)
+        staged_zone.stage_table(rows[table], zones.staged, table, load_id)
     if load:
-        staged = {t: staged_zone.read_staged(spark, zones.staged, t).where(in_ids).drop("batch_id")
+        staged = {t: staged_zone.read_staged(spark, zones.staged, t).where(in_load)
                   for t in STAR_TABLES}
-        loading.load_tables(staged, zones.warehouse, zones.quarantine)
+        loading.load_tables(staged, zones.warehouse, zones.quarantine, load_id)
 
     counts = []
     for table, col in (("fact_sales_order", "fact_rows"), ("dim_staff", "staff_rows"),
                        ("dim_counterparty", "counterparty_rows")):
-        counts.append(staged_zone.read_staged(spark, zones.staged, table).where(in_ids)
+        counts.append(staged_zone.read_staged(spark, zones.staged, table).where(in_load)
                       .groupBy("batch_ts").agg(F.count(F.lit(1)).alias("n"))
                       .select("batch_ts", F.lit(col).alias("k"), "n"))
     per_batch = stamps.distinct().join(
@@ -354,8 +351,8 @@ def process_step(spark: SparkSession, batch: dict[str, DataFrame], zones: Zones,
     for t in LOOKUP_SOURCES:
         latest_versions(history[t], [SOURCE_KEY[t]]).write.mode("overwrite") \
             .parquet(_state_path(zones, k, t))
-    spark.createDataFrame([(k, first_ts, last_ts)],
-                          "step int, first_batch timestamp_ntz, last_batch timestamp_ntz") \
+    spark.createDataFrame([(k, first_ts, last_ts, load_id)],
+                          "step int, first_batch timestamp_ntz, last_batch timestamp_ntz, load_id string") \
         .write.mode("append").parquet(f"{zones.state}/progress")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from ordermart.functions.stamps import encode_for_json, encoded_schema
 from ordermart.schemas import SOURCE_TABLES
-from ordermart.sources.files import write_empty_partitions
+from ordermart.sources.files import path_exists, write_empty_partitions
 
 log = logging.getLogger(__name__)
 
@@ -112,8 +112,14 @@ def land_batches(df: DataFrame, root: str, table: str) -> None:
     encoded = encode_for_json(rows).select("*", *partition_columns(F.col("batch_ts").cast("timestamp_ntz")))
     # One writer per batch folder; AQE splits a batch too large for one task.
     encoded = encoded.hint("rebalance", "batch_id")
-    _json_writer(encoded).mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(*PARTITIONS).json(f"{root}/{table}")
+    target = f"{root}/{table}"
+    writer = _json_writer(encoded).partitionBy(*PARTITIONS)
+    if path_exists(df.sparkSession, target):
+        # Replace only the batches being landed.
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").json(target)
+    else:
+        # Nothing to replace yet: a plain append avoids per-partition overwrite work.
+        writer.mode("append").json(target)
 
 
 def land_empty_batches(batches: DataFrame, root: str, table: str) -> int:

@@ -1,10 +1,13 @@
-"""The staged zone: star tables as Parquet, one partition per batch.
-
-Layout: `<root>/<star_table>/batch_id=<yyyyMMddTHHmmssffffff>/part-*.parquet`,
-rows in star shape plus their batch_ts.  Writes replace only the batches they
-carry (dynamic partition overwrite), so re-staging a batch is idempotent; a
-failed write raises.  A batch whose table is empty still gets a Parquet file
-holding only the schema, so every staged manifest path exists.
+"""The staged zone: star tables as Parquet, one partition per load.
+
+Layout: `<root>/<star_table>/load_id=<id>/part-*.parquet`, rows in star shape
+plus their batch_ts.  A load is one batch (load_id is its batch id,
+yyyyMMddTHHmmssffffff) or a step of consecutive batches (load_id is
+`<first batch id>_<last batch id>`), so a month of five-minute batches makes a
+handful of partitions rather than thousands.  Staging a load again replaces
+only its own partition; a failed write raises.  A load whose table is empty
+still gets a Parquet file holding only the schema, so every staged manifest
+path exists.
 """
 
 from __future__ import annotations
@@ -15,44 +18,71 @@ from pyspark.sql import types as T
 
 from ordermart.schemas import STAR_TABLES, with_batch_ts
 from ordermart.sources.files import path_exists, write_empty_partitions
-from ordermart.sources.raw_zone import batch_id_of
 
 
 def staged_schema(table: str) -> T.StructType:
     return T.StructType(list(with_batch_ts(STAR_TABLES[table]).fields)
-                        + [T.StructField("batch_id", T.StringType(), True)])
+                        + [T.StructField("load_id", T.StringType(), True)])
+
+
+def load_id_of_step(first_batch_id: str, last_batch_id: str) -> str:
+    return first_batch_id if first_batch_id == last_batch_id else f"{first_batch_id}_{last_batch_id}"
+
+
+def write_partitioned(df: DataFrame, path: str, column: str) -> None:
+    """Write `df` partitioned by `column`, replacing only the partitions it carries."""
+    writer = df.hint("rebalance", column).write.partitionBy(column)
+    if path_exists(df.sparkSession, path):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    else:
+        writer.mode("append").parquet(path)
 
 
-def stage_table(df: DataFrame, root: str, table: str) -> None:
-    """Write star rows (with batch_ts) into their batch partitions."""
+def stage_table(df: DataFrame, root: str, table: str, load_id: str) -> str:
+    """Stage star rows (with batch_ts) as one load; returns the load's folder."""
     cols = [f.name for f in with_batch_ts(STAR_TABLES[table]).fields]
-    rows = df.select(*cols).withColumn("batch_id", batch_id_of(F.col("batch_ts")))
-    # One writer per batch folder; AQE splits a batch too large for one task.
-    rows = rows.hint("rebalance", "batch_id")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("batch_id").parquet(f"{root}/{table}")
+    write_partitioned(df.select(*cols).withColumn("load_id", F.lit(load_id)), f"{root}/{table}",
+                      "load_id")
+    folder = staged_folder(root, table, load_id)
+    if not path_exists(df.sparkSession, folder):
+        stage_empty(df.sparkSession, root, table, load_id)
+    return folder
+
+
+def stage_by_batch(df: DataFrame, root: str, table: str) -> None:
+    """Stage rows with one load per batch (load_id = the row's batch id)."""
+    from ordermart.sources.raw_zone import batch_id_of
+    cols = [f.name for f in with_batch_ts(STAR_TABLES[table]).fields]
+    write_partitioned(df.select(*cols).withColumn("load_id", batch_id_of(F.col("batch_ts"))),
+                      f"{root}/{table}", "load_id")
+
+
+def stage_empty(spark: SparkSession, root: str, table: str, load_id: str) -> None:
+    folders = spark.range(1).select(F.lit(staged_folder(root, table, load_id)).alias("folder"))
+    write_empty_partitions(folders, "parquet", with_batch_ts(STAR_TABLES[table]))
 
 
-def stage_empty(batches: DataFrame, root: str, table: str) -> int:
-    """A schema-only file for each batch_ts in `batches` (batches with no rows for `table`)."""
-    folders = batches.select(F.concat(F.lit(f"{root}/{table}/batch_id="),
+def stage_empty_batches(batches: DataFrame, root: str, table: str) -> int:
+    """A schema-only file for the one-batch load of each batch_ts in `batches`."""
+    from ordermart.sources.raw_zone import batch_id_of
+    folders = batches.select(F.concat(F.lit(f"{root}/{table}/load_id="),
                                       batch_id_of(F.col("batch_ts"))).alias("folder"))
     return write_empty_partitions(folders, "parquet", with_batch_ts(STAR_TABLES[table]))
 
 
-def staged_folder(root: str, table: str, batch_id: str) -> str:
-    return f"{root}/{table}/batch_id={batch_id}"
+def staged_folder(root: str, table: str, load_id: str) -> str:
+    return f"{root}/{table}/load_id={load_id}"
 
 
 def read_staged(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Every staged batch of a star table; filter on batch_id to prune."""
+    """Every staged load of a star table; filter on load_id to prune."""
     return spark.read.schema(staged_schema(table)).parquet(f"{root}/{table}")
 
 
 def table_of_staged_path(path: str) -> str:
-    """The file stem a staged manifest path names: the table folder above batch_id=."""
+    """The file stem a staged manifest path names: the table folder above load_id=."""
     parts = [p for p in path.rstrip("/").split("/") if p]
-    return parts[-2] if parts[-1].startswith("batch_id=") else parts[-1]
+    return parts[-2] if parts[-1].startswith("load_id=") else parts[-1]
 
 
 def read_staged_manifest(spark: SparkSession, paths: list[str]) -> dict[str, DataFrame]:

@@ -1,9 +1,10 @@
 """The warehouse: append-only star tables.
 
-By default each table is a Parquet dataset partitioned by batch_id under one
-root folder; a JDBC database can be used instead.  Appends match columns by
+By default each table is a Parquet dataset under one root folder, partitioned
+by load_id (one partition per load: a batch, or a step of batches, as in the
+staged zone); a JDBC database can be used instead.  Appends match columns by
 name, create an absent table and reject a column the table lacks before
-anything is written.  Loading a batch again replaces that batch's partition
+anything is written.  Running a load again replaces that load's partition
 instead of adding its rows twice.
 """
 
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.sources.files import path_exists
-from ordermart.sources.raw_zone import batch_id_of
 
 log = logging.getLogger(__name__)
 
@@ -46,32 +46,35 @@ def check_columns(df: DataFrame, existing: T.StructType | None, table: str) -> N
         raise UnknownColumnError(f"{table} has no column(s) {unknown}")
 
 
-def append(df: DataFrame, root: str, table: str, replace_batches: bool = False) -> None:
-    """Append rows (which carry batch_ts) to a warehouse table, matching columns by name.
+def append(df: DataFrame, root: str, table: str, replace_batches: bool = False,
+           load_id: str = "append") -> None:
+    """Append rows (which carry batch_ts) to a warehouse table as load `load_id`.
 
-    With replace_batches the batches present in `df` replace their earlier
-    load; otherwise rows are added without any de-duplication.
+    Columns are matched by name.  With replace_batches the load replaces an
+    earlier run of the same load; otherwise rows are added without any
+    de-duplication.  If `df` carries a load_id column it is used instead.
     """
     spark = df.sparkSession
     existing = table_schema(spark, root, table)
-    rows = df if "batch_id" in df.columns else df.withColumn("batch_id", batch_id_of(F.col("batch_ts")))
+    rows = df if "load_id" in df.columns else df.withColumn("load_id", F.lit(load_id))
     check_columns(rows, existing, table)
     if existing is not None:
         rows = rows.select(*[F.col(f.name) if f.name in rows.columns
                              else F.lit(None).cast(f.dataType).alias(f.name)
                              for f in existing.fields])
-    mode = "overwrite" if replace_batches else "append"
-    rows = rows.hint("rebalance", "batch_id")
-    rows.write.mode(mode).option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("batch_id").parquet(table_path(root, table))
+    writer = rows.hint("rebalance", "load_id").write.partitionBy("load_id")
+    if replace_batches and existing is not None:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .parquet(table_path(root, table))
+    else:
+        writer.mode("append").parquet(table_path(root, table))
 
 
-def overwrite(df: DataFrame, root: str, table: str) -> None:
-    """Replace a table's whole contents."""
-    rows = df if "batch_id" in df.columns else df.withColumn("batch_id", batch_id_of(F.col("batch_ts")))
-    rows = rows.hint("rebalance", "batch_id")
+def overwrite(df: DataFrame, root: str, table: str, load_id: str = "rebuild") -> None:
+    """Replace a table's whole contents with `df` as the single load `load_id`."""
+    rows = df if "load_id" in df.columns else df.withColumn("load_id", F.lit(load_id))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .partitionBy("batch_id").parquet(table_path(root, table))
+        .partitionBy("load_id").parquet(table_path(root, table))
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -91,6 +94,13 @@ def row_counts(spark: SparkSession, root: str, tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def loads_of_batch(spark: SparkSession, root: str, table: str, batch_ts) -> list[str]:
+    """The load ids holding rows of the batch `batch_ts` (normally one)."""
+    rows = read(spark, root, table).where(F.col("batch_ts") == F.lit(batch_ts).cast("timestamp_ntz")) \
+        .select("load_id").distinct().collect()
+    return [r.load_id for r in rows]
+
+
 def batch_counts(spark: SparkSession, root: str, table: str) -> DataFrame:
     """(batch_ts, row_count) of one warehouse table."""
     return read(spark, root, table).groupBy("batch_ts").agg(F.count(F.lit(1)).alias("row_count"))
@@ -103,7 +113,7 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
     Spark commits JDBC writes per partition, so a failed append may leave part
     of its rows; a replay then adds them again (at-least-once).
     """
-    writer = df.drop("batch_id").write.format("jdbc").option("url", url).option("dbtable", table)
+    writer = df.drop("load_id").write.format("jdbc").option("url", url).option("dbtable", table)
     for key, value in properties.items():
         writer = writer.option(key, value)
     if truncate_first:
