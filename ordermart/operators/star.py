@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.currency import iso_4217, lookup_key
 from ordermart.functions.stamps import split_timestamps
 from ordermart.schemas import (DIM_COUNTERPARTY, DIM_CURRENCY, DIM_DESIGN, DIM_LOCATION,
-                               DIM_STAFF, FACT_SALES_ORDER)
+                               DIM_STAFF)
 
 log = logging.getLogger(__name__)
 

@@ -21,7 +21,7 @@ from ordermart.operators.versions import latest_versions
 from ordermart.plans import load as loading
 from ordermart.plans.shapes import in_window
 from ordermart.plans.transform import calendar_rows, star_rows, star_rows_full_load
-from ordermart.schemas import (DIM_DATE, EXTRACT_RUNS, LOAD_ORDER, SOURCE_TABLES, STAR_TABLES,
+from ordermart.schemas import (DIM_DATE, LOAD_ORDER, SOURCE_TABLES, STAR_TABLES,
                                with_batch_ts)
 from ordermart.sources import raw_zone, staged_zone, warehouse
 from ordermart.sources.files import path_exists
@@ -202,13 +202,6 @@ def star_load(spark: SparkSession, zones: Zones, staged_manifest: dict[str, str]
 
 # Many batches, step by step, with carried state ------------------------------------------
 
-@dataclasses.dataclass
-class StepResult:
-    step: int
-    first_batch: dt.datetime
-    last_batch: dt.datetime
-
-
 def _step_bounds(first: dt.datetime, last: dt.datetime, step: dt.timedelta) -> list[tuple]:
     bounds, lo = [], first
     while lo <= last:

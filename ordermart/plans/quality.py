@@ -17,7 +17,7 @@ from ordermart.functions.currency import iso_4217, lookup_key
 from ordermart.functions.stamps import is_bad_date_text, date_from_text
 from ordermart.operators.versions import latest_versions
 from ordermart.plans.sqltext import latest_cte, valid_date_sql
-from ordermart.schemas import SALES_ORDER, SOURCE_KEYS, SOURCE_TABLES
+from ordermart.schemas import SALES_ORDER, SOURCE_TABLES
 
 
 def batch_row_counts(tables: dict[str, DataFrame]) -> DataFrame:

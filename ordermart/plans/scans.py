@@ -41,25 +41,54 @@ def land_listed(tables: dict[str, DataFrame], runs: DataFrame, root: str) -> Non
         raw_zone.land_empty_batches(empty, root, name)
 
 
+LANDED_PATH = (r"/([^/]+)/batch_year=[^/]+/batch_month=[^/]+/batch_day=[^/]+/"
+               r"batch_id=([^/]+)/[^/]+$")
+
+
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """(table_name, batch_id) of every landed partition holding at least one file."""
-    parts = []
+    """(table_name, batch_id) of every landed batch folder holding a file.
+
+    One recursive listing of the whole raw zone (file contents are not read);
+    the table and batch come from each file's path.
+    """
+    size_listing_to_cluster(spark)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
+        .option("pathGlobFilter", "*.json").load(root).select("path")
+    return listing.select(F.regexp_extract("path", LANDED_PATH, 1).alias("table_name"),
+                          F.regexp_extract("path", LANDED_PATH, 2).alias("batch_id")).distinct()
+
+
+def landed_schema():
+    """Every landed column of the seven tables, encoded (same name, same type)."""
+    from pyspark.sql import types as T
+    fields = {}
     for name in SOURCE_TABLES:
-        listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.json") \
-            .load(f"{root}/{name}").select("batch_id")
-        parts.append(listing.distinct().select(F.lit(name).alias("table_name"), "batch_id"))
-    return reduce(DataFrame.unionByName, parts)
+        for f in raw_zone.raw_schema(name).fields:
+            if f.name not in raw_zone.PARTITIONS:
+                fields.setdefault(f.name, f)
+    return T.StructType(list(fields.values()))
+
+
+def landed_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """(table_name, batch_id, row_count) of every landed file with rows.
+
+    One read of the whole raw zone through an explicit schema covering all
+    seven tables, failing on a malformed record.
+    """
+    size_listing_to_cluster(spark)
+    rows = spark.read.schema(landed_schema()).option("mode", "FAILFAST") \
+        .option("recursiveFileLookup", "true").json(root)
+    path = F.col("_metadata.file_path")
+    return rows.select(F.regexp_extract(path, LANDED_PATH, 1).alias("table_name"),
+                       F.regexp_extract(path, LANDED_PATH, 2).alias("batch_id")) \
+        .groupBy("table_name", "batch_id").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def scan_manifests(spark: SparkSession, runs: DataFrame, root: str) -> DataFrame:
     """Row counts of the files committed runs list: (run_id, table_name, row_count)."""
     listed = manifest_entries(runs.where(F.col("status") == "committed"))
     present = landed_files(spark, root)
-    counts = reduce(DataFrame.unionByName, [
-        raw_zone.read_raw(spark, root, name).groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "batch_id",
-                                                         "row_count")
-        for name in SOURCE_TABLES])
+    counts = landed_row_counts(spark, root)
     missing = listed.join(present, ["table_name", "batch_id"], "left_anti")
     for row in missing.select("run_id", "path").toLocalIterator():
         log.warning("run %s lists %s, which was never landed; skipping it", row.run_id, row.path)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.calendar import calendar_extension, dim_date
 from ordermart.operators import star
 from ordermart.operators.versions import as_of, effective_versions, latest_versions
-from ordermart.schemas import DIM_DATE, STAFF, COUNTERPARTY
+from ordermart.schemas import COUNTERPARTY, DIM_DATE, STAFF
 
 
 def _follow_lookup_changes(batch_rows: DataFrame, history: DataFrame, key: str,
@@ -143,16 +143,4 @@ def calendar_rows(spark: SparkSession, horizon: dt.date | None, batch_dates: lis
     return rows, horizon, added
 
 
-def trigger_dates(first_date: dt.date, last_date: dt.date, horizon: dt.date | None) -> list[dt.date]:
-    """The batch dates at which the calendar may need to grow: the first one, and
-    the first day within the extension threshold of the current horizon."""
-    from ordermart.functions.calendar import EXTEND_WHEN_DAYS_LEFT
-    dates = [first_date]
-    if horizon is not None:
-        threshold = horizon - dt.timedelta(days=EXTEND_WHEN_DAYS_LEFT)
-        if threshold <= last_date:
-            dates.append(max(first_date, threshold))
-    return sorted(set(dates))
-
-
 DIM_DATE_COLUMNS = [f.name for f in DIM_DATE.fields]

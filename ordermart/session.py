@@ -30,6 +30,21 @@ def build_session(master: str | None = None, app_name: str = "ordermart",
     return builder.getOrCreate()
 
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def size_listing_to_cluster(spark: SparkSession) -> None:
+    """Size parallel file listing to the cluster unless the user set it.
+
+    The raw zone has one folder per five-minute batch.  By default Spark lists
+    such folders with up to 10,000 tasks of one folder each, where scheduling
+    costs more than listing; twice the default parallelism keeps every core
+    busy with real work.  An explicit setting is left alone.
+    """
+    if LISTING_PARALLELISM not in spark.conf.getAll:
+        spark.conf.set(LISTING_PARALLELISM, str(2 * spark.sparkContext.defaultParallelism))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir, which a cluster shares.
 

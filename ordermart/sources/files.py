@@ -27,16 +27,19 @@ def _arrow_schema(schema: T.StructType):
 def write_empty_partitions(folders: DataFrame, fmt: str, schema: T.StructType | None = None) -> int:
     """Create an empty data file in every folder named by the `folder` column.
 
-    `fmt` is "json" (a zero-byte file) or "parquet" (a file holding only the
-    schema).  Returns how many files were written.
+    `fmt` is "json" (a file holding one blank line, which readers skip; a
+    zero-byte file would be left out of file listings) or "parquet" (a file
+    holding only the schema).  Returns how many files were written.
     """
     schema_json = schema.json() if schema is not None else None
 
     def create(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import json
+
         import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
-        arrow_schema = _arrow_schema(T.StructType.fromJson(__import__("json").loads(schema_json))) \
+        arrow_schema = _arrow_schema(T.StructType.fromJson(json.loads(schema_json))) \
             if schema_json else None
         written = 0
         for pdf in batches:
@@ -49,12 +52,15 @@ def write_empty_partitions(folders: DataFrame, fmt: str, schema: T.StructType |
                         pq.write_table(pa.table({f.name: pa.array([], f.type) for f in arrow_schema},
                                                 schema=arrow_schema), out)
                 else:
-                    with fs.open_output_stream(f"{path}/{EMPTY_FILE}.json"):
-                        pass
+                    with fs.open_output_stream(f"{path}/{EMPTY_FILE}.json") as out:
+                        out.write(b"\n")
                 written += 1
         yield pd.DataFrame({"written": [written]})
 
-    result = folders.select("folder").mapInPandas(create, "written long")
+    # Spread the folders over the cluster's cores; an explicit count is not
+    # coalesced away by AQE, so the files are created in parallel.
+    slices = max(1, folders.sparkSession.sparkContext.defaultParallelism)
+    result = folders.select("folder").repartition(slices).mapInPandas(create, "written long")
     return result.groupBy().sum("written").first()[0] or 0
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from ordermart.functions.stamps import encode_for_json, encoded_schema
 from ordermart.schemas import SOURCE_TABLES
+from ordermart.session import size_listing_to_cluster
 from ordermart.sources.files import path_exists, write_empty_partitions
 
 log = logging.getLogger(__name__)
@@ -95,10 +96,16 @@ def land_change_set(df: DataFrame, root: str, table: str, batch_ts: dt.datetime)
     The write replaces that folder, so landing the same batch again leaves it
     once.  An empty change set still leaves an empty file.
     """
+    from pyspark.sql import Observation
     folder = partition_folder(root, table, batch_ts)
     rows = df.drop("batch_ts").withColumn("batch_ts", F.lit(batch_ts).cast("timestamp_ntz"))
     rows = rows.select(*[f.name for f in SOURCE_TABLES[table].fields])
-    _json_writer(encode_for_json(rows)).mode("overwrite").json(folder)
+    seen = Observation(f"land_{table}_{python_batch_id(batch_ts)}")
+    _json_writer(encode_for_json(rows).observe(seen, F.count(F.lit(1)).alias("n"))) \
+        .mode("overwrite").json(folder)
+    if seen.get["n"] == 0:
+        spark = df.sparkSession
+        write_empty_partitions(spark.range(1).select(F.lit(folder).alias("folder")), "json")
     return folder
 
 
@@ -130,12 +137,14 @@ def land_empty_batches(batches: DataFrame, root: str, table: str) -> int:
 
 def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Every landed batch of a table, encoded; filter on the partition columns to prune."""
+    size_listing_to_cluster(spark)
     return spark.read.schema(raw_schema(table)).option("mode", "FAILFAST") \
         .json(f"{root}/{table}")
 
 
 def read_raw_folders(spark: SparkSession, root: str, table: str, folders: list[str]) -> DataFrame:
     """The landed files of the listed batch folders of one table."""
+    size_listing_to_cluster(spark)
     return spark.read.schema(raw_schema(table)).option("mode", "FAILFAST") \
         .option("basePath", f"{root}/{table}").json(folders)
 

@@ -31,10 +31,15 @@ def table_path(root: str, table: str) -> str:
 
 
 def table_schema(spark: SparkSession, root: str, table: str) -> T.StructType | None:
+    """The table's schema; None while it does not exist or holds no file yet."""
+    from pyspark.errors import AnalysisException
     path = table_path(root, table)
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).schema
+    try:
+        return spark.read.parquet(path).schema
+    except AnalysisException:
+        return None
 
 
 def check_columns(df: DataFrame, existing: T.StructType | None, table: str) -> None:
@@ -85,7 +90,7 @@ def row_counts(spark: SparkSession, root: str, tables) -> DataFrame:
     """(table_name, row_count) per table; an absent or empty table counts 0."""
     parts = []
     for table in tables:
-        if path_exists(spark, table_path(root, table)):
+        if table_schema(spark, root, table) is not None:
             parts.append(read(spark, root, table).agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit(table).alias("table_name"), "row_count"))
         else:

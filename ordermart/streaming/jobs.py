@@ -22,6 +22,7 @@ from ordermart.plans.monitoring import ALARM_PERIOD, error_log_filter
 from ordermart.plans.shapes import changed_since
 from ordermart.plans.upsert import CurrentTable
 from ordermart.schemas import SALES_ORDER, SOURCE_TABLES, STAFF, STAGE_LOG
+from ordermart.session import size_listing_to_cluster
 from ordermart.sources import raw_zone
 
 FIVE_MINUTES = {"processingTime": "5 minutes"}
@@ -30,6 +31,7 @@ FIVE_MINUTES = {"processingTime": "5 minutes"}
 def raw_stream(spark: SparkSession, raw_root: str, table: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """A table's landed change sets as a stream, decoded to source types."""
+    size_listing_to_cluster(spark)
     reader = spark.readStream.schema(raw_zone.raw_schema(table)).option("mode", "FAILFAST")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

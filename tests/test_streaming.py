@@ -4,7 +4,6 @@ import datetime as dt
 import os
 import tempfile
 
-from ordermart.plans.current import current_orders
 from ordermart.plans.monitoring import error_alarms, error_log_filter
 from ordermart.plans.shapes import changed_rows
 from ordermart.schemas import SALES_ORDER, STAFF, STAGE_LOG
