@@ -46,20 +46,28 @@ def time_text(col: Column) -> Column:
     return F.date_format(col, TIME_TEXT)
 
 
+def date_from_text(col: Column) -> Column:
+    """DATE of a valid date text; null for null, empty or malformed text.
+
+    The pattern admits only exactly yyyy-MM-dd; the cast then rejects days
+    that do not exist (2024-02-30).
+    """
+    return F.when(col.rlike(DATE_TEXT_PATTERN), col.try_cast("date"))
+
+
 def is_valid_date_text(col: Column) -> Column:
     """True for exactly yyyy-MM-dd naming a real calendar day; false otherwise, null for null."""
     return F.when(col.isNull(), F.lit(None).cast("boolean")).otherwise(
-        col.rlike(DATE_TEXT_PATTERN) & F.try_to_date(col, DATE_TEXT).isNotNull())
-
+        date_from_text(col).isNotNull())
 
-def is_bad_date_text(col: Column) -> Column:
-    """Non-empty text that is not a valid date (null and '' are not bad)."""
-    return col.isNotNull() & (col != "") & ~is_valid_date_text(col)
 
+def is_bad_date_text(col: Column, parsed: Column | None = None) -> Column:
+    """Non-empty text that is not a valid date (null and '' are not bad).
 
-def date_from_text(col: Column) -> Column:
-    """DATE of a valid date text; null for null, empty or malformed text."""
-    return F.when(is_valid_date_text(col), F.try_to_date(col, DATE_TEXT))
+    `parsed` may pass date_from_text(col) when it is already computed.
+    """
+    parsed = date_from_text(col) if parsed is None else parsed
+    return col.isNotNull() & (col != "") & parsed.isNull()
 
 
 def encode_for_json(df: DataFrame, decimals_as_double: bool = True) -> DataFrame:

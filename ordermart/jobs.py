@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.functions import stamps
+from ordermart.functions import calendar, stamps
 from ordermart.operators import star
 from ordermart.plans import (approx, current, history, monitoring, pipeline, quality, runs, scans,
                              shapes, upsert)
@@ -549,3 +549,16 @@ def changed_orders_for_warehouse(spark: SparkSession, folder: str,
     """
     changed = shapes.changed_rows(_t(spark, folder, "sales_order"), lo)
     return loading.restore_temporal_types(star.fact_sales_order(changed.drop("batch_ts")))
+
+
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar dimension as generated with the first landed batch.
+
+    One row per day from 2020-01-01 through the first batch's date plus
+    fifteen years, with Monday-1 weekdays and full English day and month names.
+    """
+    batches = reduce(DataFrame.unionByName, [df.select("batch_ts") for df in
+                                             _sources(spark, folder).values()])
+    first = batches.agg(F.min("batch_ts")).first()[0]
+    span = calendar.calendar_extension(None, first.date())
+    return calendar.dim_date(spark, *span)

@@ -27,27 +27,24 @@ def bad_fact_dates(fact: DataFrame) -> DataFrame:
         .where(is_bad_date_text(F.col("bad_value")))
 
 
-def has_bad_date(fact: DataFrame):
-    cond = F.lit(False)
-    for c in FACT_DATE_COLUMNS:
-        if c in fact.columns:
-            cond = cond | is_bad_date_text(F.col(c))
-    return cond
-
-
 def restore_temporal_types(fact: DataFrame, keep_bad_rows: bool = False) -> DataFrame:
     """The fact with its four date texts as DATE; times stay HH:mm:ss.ffffff text.
 
     Rows with a malformed date text are left out, unless keep_bad_rows, in
     which case the malformed value becomes null; either way callers record
     bad_fact_dates() in a quarantine table so nothing is lost silently.
-    Absent columns are skipped.
+    Absent columns are skipped.  Each text is parsed once; the parsed value
+    serves both the check and the output.
     """
-    rows = fact if keep_bad_rows else fact.where(~has_bad_date(fact))
-    for c in FACT_DATE_COLUMNS:
-        if c in rows.columns:
-            rows = rows.withColumn(c, date_from_text(F.col(c)))
-    return rows
+    present = [c for c in FACT_DATE_COLUMNS if c in fact.columns]
+    parsed = fact.select("*", *[date_from_text(F.col(c)).alias(f"_date_{c}") for c in present])
+    if not keep_bad_rows:
+        bad = F.lit(False)
+        for c in present:
+            bad = bad | is_bad_date_text(F.col(c), F.col(f"_date_{c}"))
+        parsed = parsed.where(~bad)
+    return parsed.select(*[F.col(f"_date_{c}").alias(c) if c in present else F.col(c)
+                           for c in fact.columns])
 
 
 def write_quarantine(bad: DataFrame, root: str) -> None:

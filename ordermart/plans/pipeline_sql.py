@@ -189,3 +189,14 @@ DIM_CURRENT_UPSERT_SQL = "\nUNION ALL\n".join(
        (SELECT count(*) FROM (SELECT {k} FROM (SELECT DISTINCT * EXCLUDE (batch_ts) FROM {t})
                               GROUP BY 1 HAVING count(*) > 1)) AS changed_keys"""
     for t, k in _DIM_KEYS.items())
+
+DIM_DATE_SQL = f"""
+WITH first AS (SELECT CAST(min(batch_ts) AS DATE) AS d FROM ({_BATCHES})),
+days AS (SELECT CAST(g AS DATE) AS date_id FROM first,
+         generate_series(DATE '2020-01-01', CAST(first.d + INTERVAL 15 YEAR AS DATE), INTERVAL 1 DAY) t(g))
+SELECT date_id, CAST(year(date_id) AS INTEGER) AS year, CAST(month(date_id) AS INTEGER) AS month,
+       CAST(day(date_id) AS INTEGER) AS day, CAST(isodow(date_id) AS INTEGER) AS day_of_week,
+       dayname(date_id) AS day_name, monthname(date_id) AS month_name,
+       CAST(quarter(date_id) AS INTEGER) AS quarter
+FROM days
+"""

@@ -142,10 +142,17 @@ def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
         .json(f"{root}/{table}")
 
 
-def read_raw_folders(spark: SparkSession, root: str, table: str, folders: list[str]) -> DataFrame:
-    """The landed files of the listed batch folders of one table."""
+def read_raw_folders(spark: SparkSession, root: str, table: str, folders: list[str],
+                     multi_line: bool = False) -> DataFrame:
+    """The landed files of the listed batch folders of one table.
+
+    With multi_line, each file is one JSON document: an (indented) array of
+    records, or a single bare object counting as one record.  Such files
+    cannot be split, so line-per-record files are the default.
+    """
     size_listing_to_cluster(spark)
     return spark.read.schema(raw_schema(table)).option("mode", "FAILFAST") \
+        .option("multiLine", str(multi_line).lower()) \
         .option("basePath", f"{root}/{table}").json(folders)
 
 

@@ -142,3 +142,43 @@ def test_extract_commits_only_after_all_tables_land(spark, history):
     assert [r.status for r in pipeline.run_statuses(spark, zones.control).collect()] == ["committed"]
     assert counts["staff"] == 4 and counts["sales_order"] == 2 and counts["design"] == 0
     assert set(manifest) == set(pipeline.SOURCE_TABLES)
+
+
+def test_calendar_dimension_matches_sql(spark):
+    from ordermart import jobs
+    from ordermart.plans.pipeline_sql import DIM_DATE_SQL
+    from tests.conftest import assert_same, data_dir
+    folder = data_dir("sf0.001")
+    assert_same(jobs.dim_date(spark, folder), folder, DIM_DATE_SQL)
+
+
+def test_whole_file_json_arrays_and_bare_objects_are_read(spark):
+    import json
+    import os
+    root = tempfile.mkdtemp()
+    one = raw_zone.partition_folder(root, "currency", B1)
+    two = raw_zone.partition_folder(root, "currency", B2)
+    for folder in (one, two):
+        os.makedirs(folder)
+    rows = [{"currency_id": 1, "currency_code": "GBP", "created_at": "2022-11-03 14:20:52.186000",
+             "last_updated": None, "batch_ts": "2024-09-01 00:00:20.369369"},
+            {"currency_id": 2, "currency_code": "usd", "created_at": None, "last_updated": None,
+             "batch_ts": "2024-09-01 00:00:20.369369"}]
+    with open(f"{one}/data.json", "w") as out:
+        json.dump(rows, out, indent=4)
+    with open(f"{two}/data.json", "w") as out:
+        json.dump(rows[0], out, indent=4)
+    got = raw_zone.read_raw_folders(spark, root, "currency", [one, two], multi_line=True)
+    assert sorted((r.currency_id, r.batch_id) for r in got.collect()) == [
+        (1, "20240901T000020369369"), (1, "20240901T000500000000"), (2, "20240901T000020369369")]
+
+
+def test_window_bounds_exclude_lower_and_include_upper(spark):
+    from ordermart.plans.shapes import changed_rows
+    lo, hi = dt.datetime(2024, 9, 1, 0, 0), dt.datetime(2024, 9, 1, 0, 5)
+    rows = [(1, lo, lo), (2, lo, hi), (3, None, hi + dt.timedelta(microseconds=1)),
+            (4, None, None), (5, lo - dt.timedelta(days=1), lo + dt.timedelta(microseconds=1))]
+    df = spark.createDataFrame(rows, "id long, created_at timestamp_ntz, last_updated timestamp_ntz")
+    assert sorted(r.id for r in changed_rows(df, lo, hi).collect()) == [2, 5]
+    assert sorted(r.id for r in changed_rows(df, lo).collect()) == [2, 3, 5]
+    assert sorted(r.id for r in changed_rows(df, None, hi).collect()) == [1, 2, 5]
