@@ -93,3 +93,25 @@ def last_start_at_or_before(df: DataFrame, partition_by: Sequence[str], ts: str,
     joined = b.alias("_b").join(s, _null_safe_on(b.alias("_b"), s, [*partition_by, "_bkt"]), "left")
     return joined.select(*[F.col(f"_b.{c}") for c in df.columns],
                          F.coalesce(F.col("_b._local"), F.col("_s._carry")).alias(out))
+
+
+def running_total(df: DataFrame, partition_by: Sequence[str], order_by: str, value: str,
+                  out: str, bucket: Column) -> DataFrame:
+    """Add `out`, the sum of `value` over the group's rows up to this one in `order_by` order.
+
+    Rows with equal `order_by` values are summed together.  Each bucket sums
+    its own rows; the totals of earlier buckets are carried in through one
+    summary row per bucket.
+    """
+    partition_by = list(partition_by)
+    b = df.withColumn("_bkt", bucket)
+    w = Window.partitionBy(*partition_by, "_bkt").orderBy(F.col(order_by))
+    b = b.withColumn("_local", F.sum(value).over(w))
+    summary = b.groupBy(*partition_by, "_bkt").agg(F.sum(value).alias("_btotal"))
+    earlier = Window.partitionBy(*partition_by).orderBy("_bkt") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*partition_by, "_bkt", F.sum("_btotal").over(earlier).alias("_carry"))
+    s = summary.alias("_s")
+    joined = b.alias("_b").join(s, _null_safe_on(b.alias("_b"), s, [*partition_by, "_bkt"]), "left")
+    return joined.select(*[F.col(f"_b.{c}") for c in df.columns],
+                         (F.col("_b._local") + F.coalesce(F.col("_s._carry"), F.lit(0))).alias(out))

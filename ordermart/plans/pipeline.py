@@ -14,7 +14,7 @@ import logging
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.versions import latest_versions
@@ -358,14 +358,11 @@ SOURCE_KEY = {"staff": "staff_id", "department": "department_id",
 
 
 def with_cumulative(summary: DataFrame) -> DataFrame:
-    """Add the running total of fact rows over batches in time order.
-
-    The per-batch summary has one row per batch (bounded by time, not data),
-    so a single ordered window over it is cheap.
-    """
-    w = Window.orderBy("batch_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return summary.select("batch_ts", "fact_rows", "staff_rows", "counterparty_rows",
-                          F.sum("fact_rows").over(w).alias("cumulative_fact_rows"))
+    """Add the running total of fact rows over batches in time order (day by day)."""
+    from ordermart.operators.sequence import running_total
+    rows = summary.select("batch_ts", "fact_rows", "staff_rows", "counterparty_rows")
+    return running_total(rows, [], "batch_ts", "fact_rows", "cumulative_fact_rows",
+                         bucket=F.to_date("batch_ts"))
 
 
 # Rebuild ------------------------------------------------------------------------

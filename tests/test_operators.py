@@ -103,3 +103,13 @@ def test_calendar_extension_thresholds():
     far = today + dt.timedelta(days=5112)
     assert calendar_extension(near, today) == (near + dt.timedelta(days=1), dt.date(2074, 9, 1))
     assert calendar_extension(far, today) is None
+
+
+def test_running_total_matches_brute_force(spark):
+    from ordermart.operators.sequence import running_total
+    rnd = random.Random(3)
+    rows = [(rnd.choice("pq"), ts(rnd.randint(0, 60 * 24 * 6)), rnd.randint(0, 9)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "g string, t timestamp_ntz, v long")
+    got = running_total(df, ["g"], "t", "v", "total", bucket=F.to_date("t")).collect()
+    for r in got:
+        assert r.total == sum(v for g, t, v in rows if g == r.g and t <= r.t)
