@@ -111,3 +111,43 @@ def test_staff_snapshot_stream_keeps_latest_per_key(spark):
                                     f"{root}/out", f"{root}/ckpt", DRAIN).awaitTermination()
     got = {r.staff_id: r.department_id for r in streams.read_dim_snapshot(spark, f"{root}/out").collect()}
     assert got == {1: 3, 2: 9}
+
+
+def test_star_refresh_stream_follows_commits_and_matches_batch_run(spark):
+    from ordermart.plans import pipeline
+    from ordermart.schemas import (ADDRESS, COUNTERPARTY, CURRENCY, DEPARTMENT, DESIGN,
+                                   SOURCE_TABLES, STAR_TABLES)
+    from ordermart.sources import warehouse
+    b1, b2, b3 = t(0), t(5), t(10)
+    stamp = t(-60)
+    tables = {
+        "sales_order": _orders(spark, [_order(1, stamp, stamp, b1), _order(2, stamp, None, b2),
+                                       _order(1, stamp, t(7), b3)]),
+        "staff": spark.createDataFrame([(1, "A", "B", 1, None, stamp, stamp, b1),
+                                        (2, "C", "D", 1, None, stamp, stamp, b1)], STAFF),
+        "department": spark.createDataFrame([(1, "Sales", "Leeds", None, stamp, stamp, b1),
+                                             (1, "Sales UK", "Leeds", None, stamp, t(8), b3)],
+                                            DEPARTMENT),
+        "counterparty": spark.createDataFrame([(5, "Acme", 9, None, None, stamp, stamp, b2)],
+                                              COUNTERPARTY),
+        "address": spark.createDataFrame([(9, "1 Road", None, None, "York", "01", "UK", "0", stamp,
+                                           stamp, b1)], ADDRESS),
+        "design": spark.createDataFrame([], DESIGN),
+        "currency": spark.createDataFrame([(1, "gbp", stamp, stamp, b1)], CURRENCY),
+    }
+    streamed = pipeline.Zones.under(tempfile.mkdtemp())
+    for name, df in tables.items():
+        raw_zone.land_batches(df, streamed.raw, name)
+    for run_id, batch in enumerate((b1, b2, b3), start=1):
+        pipeline.record_run(spark, streamed.control, run_id, None, batch, "committed", [])
+        if run_id in (2, 3):
+            streams.stream_star_refresh(spark, streamed, f"{streamed.state}/ckpt", DRAIN) \
+                .awaitTermination()
+    batch_run = pipeline.Zones.under(tempfile.mkdtemp())
+    pipeline.run_batches(spark, tables, batch_run)
+    names = list(STAR_TABLES)
+    got = {r.table_name: r.row_count for r in warehouse.row_counts(spark, streamed.warehouse, names).collect()}
+    want = {r.table_name: r.row_count for r in warehouse.row_counts(spark, batch_run.warehouse, names).collect()}
+    assert got == want
+    assert got["dim_staff"] == 4 and got["fact_sales_order"] == 3
+    assert set(SOURCE_TABLES) == set(tables)
