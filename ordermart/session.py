@@ -67,9 +67,3 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def cut_lineage(df):
-    """Materialise a DataFrame in the shared checkpoint folder (survives executor loss)."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
