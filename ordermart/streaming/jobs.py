@@ -70,16 +70,21 @@ def stream_error_log_filter(source: DataFrame, out: str, checkpoint: str,
 
 
 def stream_error_alarms(source: DataFrame, out: str, checkpoint: str,
-                        lateness: str = "1 hour", trigger: dict = FIVE_MINUTES) -> StreamingQuery:
+                        lateness: str | None = "1 hour", trigger: dict = FIVE_MINUTES) -> StreamingQuery:
     """Per-stage five-minute error counts, published as they change.
 
     Lines are counted in the window of their own ts; the watermark keeps a
-    window open for `lateness` after the latest ts seen.  Counts are emitted in
-    update mode and appended with their micro-batch id; a window's current
-    count is its latest emission (see read_alarm_counts).
+    window open for `lateness` after the latest ts seen and drops lines later
+    than that.  With lateness=None there is no watermark: every line counts
+    however late it arrives, and the state holds one row per stage and
+    five-minute period (it grows with time, not with log volume).  Counts are
+    emitted in update mode and appended with their micro-batch id; a window's
+    current count is its latest emission (see read_alarm_counts).
     """
     errors = error_log_filter(source).withColumn("event_ts", F.col("ts").cast("timestamp"))
-    counts = errors.withWatermark("event_ts", lateness) \
+    if lateness:
+        errors = errors.withWatermark("event_ts", lateness)
+    counts = errors \
         .groupBy("stage", F.window("event_ts", ALARM_PERIOD).alias("w")) \
         .agg(F.count(F.lit(1)).alias("error_count")) \
         .select("stage", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "error_count")

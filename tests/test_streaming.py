@@ -151,3 +151,19 @@ def test_star_refresh_stream_follows_commits_and_matches_batch_run(spark):
     assert got == want
     assert got["dim_staff"] == 4 and got["fact_sales_order"] == 3
     assert set(SOURCE_TABLES) == set(tables)
+
+
+def test_error_alarm_stream_without_watermark_counts_any_arrival_order(spark):
+    root = tempfile.mkdtemp()
+    arrivals = f"{root}/arrivals"
+    chunks = [[(t(600), "load", "ERROR new")], [(t(1), "load", "ERROR ten hours older")]]
+    for i, rows in enumerate(chunks):
+        os.makedirs(arrivals, exist_ok=True)
+        src = _write_log_chunk(spark, f"{root}/staging", i, rows)
+        for name in os.listdir(src):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(src, name), f"{arrivals}/c{i:03d}-{name}")
+        streams.stream_error_alarms(streams.log_stream(spark, arrivals, 1), f"{root}/out",
+                                    f"{root}/ckpt", lateness=None, trigger=DRAIN).awaitTermination()
+    got = sorted((r.window_start, r.error_count) for r in streams.read_alarm_counts(spark, f"{root}/out").collect())
+    assert got == [(t(0), 1), (t(600), 1)]
