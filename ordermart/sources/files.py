@@ -44,8 +44,13 @@ def write_empty_partitions(folders: DataFrame, fmt: str, schema: T.StructType |
         written = 0
         for pdf in batches:
             for folder in pdf["folder"]:
-                fs, path = pafs.FileSystem.from_uri(folder) if "://" in folder \
-                    else (pafs.LocalFileSystem(), folder)
+                if folder.startswith("file:"):
+                    from urllib.parse import urlparse
+                    fs, path = pafs.LocalFileSystem(), urlparse(folder).path
+                elif "://" in folder:
+                    fs, path = pafs.FileSystem.from_uri(folder)
+                else:
+                    fs, path = pafs.LocalFileSystem(), folder
                 fs.create_dir(path, recursive=True)
                 if fmt == "parquet":
                     with fs.open_output_stream(f"{path}/{EMPTY_FILE}.parquet") as out:
