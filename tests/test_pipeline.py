@@ -182,3 +182,27 @@ def test_window_bounds_exclude_lower_and_include_upper(spark):
     assert sorted(r.id for r in changed_rows(df, lo, hi).collect()) == [2, 5]
     assert sorted(r.id for r in changed_rows(df, lo).collect()) == [2, 3, 5]
     assert sorted(r.id for r in changed_rows(df, None, hi).collect()) == [1, 2, 5]
+
+
+def test_manifest_scan_counts_empty_files_and_skips_missing_ones(spark):
+    from ordermart.plans import scans
+    from ordermart.schemas import EXTRACT_RUNS
+    root = tempfile.mkdtemp()
+    b4, b5 = dt.datetime(2024, 9, 2), dt.datetime(2024, 9, 3)
+
+    def path(ts, table):
+        return f"data/by time/{ts:%Y/%m-%B/%d/%H:%M:%S.%f}/{table}"
+
+    runs = [(1, None, B1, B1, "committed", [path(B1, "currency"), path(B1, "design")]),
+            (2, B1, B2, B2, "committed", [path(B2, "currency")]),
+            (3, B2, B3, None, "failed", [path(B3, "currency")]),
+            (4, B3, b4, b4, "committed", [])]
+    landed_runs = spark.createDataFrame(runs, EXTRACT_RUNS)
+    tables = {"currency": spark.createDataFrame([(1, "GBP", STAMP, STAMP, B1)], CURRENCY),
+              "design": spark.createDataFrame([], DESIGN)}
+    scans.land_listed(tables, landed_runs, root)
+    # Run 5 lists a file that was never landed: it is logged and skipped.
+    scanned_runs = spark.createDataFrame(runs + [(5, b4, b5, b5, "committed", [path(b5, "staff")])],
+                                         EXTRACT_RUNS)
+    got = sorted(tuple(r) for r in scans.scan_manifests(spark, scanned_runs, root).collect())
+    assert got == [(1, "currency", 1), (1, "design", 0), (2, "currency", 0)]
