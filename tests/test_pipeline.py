@@ -206,3 +206,29 @@ def test_manifest_scan_counts_empty_files_and_skips_missing_ones(spark):
                                          EXTRACT_RUNS)
     got = sorted(tuple(r) for r in scans.scan_manifests(spark, scanned_runs, root).collect())
     assert got == [(1, "currency", 1), (1, "design", 0), (2, "currency", 0)]
+
+
+def test_redoing_uncommitted_windows_twice_lands_rows_once(spark, history):
+    from ordermart.schemas import EXTRACT_RUNS
+    zones = pipeline.Zones.under(tempfile.mkdtemp())
+    runs = spark.createDataFrame(
+        [(1, None, B1, B1, "committed", []), (2, B1, B3, None, "failed", [])], EXTRACT_RUNS)
+    def read(t):
+        return history[t]
+    for _ in range(2):
+        landed = {(r.run_id, r.table_name): r.row_count
+                  for r in pipeline.redo_uncommitted(spark, read, zones, runs).collect()}
+    # Orders and staff were stamped before B1, so window (B1, B3] holds none of them.
+    assert landed.get((2, "sales_order"), 0) == 0
+    back = raw_zone.read_raw(spark, zones.raw, "staff")
+    assert back.count() == 0
+    statuses = {r.run_id: r.status for r in pipeline.run_statuses(spark, zones.control).collect()}
+    assert statuses == {2: "committed"}
+    late = spark.createDataFrame([order_row(50, B3)], SALES_ORDER).withColumn(
+        "last_updated", F.lit(B2).cast("timestamp_ntz"))
+    def read2(t):
+        return late if t == "sales_order" else history[t]
+    for _ in range(2):
+        pipeline.redo_uncommitted(spark, read2, zones, runs)
+    orders = raw_zone.read_raw(spark, zones.raw, "sales_order")
+    assert [r.sales_order_id for r in orders.collect()] == [50]
