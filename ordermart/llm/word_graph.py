@@ -59,6 +59,11 @@ def _word_hashes(text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return (out ^ (out >> np.uint64(32))) * _MIX
 
 
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word between the given places."""
+    return _word_hashes(*gather(data, starts, ends - starts))
+
+
 def _as_words(length: int) -> Reader:
     """Reads texts as words, each followed by one blank."""
     def read(data: np.ndarray, offsets: np.ndarray) -> View:
