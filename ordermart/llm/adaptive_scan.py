@@ -34,7 +34,7 @@ BLOCK_ROWS = 4096
 COLUMNS = 16
 #: Width of the test: larger values abandon fewer true neighbours.
 WIDTH = 1.6
-#: Indexed vectors that give each query its first limit.
+#: Indexed vectors that every query is compared with first: they give its first limit and its first k results.
 LIMIT_ROWS = 8192
 
 
@@ -102,10 +102,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     queries = clean[1].filter(F.size("vector") == size)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     count, top = vectors.agg(F.count("*"), F.max(norm)).first()
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(FIT_ROWS).select("vector").toPandas()["vector"]
+    chosen = vectors.orderBy(F.xxhash64("vec_id")).limit(FIT_ROWS).select("vec_id", "vector").toPandas()
+    some_ids, some_vectors = chosen["vec_id"].to_numpy()[:LIMIT_ROWS], np.array(chosen["vector"].tolist()[:LIMIT_ROWS]).reshape(-1, size)
     rotation = _rotation(size + 1)
     lists = max(1, min(MOST_LISTS, round(math.sqrt(count))))
-    sample = _lifted(np.stack(sample), top, rotation) if count else np.zeros((0, size + 1))
+    sample = _lifted(np.stack(chosen["vector"]), top, rotation) if count else np.zeros((0, size + 1))
     centres = _centres(sample, min(lists, len(sample))) if count else np.zeros((1, size + 1))
     lists, some = len(centres), sample[:LIMIT_ROWS]
 
@@ -146,6 +147,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     candidates = placed.withColumn("block", F.element_at(first, at)
                                    + F.pmod(F.xxhash64("vec_id"), F.element_at(number, at)))
 
+    def first_results(batches):
+        for batch in batches:
+            ids, points = batch.column("vec_id").to_numpy(zero_copy_only=False), matrix(batch.column("vector"), size)
+            for lo in range(0, len(ids), 256):
+                asked = points[lo:lo + 256]
+                score = np.where(ids[lo:lo + 256, None] == some_ids[None], -np.inf, asked @ some_vectors.T)
+                near = np.argsort(-score, 1)[:, :k]
+                query, rank = np.nonzero(np.take_along_axis(score, near, 1) > -np.inf)
+                found = near[query, rank]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[lo + query]), pa.array(some_ids[found]),
+                     pa.array(np.einsum("ij,ij->i", asked[query], some_vectors[found]))], names=["query_id", "vec_id", "score"])
+
     def search(ids, originals):
         points = _lifted(originals, top, rotation)
 
@@ -163,7 +177,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
         return ask
 
     asked = queries.mapInArrow(probe, "block long, vec_id long, vector array<double>, limit double")
-    return best(meet(candidates, asked, size, search, "query_id long, vec_id long, score double"), k)
+    result = "query_id long, vec_id long, score double"
+    found = meet(candidates, asked, size, search, result)
+    return best(found.unionByName(queries.mapInArrow(first_results, result)), k)
 
 
 def nearest_of_table(embeddings: DataFrame, every: int = 20, k: int = 20) -> DataFrame:

@@ -26,6 +26,7 @@ from ordermart.llm.anchors import find_runs
 from ordermart.llm.column_order import repeated_by_columns
 from ordermart.llm.flat import flat_bytes
 from ordermart.llm.passages import Reader, View, repeated_spans, spans_by_row
+from ordermart.llm.tables import packed, unpacked
 
 #: A 64-bit value for each byte, so that hashes of short grams spread.
 _BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64)
@@ -40,31 +41,50 @@ def _as_bytes(length: int) -> Reader:
     return read
 
 
+def _spans(docs: DataFrame, length: int) -> DataFrame:
+    return (repeated_spans(docs, _as_bytes(length), repeated_by_columns(length), length)
+            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+
+
+def _kept(batch: pa.RecordBatch):
+    """For each row, what is left of its text, how many bytes went and in how many runs."""
+    data, offsets = flat_bytes(batch.column("text"))
+    for i, spans in enumerate(spans_by_row(batch.column("spans"))):
+        text = data[offsets[i]:offsets[i + 1]]
+        starts, stops = spans or (np.zeros(0, np.int64),) * 2
+        left = b"".join(text[a:b].tobytes() for a, b in zip(np.append(0, stops), np.append(starts, len(text))))
+        yield left, len(text) - len(left), len(starts)
+
+
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
-    """`doc_id, n_bytes, n_removed, n_spans, kept` (binary): each document without its repeated passages."""
+    """`doc_id, n_removed, n_spans, kept` (binary): each document without its repeated passages."""
     def cut(batches):
         for batch in batches:
-            data, offsets = flat_bytes(batch.column("text"))
-            kept, gone, runs = [], [], []
-            for i, spans in enumerate(spans_by_row(batch.column("spans"))):
-                text = data[offsets[i]:offsets[i + 1]]
-                starts, stops = spans or (np.zeros(0, np.int64),) * 2
-                kept.append(b"".join(text[a:b].tobytes() for a, b in zip(np.append(0, stops), np.append(starts, len(text)))))
-                gone.append(len(text) - len(kept[-1]))
-                runs.append(len(starts))
+            kept, gone, runs = zip(*_kept(batch)) if batch.num_rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(gone, pa.int64()),
-                 pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                [batch.column("doc_id"), pa.array(gone, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())],
+                names=["doc_id", "n_removed", "n_spans", "kept"])
 
     docs = docs.select("doc_id", "text")
-    spans = (repeated_spans(docs, _as_bytes(length), repeated_by_columns(length), length)
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    return docs.join(spans, "doc_id", "left").mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return docs.join(_spans(docs, length), "doc_id", "left").mapInArrow(
+        cut, "doc_id long, n_removed long, n_spans long, kept binary")
+
+
+def cut_documents(docs: DataFrame, length: int = 100) -> DataFrame:
+    """The documents with their repeated passages cut out of `text`; characters that a cut splits go too."""
+    def cut(batches):
+        for batch in batches:
+            texts = [kept.decode("utf-8", "ignore") for kept, _, _ in _kept(batch)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), batch.column("rest")],
+                                             names=["doc_id", "text", "rest"])
+
+    whole = packed(docs, "doc_id", "text")
+    rows = whole.join(_spans(whole, length), "doc_id", "left").mapInArrow(cut, whole.schema)
+    return unpacked(rows, docs, "doc_id", "text")
 
 
 def digest_without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
-    """Per document, how much was removed and the SHA-256 of what is left."""
+    """Per document, its size, how much of it was removed and the SHA-256 of what is left."""
     return without_repeats(docs, length).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))

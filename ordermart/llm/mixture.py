@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ordermart.llm.tables import packed, unpacked
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Slots for each document, on average: more make the mix finer.
 SLOTS = 16
@@ -128,12 +130,11 @@ def mixed_documents(docs: DataFrame, most: int = 3) -> DataFrame:
     White space between words stays as it is.
     """
     mix, _ = schedule(docs, most)
-    parts = (mix.groupBy("doc_id", "source", "pass").agg(F.min("first").alias("from"), F.max("last").alias("to"))
-             .select(F.col("doc_id").alias("id"), F.col("source").alias("of"), "from", "to"))
-    joined = docs.join(parts, F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of")))
+    parts = mix.groupBy("doc_id", "source", "pass").agg(F.min("first").alias("from"), F.max("last").alias("to"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & F.col("d.source").eqNullSafe(F.col("p.source"))
+    rows = packed(docs, "doc_id", "source", "text").alias("d").join(parts.alias("p"), same).select("d.*", "from", "to")
     words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     whole = (F.col("from") == 0) & (F.col("to") == F.regexp_count("text", F.lit(WORD)))
     cut = F.array_join(F.slice(words, F.col("from").cast("int") + 1, (F.col("to") - F.col("from")).cast("int")), "")
-    text = F.when(whole, F.col("text")).otherwise(cut)
-    changed = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
-    return joined.select(*(changed[c].alias(c) if c in changed else docs[c] for c in docs.columns))
+    rows = rows.withColumn("text", F.when(whole, F.col("text")).otherwise(cut))
+    return unpacked(rows, docs, "doc_id", "source", "text")

@@ -118,7 +118,11 @@ def _settle(judge: Judge):
 
 
 def repeated_spans(docs: DataFrame, read: Reader, judge: Judge, window: int) -> DataFrame:
-    """(doc_id, start, stop) in symbols: spans whose every window occurred before; they may overlap."""
+    """(doc_id, start, stop) in symbols: spans whose every window occurred before; they may overlap.
+
+    Other columns of `docs` are shuffled along, so that a caller who joins the
+    same columns to the result reuses that shuffle.
+    """
     def keys(texts):
         data, offsets = flat_bytes(texts)
         for lo, hi in value_ranges(offsets, PIECE):
@@ -126,8 +130,8 @@ def repeated_spans(docs: DataFrame, read: Reader, judge: Judge, window: int) ->
             view = read(data[cut[0]:cut[-1]], cut - cut[0])
             yield np.searchsorted(view.documents, view.runs.start, "right") - 1 + lo, view.runs.key
 
-    docs = docs.select("doc_id", "text")
-    marked = docs.join(repeated_anchors(docs.filter("doc_id is not null"), keys), "doc_id", "left")
+    anchors = repeated_anchors(docs.filter("doc_id is not null"), keys)
+    marked = docs.join(anchors, "doc_id", "left")
     strings = marked.mapInArrow(_send(read, judge, window),
                                 "key long, doc_id long, start long, stop long, lead int, body binary")
     return (strings.repartition("key").sortWithinPartitions("key", "doc_id", "start")

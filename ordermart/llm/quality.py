@@ -56,20 +56,29 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Additiv
     return fit(rows, np.repeat([0.0, 1.0], [len(p) for p in parts.values()]))
 
 
-def score(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """All columns of `docs`, and `quality_score` from 0 to 1."""
+def _scores(batch: pa.RecordBatch, model: AdditiveModel) -> np.ndarray:
+    return np.concatenate([model.score(rows) for rows in _feature_rows(batch.column("text"))] or [np.zeros(0)])
+
+
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents whose score reaches THRESHOLD, with all their columns."""
+    model = train(docs, labels)
+
     def run(batches):
         for batch in batches:
-            found = [model.score(rows) for rows in _feature_rows(batch.column("text"))]
-            yield batch.append_column("quality_score", pa.array(np.concatenate(found or [np.zeros(0)])))
+            yield batch.filter(pa.array(_scores(batch, model) >= THRESHOLD))
 
-    from pyspark.sql.types import DoubleType, StructType
-    schema = StructType(list(docs.schema.fields)).add("quality_score", DoubleType())
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(run, docs.schema)
 
 
 def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """`doc_id, held_out, score, predicted`: each document's score, and 1 if it reaches THRESHOLD."""
-    scored = score(docs.select("doc_id", "text"), train(docs, labels))
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("quality_score").alias("score"),
-                         (F.col("quality_score") >= THRESHOLD).cast("int").alias("predicted"))
+    model = train(docs, labels)
+
+    def run(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_scores(batch, model))], names=["doc_id", "score"])
+
+    scored = docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

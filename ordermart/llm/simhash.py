@@ -112,3 +112,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
         "code", F.coalesce("component", "first").alias("component_id"))
     return marked.join(of_code, "code").select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+    """The documents without those whose component has one with a smaller doc_id."""
+    copies = near_duplicates(docs, shingle, distance).filter("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
