@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ordermart.llm.components import ready_to_checkpoint
 from ordermart.llm.tables import packed, unpacked
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -62,8 +63,9 @@ def _running(rows: DataFrame, bucket: Column, order: list[str], value: str, name
     ahead = Window.partitionBy("place").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.select("place", "bucket", F.coalesce(F.sum("sum").over(ahead), F.lit(0)).alias("ahead"))
     here = Window.partitionBy("place", "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # the size of rows made by explode() is underrated, so joins here must not choose to broadcast them
     return (rows.withColumn("here", F.coalesce(F.sum(value).over(here), F.lit(0)))
-            .join(sums, ["place", "bucket"])
+            .join(sums.hint("merge"), ["place", "bucket"])
             .withColumn(name, F.col("here") + F.col("ahead")).drop("here", "ahead", "bucket"))
 
 
@@ -82,6 +84,8 @@ def schedule(docs: DataFrame, most: int = 3) -> tuple[DataFrame, DataFrame]:
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.select("doc_id", "source", size.alias("size")).groupBy("doc_id", "source").agg(F.sum("size").alias("size"))
+    ready_to_checkpoint(docs)
+    sized = sized.checkpoint()  # counting words is the dear part: do it once
     count, words = sized.agg(F.count("*"), F.sum("size")).first()
     bits = max(1, (SLOTS * max(1, count) - 1).bit_length())
     block = max(1, -(-(words or 0) // (1 << bits)))
@@ -103,7 +107,8 @@ def schedule(docs: DataFrame, most: int = 3) -> tuple[DataFrame, DataFrame]:
     runs = (source.select("place", begin.alias("begin"), end.alias("end"), F.ceil(F.col("source_size") / block).alias("blocks"))
             .filter("end > begin")
             .withColumn("part", F.explode(F.sequence(F.floor(F.col("begin") / BUCKET), F.floor((F.col("end") - 1) / BUCKET)))))
-    slots = (runs.repartition("place", "part")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = (runs.repartition(tasks, "place", "part")
              .withColumn("point", F.explode(F.sequence(F.greatest("begin", F.col("part") * BUCKET),
                                                        F.least("end", (F.col("part") + 1) * BUCKET) - 1)))
              .select("place", "blocks", _reversed(F.col("point"), bits).alias("slot"), F.lit(1).alias("one")))
@@ -111,7 +116,7 @@ def schedule(docs: DataFrame, most: int = 3) -> tuple[DataFrame, DataFrame]:
              .select("place", "slot", F.floor(F.col("rank") / F.col("blocks")).alias("pass"),
                      (F.col("rank") % F.col("blocks")).alias("block"))
              .filter(F.col("pass") < most))  # rounding may give a full source one slot too many
-    mix = slots.join(pieces, ["place", "block"]).select("doc_id", "source", "slot", "pass", "first", "last")
+    mix = slots.join(pieces.hint("merge"), ["place", "block"]).select("doc_id", "source", "slot", "pass", "first", "last")
     return mix, sized.select("doc_id", "source", "size", "source_size", "target")
 
 
