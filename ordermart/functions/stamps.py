@@ -8,6 +8,7 @@ they are exactly `yyyy-MM-dd` and name a real day.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,15 @@ TIME_TEXT = "HH:mm:ss.SSSSSS"
 DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def stamp(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal.
+
+    F.lit(datetime) would read the value in the driver's own time zone and shift it
+    whenever that differs from the session's; the text names the same time anywhere.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def as_stamp(col: Column, dtype: T.DataType) -> Column:
     """A zone-less timestamp from a stamp column of any type.
 

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.functions.stamps import stamp
 from ordermart.functions import calendar, stamps
 from ordermart.operators import star
 from ordermart.plans import (approx, current, history, monitoring, pipeline, quality, runs, scans,
@@ -374,10 +375,10 @@ def star_transform(spark: SparkSession, folder: str, run_id: int = 1) -> DataFra
     batch_ts = _run_ts(spark, folder, run_id)
     manifest = {}
     for table in SOURCE_TABLES:
-        landed = _t(spark, folder, table).where(F.col("batch_ts") <= F.lit(batch_ts))
+        landed = _t(spark, folder, table).where(F.col("batch_ts") <= stamp(batch_ts))
         raw_zone.land_batches(landed, zones.raw, table)
-        manifest[table] = raw_zone.partition_folder(zones.raw, table, batch_ts)
-        if not source_files.path_exists(spark, manifest[table]):
+        manifest[table] = raw_zone.path_in_manifest(table, batch_ts)
+        if not source_files.path_exists(spark, raw_zone.partition_folder(zones.raw, table, batch_ts)):
             raw_zone.land_change_set(landed.limit(0), zones.raw, table, batch_ts)
     _, counts = pipeline.star_transform(spark, zones, manifest, batch_ts)
     return _frame(spark, sorted(counts.items()), "table_name string, row_count bigint")
@@ -428,10 +429,10 @@ def parquet_batch_scan(spark: SparkSession, folder: str, run_id: int = 1) -> Dat
     zones, _ = _history(spark, folder, "parquet_batch_scan", load=False)
     batch_ts = _run_ts(spark, folder, run_id)
     step = pipeline.finished_steps(spark, zones).where(
-        (F.col("first_batch") <= F.lit(batch_ts)) & (F.col("last_batch") >= F.lit(batch_ts))).first()
+        (F.col("first_batch") <= stamp(batch_ts)) & (F.col("last_batch") >= stamp(batch_ts))).first()
     paths = [staged_zone.staged_folder(zones.staged, t, step.load_id) for t in STAR_TABLES]
     tables = staged_zone.read_staged_manifest(spark, paths)
-    parts = [df.where(F.col("batch_ts") == F.lit(batch_ts))
+    parts = [df.where(F.col("batch_ts") == stamp(batch_ts))
              .agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count")
              for name, df in tables.items()]

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.stamps import stamp
 from ordermart.operators.star import ADDRESS_FIELDS, legal_address_columns
 from ordermart.operators.versions import (as_of, effective_versions, latest_versions,
                                           version_history)
@@ -19,7 +20,7 @@ def source_snapshot_as_of(sales_order: DataFrame, as_of_ts: dt.datetime) -> Data
 
     The batch filter is a plain comparison on batch_ts, so it reaches the scan.
     """
-    landed = sales_order.where(F.col("batch_ts") <= F.lit(as_of_ts).cast("timestamp_ntz"))
+    landed = sales_order.where(F.col("batch_ts") <= stamp(as_of_ts))
     return latest_versions(landed, ["sales_order_id"])
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.stamps import date_from_text, is_bad_date_text
 from ordermart.schemas import FACT_DATE_COLUMNS, LOAD_ORDER
 from ordermart.sources import warehouse
+from ordermart.sources.staged_zone import replace_load
 
 log = logging.getLogger(__name__)
 
@@ -47,15 +48,14 @@ def restore_temporal_types(fact: DataFrame, keep_bad_rows: bool = False) -> Data
                            for c in fact.columns])
 
 
-def write_quarantine(bad: DataFrame, root: str) -> None:
+def write_quarantine(bad: DataFrame, root: str, load_id: str | None = None) -> None:
     """Record flagged rows in the quarantine table.
 
-    With a load_id column the load's own partition is replaced, so running a
+    With a load_id they replace what that load recorded before, so running a
     load again records its rows once; otherwise rows are appended.
     """
-    if "load_id" in bad.columns:
-        from ordermart.sources.staged_zone import write_partitioned
-        write_partitioned(bad, root, "load_id")
+    if load_id:
+        replace_load(bad, root, load_id)
     else:
         bad.write.mode("append").parquet(root)
 
@@ -76,8 +76,7 @@ def load_tables(star: dict[str, DataFrame], warehouse_root: str, quarantine_root
         rows = star[table]
         rows = rows.drop("load_id")
         if table == "fact_sales_order":
-            write_quarantine(bad_fact_dates(rows).withColumn("load_id", F.lit(load_id)),
-                             quarantine_root)
+            write_quarantine(bad_fact_dates(rows), quarantine_root, load_id)
             rows = restore_temporal_types(rows, keep_bad_rows=True)
         warehouse.append(rows, warehouse_root, table, replace_batches=replace_batches,
                          load_id=load_id)

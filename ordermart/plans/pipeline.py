@@ -16,7 +16,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ordermart.functions.calendar import dim_date
+from ordermart.functions.stamps import stamp
 from ordermart.operators.versions import latest_versions
 from ordermart.plans import load as loading
 from ordermart.plans.shapes import in_window
@@ -80,14 +83,15 @@ def extract_window(spark: SparkSession, read_source: SourceReader, zones: Zones,
 
     The window is recorded as pending first and committed only after all seven
     tables have landed, so a stop in between leaves a pending window that the
-    next run redoes.  Returns the manifest (table -> folder) and row counts.
+    next run redoes.  Returns the manifest (table -> path) and row counts.
     """
     record_run(spark, zones.control, run_id, lo, hi, "pending", [])
     manifest, counts = {}, {}
     for table in SOURCE_TABLES:
         obs = Observation(f"extract_{table}_{run_id}")
         rows = read_source(table).where(in_window(lo, hi)).observe(obs, F.count(F.lit(1)).alias("n"))
-        manifest[table] = raw_zone.land_change_set(rows, zones.raw, table, hi)
+        raw_zone.land_change_set(rows, zones.raw, table, hi)
+        manifest[table] = raw_zone.path_in_manifest(table, hi)
         counts[table] = int(obs.get["n"])
     record_run(spark, zones.control, run_id, lo, hi, "committed", list(manifest.values()),
                finished_at=dt.datetime.now())
@@ -110,8 +114,8 @@ def redo_uncommitted(spark: SparkSession, read_source: SourceReader, zones: Zone
     counted = []
     for table in SOURCE_TABLES:
         rows = read_source(table)
-        stamp = F.greatest(F.col("created_at"), F.col("last_updated"))
-        keyed = rows.withColumn("_change", stamp).where(F.col("_change").isNotNull())
+        changed = F.greatest(F.col("created_at"), F.col("last_updated"))
+        keyed = rows.withColumn("_change", changed).where(F.col("_change").isNotNull())
         placed = assign_interval(keyed, "_change", todo, "_lo", "_hi")
         landed = placed.drop("batch_ts").withColumn("batch_ts", F.col("_hi"))
         landed = landed.select(*[f.name for f in SOURCE_TABLES[table].fields], "run_id")
@@ -121,7 +125,7 @@ def redo_uncommitted(spark: SparkSession, read_source: SourceReader, zones: Zone
                                     .join(present, "batch_ts", "left_anti"), zones.raw, table)
         counted.append(landed.groupBy("run_id").agg(F.count(F.lit(1)).alias("row_count"))
                        .select("run_id", F.lit(table).alias("table_name"), "row_count"))
-    now = F.lit(dt.datetime.now()).cast("timestamp_ntz")
+    now = stamp(dt.datetime.now())
     done = runs.where(F.col("status") != "committed").select(
         "run_id", "window_lo", "window_hi", now.alias("finished_at"),
         F.lit("committed").alias("status"),
@@ -138,9 +142,10 @@ def read_landed_batch(spark: SparkSession, zones: Zones, manifest: dict[str, str
     """The batch's change sets read through explicit schemas; a missing file raises."""
     out = {}
     for table in SOURCE_TABLES:
-        folder = manifest.get(table)
+        path = manifest.get(table)
+        folder = path and raw_zone.folder_of_manifest_path(zones.raw, path)
         if folder is None or not path_exists(spark, folder):
-            raise FileNotFoundError(f"landed {table} file of the batch is missing: {folder}")
+            raise FileNotFoundError(f"landed {table} file of the batch is missing: {path}")
         out[table] = raw_zone.decode(raw_zone.read_raw_folders(spark, zones.raw, table, [folder]), table)
     return out
 
@@ -152,11 +157,27 @@ def landed_history(spark: SparkSession, zones: Zones, table: str, up_to: dt.date
     return raw_zone.decode(raw, table)
 
 
-def calendar_horizon(spark: SparkSession, staged: str) -> dt.date | None:
-    path = f"{staged}/dim_date"
-    if not path_exists(spark, path):
-        return None
-    return staged_zone.read_staged(spark, staged, "dim_date").agg(F.max("date_id")).first()[0]
+def staged_calendar(spark: SparkSession, zones: Zones, load_id: str, days: dict[dt.date, dt.datetime],
+                    start: dt.date | None = None) -> DataFrame:
+    """The calendar days that a load adds, each with the batch that added it.
+
+    `days` has the first batch of every day of the load.  A load that was staged
+    before adds the same days again; a new one extends what all others hold.
+    """
+    own = others = None
+    if path_exists(spark, f"{zones.staged}/dim_date"):
+        staged = staged_zone.read_staged(spark, zones.staged, "dim_date")
+        own = staged.where(F.col("load_id") == load_id).groupBy("batch_ts").agg(
+            F.min("date_id").alias("lo"), F.max("date_id").alias("hi")).collect()  # one row per extension
+        others = staged.where(F.col("load_id") != load_id).agg(F.max("date_id")).first()[0]
+    if own:
+        parts = [dim_date(spark, r.lo, r.hi).withColumn("batch_ts", stamp(r.batch_ts)) for r in own]
+        return reduce(DataFrame.unionByName, parts)
+    rows, _, _ = calendar_rows(spark, others, sorted(days), start)
+    if rows is None:
+        return spark.createDataFrame([], with_batch_ts(DIM_DATE))
+    first = F.create_map(*[x for day, ts in days.items() for x in (F.lit(day), stamp(ts))])
+    return rows.withColumn("batch_ts", first[F.col("_batch_date")]).drop("_batch_date")
 
 
 def star_transform(spark: SparkSession, zones: Zones, manifest: dict[str, str],
@@ -172,12 +193,8 @@ def star_transform(spark: SparkSession, zones: Zones, manifest: dict[str, str],
     batch = read_landed_batch(spark, zones, manifest)
     history = {t: landed_history(spark, zones, t, batch_ts) for t in LOOKUP_SOURCES}
     rows = star_rows(batch, history)
-    horizon = calendar_horizon(spark, zones.staged)
-    cal, _, _ = calendar_rows(spark, horizon, [batch_ts.date()], calendar_start)
-    ts = F.lit(batch_ts).cast("timestamp_ntz")
-    rows["dim_date"] = (cal.drop("_batch_date") if cal is not None
-                        else spark.createDataFrame([], DIM_DATE)).withColumn("batch_ts", ts)
     load_id = raw_zone.python_batch_id(batch_ts)
+    rows["dim_date"] = staged_calendar(spark, zones, load_id, {batch_ts.date(): batch_ts}, calendar_start)
     staged, counts = {}, {}
     for table in STAR_TABLES:
         obs = Observation(f"stage_{table}_{load_id}")
@@ -210,10 +227,6 @@ def _step_bounds(first: dt.datetime, last: dt.datetime, step: dt.timedelta) -> l
     return bounds
 
 
-def _state_path(zones: Zones, step: int, table: str) -> str:
-    return f"{zones.state}/step={step:06d}/{table}"
-
-
 def finished_steps(spark: SparkSession, zones: Zones) -> DataFrame | None:
     path = f"{zones.state}/progress"
     if not path_exists(spark, path):
@@ -227,31 +240,28 @@ def run_batches(spark: SparkSession, landed: dict[str, DataFrame], zones: Zones,
                 stop_after_steps: int | None = None) -> DataFrame:
     """Transform (and load) every landed batch in time order, a step of batches at a time.
 
-    Each step covers the batches landed in one interval of `step`.  It is
-    transformed from its own rows plus the carried snapshot of the lookup
-    tables (latest version per key as of the previous step), staged, loaded
-    dimensions-first, and then the snapshot and a progress record are written.
-    A rerun skips finished steps and resumes after the last one; redoing a
-    step replaces its own load partitions, so nothing is loaded twice.
+    Each step covers the batches of one interval of `step` that no finished step
+    has had.  It is transformed from its own rows plus the versions of the lookup
+    tables that earlier steps kept, staged, loaded dimensions-first, and then its
+    own versions and a progress record are written.  A rerun takes up whatever
+    batches are new, late ones too; redoing a step replaces its own load, so
+    nothing is loaded twice.
 
     Returns per-batch staged row counts of every step run so far.
     """
-    stamps = reduce(DataFrame.unionByName,
-                    [df.select("batch_ts") for df in landed.values()])
-    first, last = stamps.agg(F.min("batch_ts"), F.max("batch_ts")).first()
+    stamps = reduce(DataFrame.unionByName, [df.select("batch_ts") for df in landed.values()]).distinct()
+    progress, new, next_step = finished_steps(spark, zones), None, 0
+    if progress is not None:
+        summary = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{zones.state}/summary")
+        new = stamps.join(summary.join(progress, "step", "left_semi"), "batch_ts", "left_anti")
+        next_step = progress.agg(F.max("step")).first()[0] + 1
+    first, last = (stamps if new is None else new).agg(F.min("batch_ts"), F.max("batch_ts")).first()
     if first is None:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    bounds = _step_bounds(first, last, step)
-    progress = finished_steps(spark, zones)
-    done = set() if progress is None else {r.step for r in progress.select("step").collect()}
-    ran = 0
-    for k, (lo, hi) in enumerate(bounds):
-        if k in done:
-            continue
+        return spark.createDataFrame([], SUMMARY_SCHEMA) if new is None else summary
+    for ran, (lo, hi) in enumerate(_step_bounds(first, last, step)):
         if stop_after_steps is not None and ran >= stop_after_steps:
             break
-        _run_step(spark, landed, zones, k, lo, hi, load, calendar_start)
-        ran += 1
+        _run_step(spark, landed, new, zones, next_step + ran, lo, hi, load, calendar_start)
     return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{zones.state}/summary")
 
 
@@ -259,24 +269,24 @@ SUMMARY_SCHEMA = "batch_ts timestamp_ntz, fact_rows bigint, staff_rows bigint, "
                  "counterparty_rows bigint, step int"
 
 
-def _previous_state(spark: SparkSession, zones: Zones, k: int) -> dict[str, DataFrame] | None:
-    """The lookup snapshot written by the latest finished step before step k."""
-    progress = finished_steps(spark, zones)
-    if progress is None:
-        return None
-    prior = progress.where(F.col("step") < k).agg(F.max("step")).first()[0]
-    if prior is None:
+def _earlier_lookups(spark: SparkSession, zones: Zones, k: int, table: str) -> DataFrame | None:
+    """Every version of a lookup table that steps other than k have landed."""
+    path = f"{zones.state}/versions/{table}"
+    if not path_exists(spark, path):
         return None
-    return {t: spark.read.schema(SOURCE_TABLES[t]).parquet(_state_path(zones, prior, t))
-            for t in LOOKUP_SOURCES}
+    rows = spark.read.schema(T.StructType([*SOURCE_TABLES[table].fields, T.StructField("load_id", T.StringType())])) \
+        .parquet(path)
+    return rows.where(F.col("load_id") != staged_zone.load_id_of_step(k)).drop("load_id")
 
 
-def _run_step(spark: SparkSession, landed: dict[str, DataFrame], zones: Zones, k: int,
+def _run_step(spark: SparkSession, landed: dict[str, DataFrame], new: DataFrame | None, zones: Zones, k: int,
               lo: dt.datetime, hi: dt.datetime, load: bool,
               calendar_start: dt.date | None) -> None:
-    in_step = (F.col("batch_ts") >= F.lit(lo).cast("timestamp_ntz")) \
-        & (F.col("batch_ts") < F.lit(hi).cast("timestamp_ntz"))
+    in_step = (F.col("batch_ts") >= stamp(lo)) \
+        & (F.col("batch_ts") < stamp(hi))
     batch = {t: df.where(in_step) for t, df in landed.items()}
+    if new is not None:
+        batch = {t: df.join(new.where(in_step), "batch_ts", "left_semi").select(*df.columns) for t, df in batch.items()}
     process_step(spark, batch, zones, k, load=load, calendar_start=calendar_start)
 
 
@@ -290,13 +300,12 @@ def process_step(spark: SparkSession, batch: dict[str, DataFrame], zones: Zones,
     """Transform, stage and (optionally) load the landed rows in `batch` as step k.
 
     The rows may span many batches; they are staged and loaded as one load
-    (one partition per table), and lookups come from the snapshot of the
-    latest finished step before k plus these rows.  After loading, the new
-    snapshot and a progress record for step k are written.
+    (one partition per table), and lookups come from the versions that other
+    steps kept plus these rows.  After loading, the step's own versions and a
+    progress record for it are written.
     """
-    prior = _previous_state(spark, zones, k)
-    history = {t: batch[t] if prior is None else prior[t].unionByName(batch[t])
-               for t in LOOKUP_SOURCES}
+    prior = {t: _earlier_lookups(spark, zones, k, t) for t in LOOKUP_SOURCES}
+    history = {t: batch[t] if prior[t] is None else prior[t].unionByName(batch[t]) for t in LOOKUP_SOURCES}
     rows = star_rows(batch, history)
 
     stamps = reduce(DataFrame.unionByName, [df.select("batch_ts") for df in batch.values()])
@@ -306,17 +315,8 @@ def process_step(spark: SparkSession, batch: dict[str, DataFrame], zones: Zones,
     if not day_rows:
         return
     first_ts, last_ts = day_rows[0].t, max(r.last for r in day_rows)
-    horizon = calendar_horizon(spark, zones.staged)
-    cal, _, added = calendar_rows(spark, horizon, [r.d for r in day_rows], calendar_start)
-    if cal is not None:
-        firsts = {r.d: r.t for r in day_rows}
-        tag = F.create_map(*[x for d, *_ in added for x in (F.lit(d), F.lit(firsts[d]))])
-        rows["dim_date"] = cal.withColumn("batch_ts", tag[F.col("_batch_date")].cast("timestamp_ntz")) \
-            .drop("_batch_date")
-    else:
-        rows["dim_date"] = spark.createDataFrame([], with_batch_ts(DIM_DATE))
-
-    load_id = staged_zone.load_id_of_step(raw_id(first_ts), raw_id(last_ts))
+    load_id = staged_zone.load_id_of_step(k)
+    rows["dim_date"] = staged_calendar(spark, zones, load_id, {r.d: r.t for r in day_rows}, calendar_start)
     in_load = F.col("load_id") == load_id
     for table in STAR_TABLES:
         staged_zone.stage_table(rows[table], zones.staged, table, load_id)
@@ -342,21 +342,12 @@ def process_step(spark: SparkSession, batch: dict[str, DataFrame], zones: Zones,
         .partitionBy("step").parquet(f"{zones.state}/summary")
 
     for t in LOOKUP_SOURCES:
-        latest_versions(history[t], [SOURCE_KEY[t]]).write.mode("overwrite") \
-            .parquet(_state_path(zones, k, t))
+        staged_zone.replace_load(batch[t].select(*SOURCE_TABLES[t].fieldNames()), f"{zones.state}/versions/{t}", load_id)
     spark.createDataFrame([(k, first_ts, last_ts, load_id)],
                           "step int, first_batch timestamp_ntz, last_batch timestamp_ntz, load_id string") \
         .write.mode("append").parquet(f"{zones.state}/progress")
 
 
-def raw_id(ts: dt.datetime) -> str:
-    return raw_zone.python_batch_id(ts)
-
-
-SOURCE_KEY = {"staff": "staff_id", "department": "department_id",
-              "counterparty": "counterparty_id", "address": "address_id"}
-
-
 def with_cumulative(summary: DataFrame) -> DataFrame:
     """Add the running total of fact rows over batches in time order (day by day)."""
     from ordermart.operators.sequence import running_total
@@ -378,11 +369,10 @@ def warehouse_rebuild(spark: SparkSession, tables: dict[str, DataFrame], zones:
     full = {t: df.where(in_window(None, None)) for t, df in tables.items()}
     rows = star_rows_full_load(full, batch_ts)
     cal, _, _ = calendar_rows(spark, None, [today])
-    rows["dim_date"] = cal.drop("_batch_date").withColumn("batch_ts", F.lit(batch_ts).cast("timestamp_ntz"))
+    rows["dim_date"] = cal.drop("_batch_date").withColumn("batch_ts", stamp(batch_ts))
     for table in ("fact_sales_order",) + tuple(t for t in LOAD_ORDER if t != "fact_sales_order"):
         schema = with_batch_ts(STAR_TABLES[table])
         if table == "fact_sales_order":
-            from pyspark.sql import types as T
             schema = T.StructType([T.StructField(f.name, T.DateType() if f.name in
                                    ("created_date", "last_updated_date", "agreed_payment_date",
                                     "agreed_delivery_date") else f.dataType, True)
@@ -403,5 +393,5 @@ def batch_steps(df: DataFrame, step: dt.timedelta) -> list:
     if first is None:
         return []
     ts = F.col("batch_ts")
-    return [(ts >= F.lit(lo).cast("timestamp_ntz")) & (ts < F.lit(hi).cast("timestamp_ntz"))
+    return [(ts >= stamp(lo)) & (ts < stamp(hi))
             for lo, hi in _step_bounds(first, last, step)]

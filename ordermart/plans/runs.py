@@ -11,8 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ordermart.functions.stamps import seconds_between
+from ordermart.functions.stamps import seconds_between, stamp
 from ordermart.operators.intervals import assign_interval
 from ordermart.operators.sequence import last_start_at_or_before, next_in_order
 from ordermart.plans.monitoring import is_error_line
@@ -124,7 +125,7 @@ def extract_window_gaps(extract_runs: DataFrame) -> DataFrame:
     ends = free.select(F.col("piece_hi").alias("piece_lo")).distinct().withColumn("_joined", F.lit(True))
     flagged = free.join(ends, "piece_lo", "left").withColumn(
         "_starts", F.col("_joined").isNull() | F.col("piece_lo").isNull()).drop("_joined")
-    keyed = flagged.withColumn("_lo_key", F.coalesce("piece_lo", F.lit(dt.datetime(1, 1, 1))))
+    keyed = flagged.withColumn("_lo_key", F.coalesce("piece_lo", stamp(dt.datetime(1, 1, 1))))
     tagged = last_start_at_or_before(keyed, [], "_lo_key", "_starts", "_gap",
                                      bucket=F.to_date("_lo_key"))
     return tagged.groupBy("_gap").agg(
@@ -165,7 +166,7 @@ def extraction_latency_by_day(sales_order: DataFrame,
                               since: dt.datetime = CHANGE_HISTORY_START) -> DataFrame:
     """Per landing day, how long changes waited from their stamp to their batch."""
     changed = sales_order.withColumn("change_ts", change_ts(sales_order)) \
-        .where(F.col("change_ts") >= F.lit(since).cast("timestamp_ntz"))
+        .where(F.col("change_ts") >= stamp(since))
     latency = seconds_between(F.col("change_ts"), F.col("batch_ts"))
     return changed.groupBy(F.to_date("batch_ts").alias("batch_date")).agg(
         F.count(F.lit(1)).alias("rows"), F.avg(latency).alias("avg_latency_s"),
@@ -181,13 +182,40 @@ FROM c WHERE change_ts >= TIMESTAMP '2024-09-01 00:00:00' GROUP BY 1
 """
 
 
+def due_batches(extract_runs: DataFrame) -> DataFrame:
+    """(piece_lo, piece_hi, due_batch_ts): pieces of time that don't overlap, and the first batch due for each.
+
+    Windows may overlap, and one without a start reaches back for ever; of those
+    that hold a piece, the one that ends first was the first chance to land its
+    changes.  Works on the control table only, which has a row per run.
+    """
+    windows = extract_runs.select("window_lo", "window_hi").where("window_lo is null or window_lo < window_hi").distinct()
+    points = windows.select(F.explode(F.array("window_lo", "window_hi")).alias("piece_hi")).where("piece_hi is not null").distinct()
+    pieces = next_in_order(points.withColumn("all", F.lit(0)), ["all"], ["piece_hi"], "piece_hi", "next", F.to_date("piece_hi"))
+    pieces = pieces.where("next is not null").select(F.col("piece_hi").alias("piece_lo"), F.col("next").alias("piece_hi")) \
+        .unionByName(points.agg(F.min("piece_hi").alias("piece_hi")).select(
+            F.lit(None).cast("timestamp_ntz").alias("piece_lo"), "piece_hi"))
+    # windows with a start: those that hold the piece's end, by hour
+    closed = assign_interval(pieces, "piece_hi", windows.where("window_lo is not null"), "window_lo", "window_hi") \
+        .groupBy("piece_hi").agg(F.min("window_hi").alias("closed_hi"))
+    # windows without a start: the next one to end
+    ends = pieces.select("piece_lo", "piece_hi", F.lit(None).cast("timestamp_ntz").alias("open_hi")).unionByName(
+        windows.where("window_lo is null").select(F.lit(None).cast("timestamp_ntz").alias("piece_lo"),
+                                                  F.lit(None).cast("timestamp_ntz").alias("piece_hi"),
+                                                  F.col("window_hi").alias("open_hi")))
+    ahead = Window.orderBy(F.coalesce("piece_hi", "open_hi")).rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    return ends.withColumn("next_open", F.min("open_hi").over(ahead)).where("piece_hi is not null") \
+        .join(closed, "piece_hi", "left") \
+        .select("piece_lo", "piece_hi", F.least("next_open", "closed_hi").alias("due_batch_ts")) \
+        .where("due_batch_ts is not null")
+
+
 def late_landed_rows(sales_order: DataFrame, extract_runs: DataFrame) -> DataFrame:
-    """Order rows landed after the batch whose window holds their change stamp."""
+    """Order rows landed after the batch that was first due to pick up their change: one row for each."""
     rows = sales_order.withColumn("change_ts", change_ts(sales_order)) \
         .where(F.col("change_ts").isNotNull()) \
         .select("sales_order_id", "batch_ts", "change_ts")
-    windows = extract_runs.select("window_lo", F.col("window_hi").alias("due_batch_ts"))
-    placed = assign_interval(rows, "change_ts", windows, "window_lo", "due_batch_ts")
+    placed = assign_interval(rows, "change_ts", due_batches(extract_runs), "piece_lo", "piece_hi")
     late = placed.where(F.col("batch_ts") > F.col("due_batch_ts"))
     delay = F.floor(F.timestamp_diff("MICROSECOND", F.col("due_batch_ts"), F.col("batch_ts"))
                     / F.lit(1_000_000)).cast("bigint")
@@ -197,10 +225,12 @@ def late_landed_rows(sales_order: DataFrame, extract_runs: DataFrame) -> DataFra
 
 LATE_LANDED_ROWS_SQL = """
 WITH c AS (SELECT sales_order_id, batch_ts, greatest(created_at, last_updated) AS change_ts
-           FROM sales_order WHERE coalesce(created_at, last_updated) IS NOT NULL)
-SELECT c.sales_order_id, c.batch_ts, c.change_ts, r.window_hi AS due_batch_ts,
-       CAST(floor((epoch_us(c.batch_ts) - epoch_us(r.window_hi)) / 1e6) AS BIGINT) AS delay_seconds
-FROM c JOIN extract_runs r ON (r.window_lo IS NULL OR c.change_ts > r.window_lo)
-                          AND c.change_ts <= r.window_hi
-WHERE c.batch_ts > r.window_hi
+           FROM sales_order WHERE coalesce(created_at, last_updated) IS NOT NULL),
+t AS (SELECT DISTINCT change_ts FROM c),
+due AS (SELECT t.change_ts, min(r.window_hi) AS due_batch_ts
+        FROM t JOIN extract_runs r ON (r.window_lo IS NULL OR t.change_ts > r.window_lo) AND t.change_ts <= r.window_hi
+        GROUP BY 1)
+SELECT sales_order_id, batch_ts, change_ts, due_batch_ts,
+       CAST(floor((epoch_us(batch_ts) - epoch_us(due_batch_ts)) / 1e6) AS BIGINT) AS delay_seconds
+FROM c JOIN due USING (change_ts) WHERE batch_ts > due_batch_ts
 """

@@ -7,16 +7,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.stamps import split_timestamps
+from ordermart.functions.stamps import split_timestamps, stamp
 from ordermart.operators import star
 from ordermart.operators.versions import latest_versions
 from ordermart.plans.sqltext import latest_cte
 
 
-def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def changed_since(lo: dt.datetime | None) -> Column:
     """Created or updated strictly after `lo`; a null stamp never passes.
 
@@ -26,13 +22,13 @@ def changed_since(lo: dt.datetime | None) -> Column:
     c, u = F.col("created_at"), F.col("last_updated")
     if lo is None:
         return c.isNotNull() | u.isNotNull()
-    return (c > _ts(lo)) | (u > _ts(lo))
+    return (c > stamp(lo)) | (u > stamp(lo))
 
 
 def not_after(hi: dt.datetime) -> Column:
     """Neither non-null stamp is after `hi`, so windows never overlap."""
     c, u = F.col("created_at"), F.col("last_updated")
-    return (c.isNull() | (c <= _ts(hi))) & (u.isNull() | (u <= _ts(hi)))
+    return (c.isNull() | (c <= stamp(hi))) & (u.isNull() | (u <= stamp(hi)))
 
 
 def in_window(lo: dt.datetime | None, hi: dt.datetime | None) -> Column:

@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.functions.stamps import stamp
 from ordermart.functions.calendar import calendar_extension, dim_date
 from ordermart.operators import star
 from ordermart.operators.versions import as_of, effective_versions, latest_versions
@@ -102,7 +103,7 @@ def star_rows_full_load(tables: dict[str, DataFrame], batch_ts: dt.datetime,
     the batch `batch_ts`; staff and counterparties are joined to the latest
     department and address of each key.
     """
-    ts = F.lit(batch_ts).cast("timestamp_ntz")
+    ts = stamp(batch_ts)
     batch = {name: df.withColumn("batch_ts", ts) for name, df in tables.items()}
     out = {
         "fact_sales_order": star.fact_sales_order(batch["sales_order"]),

@@ -35,6 +35,7 @@ def write_empty_partitions(folders: DataFrame, fmt: str, schema: T.StructType |
 
     def create(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import json
+        import re
 
         import pyarrow as pa
         import pyarrow.fs as pafs
@@ -47,8 +48,8 @@ def write_empty_partitions(folders: DataFrame, fmt: str, schema: T.StructType |
                 if folder.startswith("file:"):
                     from urllib.parse import urlparse
                     fs, path = pafs.LocalFileSystem(), urlparse(folder).path
-                elif "://" in folder:
-                    fs, path = pafs.FileSystem.from_uri(folder)
+                elif "://" in folder:  # Hadoop's names for S3 are not Arrow's
+                    fs, path = pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
                 else:
                     fs, path = pafs.LocalFileSystem(), folder
                 fs.create_dir(path, recursive=True)

@@ -9,7 +9,7 @@ nulls, and read back through an explicit schema, failing on malformed records.
 
 The layout the extraction manifests use (`data/by time/YYYY/MM-MonthName/DD/
 HH:mm:ss.ffffff/<table>`) names the same batch; `manifest_path` renders it and
-`partition_of_manifest_path` maps it back to a partition.
+`folder_of_manifest_path` maps it back to a partition.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.functions.stamps import encode_for_json, encoded_schema
+from ordermart.functions.stamps import encode_for_json, encoded_schema, stamp
 from ordermart.schemas import SOURCE_TABLES
 from ordermart.session import size_listing_to_cluster
 from ordermart.sources.files import path_exists, write_empty_partitions
@@ -67,6 +67,17 @@ def manifest_path(ts: Column, table: Column) -> Column:
                     F.lit("/"), table)
 
 
+def path_in_manifest(table: str, ts: dt.datetime) -> str:
+    """`manifest_path` of one batch."""
+    return f"data/by time/{ts:%Y/%m-%B/%d/%H:%M:%S.%f}/{table}"
+
+
+def folder_of_manifest_path(root: str, path: str) -> str:
+    """The partition folder of the batch that a manifest path names."""
+    when, _, table = path.removeprefix("data/by time/").rpartition("/")
+    return partition_folder(root, table, dt.datetime.strptime(when, "%Y/%m-%B/%d/%H:%M:%S.%f"))
+
+
 def manifest_table(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
@@ -98,7 +109,7 @@ def land_change_set(df: DataFrame, root: str, table: str, batch_ts: dt.datetime)
     """
     from pyspark.sql import Observation
     folder = partition_folder(root, table, batch_ts)
-    rows = df.drop("batch_ts").withColumn("batch_ts", F.lit(batch_ts).cast("timestamp_ntz"))
+    rows = df.drop("batch_ts").withColumn("batch_ts", stamp(batch_ts))
     rows = rows.select(*[f.name for f in SOURCE_TABLES[table].fields])
     seen = Observation(f"land_{table}_{python_batch_id(batch_ts)}")
     _json_writer(encode_for_json(rows).observe(seen, F.count(F.lit(1)).alias("n"))) \

@@ -2,9 +2,9 @@
 
 Layout: `<root>/<star_table>/load_id=<id>/part-*.parquet`, rows in star shape
 plus their batch_ts.  A load is one batch (load_id is its batch id,
-yyyyMMddTHHmmssffffff) or a step of consecutive batches (load_id is
-`<first batch id>_<last batch id>`), so a month of five-minute batches makes a
-handful of partitions rather than thousands.  Staging a load again replaces
+yyyyMMddTHHmmssffffff) or a numbered step of many batches (load_id is
+`step-<number>`), so a month of five-minute batches makes a handful of
+partitions rather than thousands.  Staging a load again replaces
 only its own partition; a failed write raises.  A load whose table is empty
 still gets a Parquet file holding only the schema, so every staged manifest
 path exists.
@@ -26,8 +26,16 @@ def staged_schema(table: str) -> T.StructType:
                         + [T.StructField("load_id", T.StringType(), True)])
 
 
-def load_id_of_step(first_batch_id: str, last_batch_id: str) -> str:
-    return first_batch_id if first_batch_id == last_batch_id else f"{first_batch_id}_{last_batch_id}"
+def load_id_of_step(step: int) -> str:
+    """The load of a numbered step, whatever batches it turns out to cover."""
+    return f"step-{step:06d}"
+
+
+def replace_load(df: DataFrame, table_root: str, load_id: str) -> str:
+    """Write `df` as the whole content of one load's folder; no rows leave an empty file."""
+    folder = f"{table_root}/load_id={load_id}"
+    df.hint("rebalance").write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+    return folder
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
@@ -42,12 +50,7 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> None:
 def stage_table(df: DataFrame, root: str, table: str, load_id: str) -> str:
     """Stage star rows (with batch_ts) as one load; returns the load's folder."""
     cols = [f.name for f in with_batch_ts(STAR_TABLES[table]).fields]
-    write_partitioned(df.select(*cols).withColumn("load_id", F.lit(load_id)), f"{root}/{table}",
-                      "load_id")
-    folder = staged_folder(root, table, load_id)
-    if not path_exists(df.sparkSession, folder):
-        stage_empty(df.sparkSession, root, table, load_id)
-    return folder
+    return replace_load(df.select(*cols), f"{root}/{table}", load_id)
 
 
 def stage_by_batch(df: DataFrame, root: str, table: str) -> None:
@@ -58,11 +61,6 @@ def stage_by_batch(df: DataFrame, root: str, table: str) -> None:
                       f"{root}/{table}", "load_id")
 
 
-def stage_empty(spark: SparkSession, root: str, table: str, load_id: str) -> None:
-    folders = spark.range(1).select(F.lit(staged_folder(root, table, load_id)).alias("folder"))
-    write_empty_partitions(folders, "parquet", with_batch_ts(STAR_TABLES[table]))
-
-
 def stage_empty_batches(batches: DataFrame, root: str, table: str) -> int:
     """A schema-only file for the one-batch load of each batch_ts in `batches`."""
     from ordermart.sources.raw_zone import batch_id_of

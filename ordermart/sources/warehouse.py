@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermart.functions.stamps import stamp
 from ordermart.session import size_listing_to_cluster
 from ordermart.sources.files import path_exists
+from ordermart.sources.staged_zone import replace_load
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +29,10 @@ class UnknownColumnError(ValueError):
     """The frame carries a column the warehouse table does not have."""
 
 
+class ColumnTypeError(ValueError):
+    """The frame carries a column in another type than the warehouse table."""
+
+
 def table_path(root: str, table: str) -> str:
     return f"{root}/{table}"
 
@@ -50,6 +56,11 @@ def check_columns(df: DataFrame, existing: T.StructType | None, table: str) -> N
     unknown = [c for c in df.columns if c not in known]
     if unknown:
         raise UnknownColumnError(f"{table} has no column(s) {unknown}")
+    types = {f.name: f.dataType for f in existing.fields}
+    other = [f"{f.name} ({f.dataType.simpleString()} for {types[f.name].simpleString()})"
+             for f in df.schema.fields if f.name != "load_id" and f.dataType != types[f.name] and not isinstance(f.dataType, T.NullType)]
+    if other:
+        raise ColumnTypeError(f"{table} has other types in column(s) {', '.join(other)}")
 
 
 def append(df: DataFrame, root: str, table: str, replace_batches: bool = False,
@@ -68,12 +79,10 @@ def append(df: DataFrame, root: str, table: str, replace_batches: bool = False,
         rows = rows.select(*[F.col(f.name) if f.name in rows.columns
                              else F.lit(None).cast(f.dataType).alias(f.name)
                              for f in existing.fields])
-    writer = rows.hint("rebalance", "load_id").write.partitionBy("load_id")
-    if replace_batches and existing is not None:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .parquet(table_path(root, table))
+    if replace_batches and "load_id" not in df.columns:
+        replace_load(rows.drop("load_id"), table_path(root, table), load_id)
     else:
-        writer.mode("append").parquet(table_path(root, table))
+        rows.hint("rebalance", "load_id").write.partitionBy("load_id").mode("append").parquet(table_path(root, table))
 
 
 def overwrite(df: DataFrame, root: str, table: str, load_id: str = "rebuild") -> None:
@@ -103,7 +112,7 @@ def row_counts(spark: SparkSession, root: str, tables) -> DataFrame:
 
 def loads_of_batch(spark: SparkSession, root: str, table: str, batch_ts) -> list[str]:
     """The load ids holding rows of the batch `batch_ts` (normally one)."""
-    rows = read(spark, root, table).where(F.col("batch_ts") == F.lit(batch_ts).cast("timestamp_ntz")) \
+    rows = read(spark, root, table).where(F.col("batch_ts") == stamp(batch_ts)) \
         .select("load_id").distinct().collect()
     return [r.load_id for r in rows]
 

@@ -70,14 +70,13 @@ def stream_error_log_filter(source: DataFrame, out: str, checkpoint: str,
 
 
 def stream_error_alarms(source: DataFrame, out: str, checkpoint: str,
-                        lateness: str | None = "1 hour", trigger: dict = FIVE_MINUTES) -> StreamingQuery:
+                        lateness: str | None = None, trigger: dict = FIVE_MINUTES) -> StreamingQuery:
     """Per-stage five-minute error counts, published as they change.
 
-    Lines are counted in the window of their own ts; the watermark keeps a
-    window open for `lateness` after the latest ts seen and drops lines later
-    than that.  With lateness=None there is no watermark: every line counts
-    however late it arrives, and the state holds one row per stage and
-    five-minute period (it grows with time, not with log volume).  Counts are
+    Lines are counted in the window of their own ts, however late they arrive;
+    the state holds one row per stage and five-minute period, so it grows with
+    time, not with log volume.  With `lateness` a watermark closes a window that
+    long after the latest ts seen, and drops lines that come later.  Counts are
     emitted in update mode and appended with their micro-batch id; a window's
     current count is its latest emission (see read_alarm_counts).
     """
@@ -182,11 +181,12 @@ def stream_star_refresh(spark: SparkSession, zones: pipeline.Zones, checkpoint:
     commits = commit_log_stream(spark, zones.control, max_files_per_trigger)
 
     def refresh(batch: DataFrame, epoch: int) -> None:
-        ids = batch.select(raw_zone.batch_id_of(F.col("window_hi")).alias("batch_id")).distinct()
+        # one row per run that committed since the last micro-batch
+        ids = sorted({raw_zone.python_batch_id(r.window_hi) for r in batch.select("window_hi").collect()})
         landed = {}
         for table in SOURCE_TABLES:
-            raw = raw_zone.read_raw(spark, zones.raw, table).join(ids, "batch_id", "left_semi")
-            landed[table] = raw_zone.decode(raw, table)
+            named = F.col("batch_id").between(ids[0], ids[-1]) & F.col("batch_id").isin(ids) if ids else F.lit(False)
+            landed[table] = raw_zone.decode(raw_zone.read_raw(spark, zones.raw, table).where(named), table)
         pipeline.run_epoch(spark, landed, zones, epoch)
 
     return _start(commits.writeStream.foreachBatch(refresh), checkpoint, trigger)

@@ -6,12 +6,16 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ordermart.functions.stamps import stamp
 from ordermart.plans import load as loading
 from ordermart.plans import pipeline
+from ordermart.plans.runs import late_landed_rows
 from ordermart.plans.transform import star_rows
 from ordermart.schemas import (ADDRESS, COUNTERPARTY, CURRENCY, DEPARTMENT, DESIGN, SALES_ORDER,
                                STAFF)
+from ordermart.session import run_folder
 from ordermart.sources import raw_zone, staged_zone, warehouse
+from tests.conftest import rows_of
 
 B1, B2, B3 = dt.datetime(2024, 9, 1, 0, 0, 20, 369369), dt.datetime(2024, 9, 1, 0, 5), \
     dt.datetime(2024, 9, 9, 0, 10)
@@ -232,3 +236,58 @@ def test_redoing_uncommitted_windows_twice_lands_rows_once(spark, history):
         pipeline.redo_uncommitted(spark, read2, zones, runs)
     orders = raw_zone.read_raw(spark, zones.raw, "sales_order")
     assert [r.sales_order_id for r in orders.collect()] == [50]
+
+
+def test_new_and_late_batches_are_taken_up_by_a_rerun(spark, history):
+    """A batch that lands after its neighbours were loaded is loaded by the next run, with its own lookups."""
+    zones = pipeline.Zones.under(run_folder(spark, "late"))
+    stamps = sorted({r.batch_ts for t in history.values() for r in t.select("batch_ts").distinct().collect()})
+    late = stamps[1]
+    early = {t: df.where(F.col("batch_ts") != stamp(late)) for t, df in history.items()}
+    pipeline.run_batches(spark, early, zones, step=dt.timedelta(days=7))
+    pipeline.run_batches(spark, history, zones, step=dt.timedelta(days=7))
+    at_once = pipeline.Zones.under(run_folder(spark, "once"))
+    pipeline.run_batches(spark, history, at_once, step=dt.timedelta(days=7))
+    for table in ("fact_sales_order", "dim_staff"):
+        assert rows_of(warehouse.read(spark, zones.warehouse, table).drop("load_id")) == \
+            rows_of(warehouse.read(spark, at_once.warehouse, table).drop("load_id"))
+
+
+def test_an_empty_replay_replaces_and_keeps_the_calendar(spark, history):
+    zones = pipeline.Zones.under(run_folder(spark, "replay"))
+    manifest, _ = pipeline.extract_window(spark, lambda t: history[t], zones, 1, None, B3)
+    _, first = pipeline.star_transform(spark, zones, manifest, B3)
+    pipeline.star_load(spark, zones, pipeline.star_transform(spark, zones, manifest, B3)[0])
+    assert first["fact_sales_order"] > 0
+    manifest, _ = pipeline.extract_window(spark, lambda t: history[t].limit(0), zones, 1, None, B3)
+    staged, again = pipeline.star_transform(spark, zones, manifest, B3)
+    pipeline.star_load(spark, zones, staged)
+    assert again["fact_sales_order"] == 0 and again["dim_date"] == first["dim_date"] > 0
+    assert warehouse.read(spark, zones.warehouse, "fact_sales_order").count() == 0
+
+
+def test_a_late_row_is_reported_once_with_the_first_batch_due(spark):
+    day = lambda h: dt.datetime(2024, 9, 1, h)
+    runs = spark.createDataFrame([(None, day(1)), (day(1), day(4)), (day(2), day(3)), (None, day(9))],
+                                 "window_lo timestamp_ntz, window_hi timestamp_ntz")
+    orders = spark.createDataFrame(
+        [(1, day(0), None, day(5)), (2, day(2), day(3), day(5)), (3, day(2), None, day(5)), (4, day(8), None, day(9)),
+         (5, day(6), None, day(10)), (3, day(2), None, day(5))],
+        "sales_order_id long, created_at timestamp_ntz, last_updated timestamp_ntz, batch_ts timestamp_ntz")
+    got = sorted((r.sales_order_id, r.due_batch_ts, r.delay_seconds) for r in late_landed_rows(orders, runs).collect())
+    assert got == [(1, day(1), 14400), (2, day(3), 7200), (3, day(4), 3600), (3, day(4), 3600), (5, day(9), 3600)]
+
+
+def test_stamps_do_not_follow_the_drivers_time_zone(spark):
+    """The zone is read when a process starts its clock, so it is changed and restored here."""
+    import os
+    import time
+    before = os.environ.get("TZ")
+    os.environ["TZ"] = "America/New_York"
+    time.tzset()
+    try:
+        text = spark.range(1).select(stamp(dt.datetime(2024, 9, 1, 2)).cast("string")).first()[0]
+    finally:
+        os.environ.pop("TZ") if before is None else os.environ.update(TZ=before)
+        time.tzset()
+    assert text == "2024-09-01 02:00:00"
