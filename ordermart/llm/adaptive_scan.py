@@ -102,11 +102,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     queries = clean[1].filter(F.size("vector") == size)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     count, top = vectors.agg(F.count("*"), F.max(norm)).first()
-    chosen = vectors.orderBy(F.xxhash64("vec_id")).limit(FIT_ROWS).select("vec_id", "vector").toPandas()
-    some_ids, some_vectors = chosen["vec_id"].to_numpy()[:LIMIT_ROWS], np.array(chosen["vector"].tolist()[:LIMIT_ROWS]).reshape(-1, size)
+    chosen = vectors.orderBy(F.xxhash64("vec_id")).limit(FIT_ROWS).select("vec_id", "vector").toArrow()
+    chosen_vectors = matrix(chosen["vector"].combine_chunks(), size)
+    some_ids, some_vectors = chosen["vec_id"].to_numpy()[:LIMIT_ROWS], chosen_vectors[:LIMIT_ROWS]
     rotation = _rotation(size + 1)
     lists = max(1, min(MOST_LISTS, round(math.sqrt(count))))
-    sample = _lifted(np.stack(chosen["vector"]), top, rotation) if count else np.zeros((0, size + 1))
+    sample = _lifted(chosen_vectors, top, rotation) if count else np.zeros((0, size + 1))
     centres = _centres(sample, min(lists, len(sample))) if count else np.zeros((1, size + 1))
     lists, some = len(centres), sample[:LIMIT_ROWS]
 
