@@ -80,7 +80,8 @@ ISO_4217 = (
 
 def iso_4217(spark: SparkSession) -> DataFrame:
     """The ISO 4217 list as a DataFrame (alpha_3, currency_name)."""
-    return spark.createDataFrame(list(ISO_4217), "alpha_3 string, currency_name string")
+    rows = [F.struct(F.lit(code).alias("alpha_3"), F.lit(name).alias("currency_name")) for code, name in ISO_4217]
+    return spark.range(1).select(F.inline(F.array(*rows)))  # literals need no Python worker
 
 
 def lookup_key(code: Column) -> Column:

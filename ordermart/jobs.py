@@ -20,7 +20,7 @@ from ordermart.functions.stamps import stamp
 from ordermart.functions import calendar, stamps
 from ordermart.operators import star
 from ordermart.plans import (approx, current, history, monitoring, pipeline, quality, runs, scans,
-                             shapes, upsert)
+                             shapes, upsert, wide)
 from ordermart.plans import load as loading
 from ordermart.schemas import (DIMENSION_SOURCES, SALES_ORDER, SOURCE_KEYS, SOURCE_TABLES,
                                STAR_TABLES)
@@ -563,3 +563,39 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     first = batches.agg(F.min("batch_ts")).first()[0]
     span = calendar.calendar_extension(None, first.date())
     return calendar.dim_date(spark, *span)
+
+
+# Tables for reporting tools ----------------------------------------------------
+
+def current_sales_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one wide row per current order for reporting tools, and read it back."""
+    path = run_folder(spark, "current_sales_wide")
+    wide.current_sales_wide(_sources(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def duplicate_counterparties(spark: SparkSession, folder: str) -> DataFrame:
+    """Counterparties entered under several ids with the same legal name."""
+    return wide.duplicate_counterparties(*(_t(spark, folder, t) for t in ("counterparty", "address", "sales_order")))
+
+
+def staff_sales_at_order_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and units per staff version in force when each order version was landed."""
+    return wide.staff_sales_at_order_time(_t(spark, folder, "sales_order"), _t(spark, folder, "staff"))
+
+
+def warehouse_fact_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every batch, then count the warehouse's fact rows and orders by batch date."""
+    zones, _ = _history(spark, folder, "warehouse_fact_by_day")
+    fact = warehouse.read(spark, zones.warehouse, "fact_sales_order")
+    return fact.groupBy(F.to_date("batch_ts").alias("batch_date")).agg(
+        F.count("*").alias("fact_rows"), F.count_distinct("sales_order_id").alias("orders"))
+
+
+def extend_dim_date(spark: SparkSession, folder: str, today: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Keep a stored calendar ahead of every run date, and of a run today."""
+    path = run_folder(spark, "calendar")
+    days = _t(spark, folder, "sales_order").select(F.to_date("batch_ts").alias("d")).distinct().collect()  # one a day
+    for day in sorted({r.d for r in days} | {today}):
+        wide.extend_stored_calendar(spark, path, day)
+    return spark.read.parquet(path)

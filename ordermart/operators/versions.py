@@ -36,6 +36,12 @@ def latest_versions(df: DataFrame, keys: Sequence[str],
         .select(*df.columns)
 
 
+def latest_of(df: DataFrame, key: str, *columns: str) -> DataFrame:
+    """`key` and `columns` of each key's latest version; nothing else is read or shuffled."""
+    needed = dict.fromkeys([key, "batch_ts", "last_updated", *columns])
+    return latest_versions(df.select(*needed), [key]).select(key, *columns)
+
+
 def effective_versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The version of each key in force from each batch that landed it.
 

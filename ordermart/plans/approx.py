@@ -50,7 +50,7 @@ FROM sales_order GROUP BY 1
 
 def approx_unit_price_quantiles(sales_order: DataFrame,
                                 accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    cur = current_orders(sales_order).where(F.col("unit_price").isNotNull())
+    cur = current_orders(sales_order, "currency_id", "unit_price").where(F.col("unit_price").isNotNull())
     q = F.percentile_approx("unit_price", list(QUANTILES), accuracy)
     return cur.groupBy("currency_id").agg(F.count(F.lit(1)).alias("orders"), q.alias("q")) \
         .select("currency_id", "orders", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
@@ -88,7 +88,7 @@ def sample_orders_for_audit(sales_order: DataFrame, fraction: float = SAMPLE_FRA
     so the sample depends only on the seed and the ids, not on partitioning or
     task retries, and every currency is sampled at the same rate.
     """
-    cur = current_orders(sales_order)
+    cur = current_orders(sales_order, "currency_id", "units_sold", "unit_price", "batch_ts")
     draw = F.pmod(F.xxhash64(F.col("sales_order_id"), F.lit(seed)), F.lit(1_000_000))
     return cur.where(draw < F.lit(int(round(fraction * 1_000_000)))).select(
         "sales_order_id", "currency_id", "units_sold", "unit_price", "batch_ts")

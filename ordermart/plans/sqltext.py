@@ -11,10 +11,13 @@ from __future__ import annotations
 from ordermart.schemas import SOURCE_TABLES
 
 
-def latest_cte(name: str, table: str, key: str, source: str | None = None) -> str:
-    """`name AS (...)`: one row per key of `table` (or of the relation `source`)."""
+def latest_cte(name: str, table: str, key: str, source: str | None = None, ties: tuple[str, ...] = ()) -> str:
+    """`name AS (...)`: one row per key of `table` (or of the relation `source`).
+
+    Rows that tie are told apart by `ties`, the columns that a plan keeps, or else by all columns.
+    """
     cols = [f.name for f in SOURCE_TABLES[table].fields]
-    order = ["batch_ts", "last_updated"] + [c for c in cols if c not in (key, "batch_ts", "last_updated")]
+    order = ["batch_ts", "last_updated"] + [c for c in ties or cols if c not in (key, "batch_ts", "last_updated")]
     order_sql = ", ".join(f"{c} DESC NULLS LAST" for c in order)
     col_sql = ", ".join(cols)
     return (f"{name} AS (SELECT {col_sql} FROM (SELECT *, row_number() OVER "

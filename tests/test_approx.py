@@ -43,7 +43,7 @@ def test_price_quantiles_within_one_percent_of_rank(spark, scale):
     con = duck(folder)
     prices = {}
     for cur, price in con.execute(
-            f"WITH {latest_cte('cur', 'sales_order', 'sales_order_id')} "
+            f"WITH {latest_cte('cur', 'sales_order', 'sales_order_id', ties=('currency_id', 'unit_price'))} "
             "SELECT currency_id, unit_price FROM cur WHERE unit_price IS NOT NULL").fetchall():
         prices.setdefault(cur, []).append(price)
     got = jobs.approx_unit_price_quantiles(spark, folder).collect()
@@ -68,7 +68,7 @@ def test_audit_sample_is_reproducible_and_sized(spark):
     assert len(ids) == len(set(ids))
     con = duck(folder)
     current = {oid: (cur, units, price, batch) for oid, cur, units, price, batch in con.execute(
-        f"WITH {latest_cte('cur', 'sales_order', 'sales_order_id')} "
+        f"WITH {latest_cte('cur', 'sales_order', 'sales_order_id', ties=('currency_id', 'units_sold', 'unit_price'))} "
         "SELECT sales_order_id, currency_id, units_sold, unit_price, batch_ts FROM cur").fetchall()}
     per_currency = {}
     for cur, *_ in current.values():
