@@ -91,8 +91,8 @@ def scan_manifests(spark: SparkSession, runs: DataFrame, root: str) -> DataFrame
     present = landed_files(spark, root)
     counts = landed_row_counts(spark, root)
     missing = listed.join(present, ["table_name", "batch_id"], "left_anti")
-    for row in missing.select("run_id", "path").toLocalIterator():
-        log.warning("run %s lists %s, which was never landed; skipping it", row.run_id, row.path)
+    if skipped := missing.count():
+        log.warning("%d listed files were never landed; skipping them", skipped)
     found = listed.join(present, ["table_name", "batch_id"], "inner")
     return found.join(counts, ["table_name", "batch_id"], "left").select(
         "run_id", "table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))

@@ -26,7 +26,7 @@ from ordermart.functions.stamps import stamp
 from ordermart.functions.calendar import calendar_extension, dim_date
 from ordermart.operators import star
 from ordermart.operators.versions import as_of, effective_versions, latest_versions
-from ordermart.schemas import COUNTERPARTY, DIM_DATE, STAFF
+from ordermart.schemas import COUNTERPARTY, STAFF
 
 
 def _follow_lookup_changes(batch_rows: DataFrame, history: DataFrame, key: str,
@@ -142,6 +142,3 @@ def calendar_rows(spark: SparkSession, horizon: dt.date | None, batch_dates: lis
     for p in parts[1:]:
         rows = rows.unionByName(p)
     return rows, horizon, added
-
-
-DIM_DATE_COLUMNS = [f.name for f in DIM_DATE.fields]

@@ -132,7 +132,6 @@ LOAD_ORDER = ("dim_counterparty", "dim_currency", "dim_date", "dim_design",
 # The fact's date columns that become DATE in the warehouse.
 FACT_DATE_COLUMNS = ("created_date", "last_updated_date", "agreed_payment_date",
                      "agreed_delivery_date")
-FACT_TIME_COLUMNS = ("created_time", "last_updated_time")
 
 
 def with_batch_ts(schema: T.StructType) -> T.StructType:

@@ -48,9 +48,9 @@ def size_listing_to_cluster(spark: SparkSession) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir, which a cluster shares.
 
-    Lineage cuts and the tables a job keeps between its steps go here.  Only
-    when the setting is absent (a local session, as in tests) is a local folder
-    created and registered as the checkpoint folder.
+    Lineage cuts and the tables a job keeps between its steps go here.  Without
+    the setting, a checkpoint folder set on the context serves; only a local
+    session, as in tests, gets a folder of its own.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -58,6 +58,10 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     key = id(sc)
     if key not in _LOCAL_ROOTS:
+        if own := sc.getCheckpointDir():
+            return own.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to storage that all executors share")
         root = tempfile.mkdtemp(prefix="ordermart-")
         sc.setCheckpointDir(root + "/checkpoints")
         _LOCAL_ROOTS[key] = root
