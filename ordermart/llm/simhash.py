@@ -5,6 +5,8 @@ XXH64, and a bit of the fingerprint is 1 if it is set in over half the hashes.
 Equal fingerprints count once.  Two that differ in at most `distance` bits agree
 in one of `distance + 1` bands; within each band's value, a hierarchical index in
 Gray order (`gray_index`) links what is near.  Chains of links make a component.
+A band's value that very many fingerprints share is split by the same rule, applied
+to the other bits, so a group stays small however many documents there are.
 
 Edge cases: texts of fewer words than a shingle have one shingle of all their
 words; empty and null texts have fingerprint 0 and link like any other; a null
@@ -16,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm.components import components, ready_to_checkpoint
@@ -31,6 +33,9 @@ _LOWER[65:91] += 32
 #: Shingles whose bits are counted at a time.
 _AT_ONCE = 1 << 17
 
+#: Fingerprints that may share a band's value before their group is split.
+CROWD = 1 << 18
+
 
 def _fingerprints(data: np.ndarray, offsets: np.ndarray, shingle: int) -> np.ndarray:
     starts, ends, documents = words_of(data, offsets)
@@ -67,18 +72,34 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, code long")
 
 
-def _links(codes: DataFrame, distance: int) -> DataFrame:
+def _piece(bits: str, size: int, number: int, pieces: int) -> Column:
+    """One of `pieces` nearly equal parts of the lowest `size` bits of a column."""
+    lo, hi = size * number // pieces, size * (number + 1) // pieces
+    return F.shiftrightunsigned(bits, lo).bitwiseAND((1 << (hi - lo)) - 1)
+
+
+def _groups(codes: DataFrame, distance: int, crowd: int) -> DataFrame:
+    """`part, code, first`: each fingerprint in groups, one of which it shares with every other within `distance` bits."""
+    bands, places = distance + 1, []
+    for i in range(bands):
+        end = 64 * (i + 1) // bands
+        turned = F.shiftrightunsigned("code", end % 64).bitwiseOR(F.shiftleft("code", -end % 64))  # the band's bits lead
+        places.append(F.struct(F.xxhash64(F.lit(i), _piece("code", 64, i, bands)).alias("part"), turned.alias("turned")))
+    rows = codes.select("code", "first", F.inline(F.array(*places)))
+    # one row for every `crowd` fingerprints of a band at most
+    crowded = rows.groupBy("part").count().filter(F.col("count") > crowd).select("part", F.lit(True).alias("crowded"))
+    rest = 64 - -(-64 // bands)  # the lowest bits, all outside the band
+    split = F.array(*(F.xxhash64("part", F.lit(i), _piece("turned", rest, i, bands)) for i in range(bands)))
+    return (rows.join(F.broadcast(crowded), "part", "left")
+            .select(F.explode(F.when(F.col("crowded"), split).otherwise(F.array("part"))).alias("part"), "code", "first"))
+
+
+def _links(codes: DataFrame, distance: int, crowd: int) -> DataFrame:
     """(a, b): links between the first documents (`first`) of fingerprints, enough to connect all that are near."""
-    bands = distance + 1
-    cuts = [64 * i // bands for i in range(bands + 1)]
-    parts = [F.struct(F.lit(i).alias("band"), F.shiftrightunsigned("code", lo).bitwiseAND((1 << (hi - lo)) - 1).alias("bits"))
-             for i, (lo, hi) in enumerate(zip(cuts, cuts[1:]))]
     gray = F.col("code")
     for shift in (1, 2, 4, 8, 16, 32):
         gray = gray.bitwiseXOR(F.shiftrightunsigned(gray, shift))
-    rows = codes.select(F.explode(F.array(*parts)).alias("at"), "code", "first")
-    rows = (rows.select(F.xxhash64("at").alias("part"), "code", "first").repartition("part")
-            .withColumn("gray", gray).sortWithinPartitions("part", "gray"))
+    rows = _groups(codes, distance, crowd).repartition("part").withColumn("gray", gray).sortWithinPartitions("part", "gray")
 
     def run(batches):
         held = []
@@ -102,12 +123,12 @@ def _links(codes: DataFrame, distance: int) -> DataFrame:
     return rows.select("part", "code", "first").mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, crowd: int = CROWD) -> DataFrame:
     """`doc_id, fingerprint, component_id`: the smallest doc_id that each document reaches through links."""
     ready_to_checkpoint(docs)
     marked = fingerprints(docs, shingle).checkpoint()  # hashing the texts is the dear part: do it once
     codes = marked.groupBy("code").agg(F.min("doc_id").alias("first"))
-    reached = components(_links(codes.filter("first is not null"), distance))
+    reached = components(_links(codes.filter("first is not null"), distance, crowd))
     of_code = codes.join(reached, F.col("first") == F.col("node"), "left").select(
         "code", F.coalesce("component", "first").alias("component_id"))
     return marked.join(of_code, "code").select(

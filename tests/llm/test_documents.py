@@ -88,6 +88,22 @@ def test_near_duplicates_reach_the_smallest_id(spark):
     assert kept == {None} | set(group.values())
 
 
+@pytest.mark.parametrize("distance", [2, 3])
+def test_splitting_crowded_groups_loses_no_link(spark, distance):
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 62, 40)
+    flips = [sum(1 << int(b) for b in rng.choice(63, rng.integers(0, distance + 1), replace=False)) for _ in range(400)]
+    codes = sorted({int(base[i % 40]) ^ f for i, f in enumerate(flips)})
+    marked = spark.createDataFrame(list(enumerate(codes)), "first long, code long")
+    groups = {}
+    for r in simhash._groups(marked, distance, crowd=2).collect():
+        groups.setdefault(r["part"], []).append(r["first"])
+    met = {(a, b) for g in groups.values() for a in g for b in g}
+    assert all((a, b) in met for a, x in enumerate(codes) for b, y in enumerate(codes) if (x ^ y).bit_count() <= distance)
+    ids = lambda df: {(r.doc_id, r.component_id) for r in df.collect()}
+    assert ids(simhash.near_duplicates(table(spark), crowd=1)) == ids(simhash.near_duplicates(table(spark)))
+
+
 def test_dense_groups_link_without_all_pairs():
     from ordermart.llm.gray_index import connect, gray_rank
     rng = np.random.default_rng(5)
