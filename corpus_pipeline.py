@@ -9,12 +9,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.llm import byte_dedup, mixture, pieces, quality, simhash
 from ordermart.llm.queries import PIECES
 from ordermart.session import run_folder
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """The documents with the lengths that their texts have now."""
+    return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
     return quality.keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -27,12 +33,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts every 100-byte string that occurred before out of the texts."""
-    return byte_dedup.cut_documents(docs)
+    return _measured(byte_dedup.cut_documents(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and cuts documents so that sources have their target shares."""
-    return mixture.mixed_documents(docs)
+    return _measured(mixture.mixed_documents(docs))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
