@@ -532,7 +532,7 @@ def dim_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
     for name in DIMENSION_SOURCES:
         landed = _t(spark, folder, name)
         key = SOURCE_KEYS[name]
-        table = upsert.CurrentTable(spark, f"{root}/{name}", key, SOURCE_TABLES[name], buckets=16)
+        table = upsert.CurrentTable(spark, f"{root}/{name}", key, SOURCE_TABLES[name])
         for k, cond in enumerate(pipeline.batch_steps(landed, HISTORY_STEP)):
             table.merge(landed.where(cond), k)
         changed = upsert.changed_keys(landed, key).select(F.count(F.lit(1))).scalar()

@@ -136,22 +136,26 @@ def orders_by_department_at_order_time(sales_order: DataFrame, staff: DataFrame,
                                        department: DataFrame) -> DataFrame:
     """Order rows by the department their staff member had when the row was landed.
 
-    Order rows are first reduced to (staff, batch, order) with a row count; the
-    staff version in force at the batch comes from the staff history and the
-    department from its effective versions, both as key-equal range joins.
+    Staff versions and department versions are first cut into one table of
+    intervals, in which a staff member has one department name.  It grows with
+    the staff, not the orders, so the orders, reduced to (staff, batch, order)
+    with a row count, are joined once, and only to something small.
     """
     rows = sales_order.groupBy("staff_id", "batch_ts", "sales_order_id").agg(
         F.count(F.lit(1)).alias("order_rows"))
-    staff_versions = version_history(staff, ["staff_id"]).select(
-        "staff_id", "department_id", "valid_from", "valid_to")
-    with_staff = as_of(rows, staff_versions, "staff_id", "staff_id", "batch_ts", prefix="s_")
-    dept_versions = effective_versions(department, ["department_id"]).select(
-        "department_id", "department_name", "valid_from", "valid_until")
-    with_dept = as_of(with_staff, dept_versions, F.col("s_department_id"), "department_id",
-                      "batch_ts", prefix="d_")
-    return with_dept.groupBy(F.col("d_department_name").alias("department_name")).agg(
-        F.sum("order_rows").alias("order_rows"),
-        F.countDistinct("sales_order_id").alias("orders"))
+    member = version_history(staff, ["staff_id"]).select(
+        "staff_id", "department_id", "valid_from", "valid_to").alias("m")
+    named = effective_versions(department, ["department_id"]).select(
+        "department_id", "department_name", "valid_from", "valid_until").alias("n")
+    overlap = (F.col("m.department_id") == F.col("n.department_id")) \
+        & (F.col("n.valid_from") < F.coalesce("m.valid_to", F.lit("9999-12-31").cast("timestamp_ntz"))) \
+        & (F.col("m.valid_from") < F.coalesce("n.valid_until", F.lit("9999-12-31").cast("timestamp_ntz")))
+    placed = member.join(named, overlap).select(  # least() skips nulls, which stand for no end
+        "staff_id", "department_name", F.greatest("m.valid_from", "n.valid_from").alias("valid_from"),
+        F.least("m.valid_to", "n.valid_until").alias("valid_to"))
+    return as_of(rows, placed, "staff_id", "staff_id", "batch_ts", prefix="p_") \
+        .groupBy(F.col("p_department_name").alias("department_name")).agg(
+            F.sum("order_rows").alias("order_rows"), F.countDistinct("sales_order_id").alias("orders"))
 
 
 ORDERS_BY_DEPARTMENT_AT_ORDER_TIME_SQL = """

@@ -131,21 +131,23 @@ SESSION_GAP_SECONDS = 60
 def stage_run_sessions(stage_log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Per stage, lines grouped into sessions split by more than `gap_seconds` of silence.
 
-    A line starts a session when the previous line of its stage (by ts) is more
-    than the gap before it; each line then belongs to the latest start at or
-    before it.  Both steps run per stage and day, with one summary row per day
-    carried across days.
+    Lines are first counted per stage and time stamp, with partial counts before
+    the shuffle.  A stamp starts a session when the one before it is more than
+    the gap away; each then belongs to the latest start at or before it.  Both
+    steps run per stage and hour, with one summary row per hour carried on.
     """
-    day = F.to_date("ts")
-    with_prev = previous_in_order(stage_log, ["stage"], ["ts"], "ts", "_prev_ts", bucket=day)
+    hour = F.date_trunc("hour", "ts")
+    counted = stage_log.groupBy("stage", "ts").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(is_error_line(F.col("message"))).alias("error_lines"))
+    with_prev = previous_in_order(counted, ["stage"], ["ts"], "ts", "_prev_ts", bucket=hour)
     starts = with_prev.withColumn(
         "_starts", F.col("_prev_ts").isNull()
         | (F.col("ts") > F.col("_prev_ts") + F.make_dt_interval(secs=F.lit(gap_seconds))))
     tagged = last_start_at_or_before(starts, ["stage"], "ts", "_starts", "session_start",
-                                     bucket=day)
+                                     bucket=hour)
     return tagged.groupBy("stage", "session_start").agg(
-        F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("lines"),
-        F.count_if(is_error_line(F.col("message"))).alias("error_lines"))
+        F.max("ts").alias("session_end"), F.sum("lines").alias("lines"),
+        F.sum("error_lines").alias("error_lines"))
 
 
 STAGE_RUN_SESSIONS_SQL = f"""

@@ -1,22 +1,28 @@
 """Current-state tables kept up to date by merging batches of changes.
 
 A current-state table holds one row per key: the latest version (largest
-batch_ts, then last_updated).  It is stored in hash buckets of the key, and
-each merge writes a new version of only the buckets its rows touch:
-
-    <root>/data/step=<k>/_bucket=<b>/part-*.parquet
-    <root>/buckets/step=<k>/         (bucket -> step holding its current version)
-
-A merge reads the touched buckets' current versions, takes the latest row per
-key over them and the new rows (a grouped max that combines map-side), and
-writes the result as step k.  Untouched buckets are never rewritten, a merge
-never overwrites the files it reads, and re-merging the same rows leaves every
-key's row unchanged.  A crash before the bucket map is written leaves the
-previous version in force.
+batch_ts, then last_updated).  It is stored as a base and the changes since:
+
+    <root>/changes/step=<k>/     the latest row of each key that step k brought
+    <root>/base-<step>-<id>/     all current rows after a step
+    <root>/bases/                (step, folder, written_at) of every finished base
+
+A merge writes only its own rows.  Reading takes the latest row per key over
+the base and the later changes (a grouped max that combines map-side).  After
+`compact_every` steps a new base is written, so the work of a small batch
+follows the batch, not the table.
+
+Merging the same rows again changes nothing.  A base counts once its record is
+written; a stop before that leaves the one before it in force.  Older bases and
+the changes that a newer one holds are no longer read; they may be removed once
+no reader is using them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,79 +30,54 @@ from pyspark.sql import types as T
 from ordermart.operators.versions import latest_versions
 from ordermart.sources.files import path_exists
 
-DEFAULT_BUCKETS = 64
+#: A day of five-minute batches.
+COMPACT_EVERY = 288
+
+BASES_SCHEMA = "step int, folder string, written_at timestamp_ntz"
 
 
 class CurrentTable:
-    """A bucketed, versioned current-state table at `root`, keyed by `key`."""
+    """A current-state table at `root`, keyed by `key`."""
 
     def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType,
-                 buckets: int = DEFAULT_BUCKETS):
-        self.spark, self.root, self.key, self.schema, self.buckets = spark, root, key, schema, buckets
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
-    def bucket_map(self, before: int | None = None) -> dict[int, int]:
-        """bucket -> step of its current version (at most `buckets` entries).
-
-        With `before`, the map as it was before that step, so a step that is
-        run again starts from the same state.
-        """
-        path = f"{self.root}/buckets"
-        if not path_exists(self.spark, path):
-            return {}
-        steps = self.spark.read.parquet(path).select("step")
-        if before is not None:
-            steps = steps.where(F.col("step") < before)
-        latest = steps.agg(F.max("step")).first()[0]
-        if latest is None:
-            return {}
-        rows = self.spark.read.parquet(f"{path}/step={latest:06d}").collect()
-        return {r["bucket"]: r["version"] for r in rows}
-
-    def _data_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField("_bucket", T.IntegerType(), True)])
-
-    def _read_buckets(self, versions: dict[int, int], wanted: set[int] | None = None) -> DataFrame:
-        paths = [f"{self.root}/data/step={s:06d}/_bucket={b}" for b, s in sorted(versions.items())
-                 if wanted is None or b in wanted]
-        if not paths:
-            return self.spark.createDataFrame([], self._data_schema())
-        return self._read_paths(paths)
-
-    def _read_paths(self, paths: list[str]) -> DataFrame:
-        frames = []
-        by_step: dict[str, list[str]] = {}
-        for p in paths:
-            base = p.rsplit("/", 1)[0]
-            by_step.setdefault(base, []).append(p)
-        for base, group in by_step.items():
-            frames.append(self.spark.read.schema(self._data_schema()).option("basePath", base)
-                          .parquet(*group))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+                 compact_every: int = COMPACT_EVERY):
+        self.spark, self.root, self.key, self.schema = spark, root, key, schema
+        self.compact_every = compact_every
+
+    def _base(self) -> tuple[int, str | None]:
+        """The last step that the newest base holds, and its folder."""
+        if not path_exists(self.spark, f"{self.root}/bases"):
+            return -1, None
+        newest = self.spark.read.schema(BASES_SCHEMA).parquet(f"{self.root}/bases") \
+            .agg(F.max_by(F.struct("step", "folder"), F.struct("step", "written_at"))).first()[0]
+        return newest.step, newest.folder
+
+    def _current(self, base: str | None, redone: int | None = None, after: int = -1) -> DataFrame:
+        """The latest rows over a base and the changes of steps `after` it, and of a step `redone`."""
+        rows = self.spark.createDataFrame([], self.schema) if base is None else \
+            self.spark.read.schema(self.schema).parquet(f"{self.root}/{base}")
+        if path_exists(self.spark, f"{self.root}/changes"):
+            stepped = T.StructType([*self.schema.fields, T.StructField("step", T.IntegerType())])
+            wanted = (F.col("step") > after) if redone is None else (F.col("step") > after) | (F.col("step") == redone)
+            changes = self.spark.read.schema(stepped).parquet(f"{self.root}/changes").where(wanted)
+            rows = rows.unionByName(changes.drop("step"))
+        return latest_versions(rows, [self.key])
 
     def read(self) -> DataFrame:
         """The current rows (one per key)."""
-        return self._read_buckets(self.bucket_map()).drop("_bucket")
+        step, base = self._base()
+        return self._current(base, after=step)
 
     def merge(self, rows: DataFrame, step: int) -> None:
-        """Merge new rows as version `step`; running a step again gives the same table."""
-        versions = self.bucket_map(before=step)
-        incoming = rows.select(*[f.name for f in self.schema.fields]).withColumn("_bucket", self._bucket())
-        touched = {r[0] for r in incoming.select("_bucket").distinct().collect()}
-        if not touched:
-            return
-        current = self._read_buckets(versions, touched)
-        merged = latest_versions(current.unionByName(incoming), [self.key])
-        merged.write.mode("overwrite").partitionBy("_bucket") \
-            .parquet(f"{self.root}/data/step={step:06d}")
-        versions.update({b: step for b in touched})
-        self.spark.createDataFrame(sorted(versions.items()), "bucket int, version int") \
-            .coalesce(1).write.mode("overwrite").parquet(f"{self.root}/buckets/step={step:06d}")
+        """Merge new rows as step `step`; running a step again gives the same table."""
+        latest_versions(rows.select(*self.schema.fieldNames()), [self.key]) \
+            .write.mode("overwrite").parquet(f"{self.root}/changes/step={step}")
+        held, base = self._base()
+        if step <= held or step - held >= self.compact_every:
+            folder = f"base-{max(step, held)}-{uuid.uuid4().hex}"
+            self._current(base, redone=step, after=held).write.parquet(f"{self.root}/{folder}")
+            self.spark.createDataFrame([(max(step, held), folder, dt.datetime.now())], BASES_SCHEMA) \
+                .coalesce(1).write.mode("append").parquet(f"{self.root}/bases")
 
 
 def changed_keys(landed: DataFrame, key: str) -> DataFrame:

@@ -20,7 +20,7 @@ from ordermart.operators.star import fact_sales_order
 from ordermart.plans import pipeline
 from ordermart.plans.monitoring import ALARM_PERIOD, error_log_filter
 from ordermart.plans.shapes import changed_since
-from ordermart.plans.upsert import CurrentTable
+from ordermart.plans.upsert import COMPACT_EVERY, CurrentTable
 from ordermart.schemas import SALES_ORDER, SOURCE_TABLES, STAFF, STAGE_LOG
 from ordermart.session import size_listing_to_cluster
 from ordermart.sources import raw_zone
@@ -104,14 +104,14 @@ def read_alarm_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_fact_upsert(source: DataFrame, table_root: str, checkpoint: str,
-                       trigger: dict = FIVE_MINUTES, buckets: int = 64) -> StreamingQuery:
+                       trigger: dict = FIVE_MINUTES, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Merge every micro-batch of order rows into a current-state table.
 
-    The merge is keyed by order and versioned by micro-batch id, so a
+    The merge is keyed by order and filed under the micro-batch id, so a
     micro-batch run again after a restart produces the same table.
     """
     spark = source.sparkSession
-    table = CurrentTable(spark, table_root, "sales_order_id", SALES_ORDER, buckets)
+    table = CurrentTable(spark, table_root, "sales_order_id", SALES_ORDER, compact_every)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         table.merge(batch, epoch)
@@ -119,8 +119,8 @@ def stream_fact_upsert(source: DataFrame, table_root: str, checkpoint: str,
     return _start(source.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
-def read_current_fact(spark: SparkSession, table_root: str, buckets: int = 64) -> DataFrame:
-    table = CurrentTable(spark, table_root, "sales_order_id", SALES_ORDER, buckets)
+def read_current_fact(spark: SparkSession, table_root: str) -> DataFrame:
+    table = CurrentTable(spark, table_root, "sales_order_id", SALES_ORDER)
     return fact_sales_order(table.read().drop("batch_ts"))
 
 

@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from ordermart.plans.monitoring import error_alarms, error_log_filter
 from ordermart.plans.shapes import changed_rows
 from ordermart.schemas import SALES_ORDER, STAFF, STAGE_LOG
@@ -50,21 +52,37 @@ def test_fact_upsert_stream_equals_current_orders(spark):
     for wave in waves:
         raw_zone.land_batches(_orders(spark, wave), f"{root}/raw", "sales_order")
         streams.stream_fact_upsert(streams.raw_stream(spark, f"{root}/raw", "sales_order"),
-                                   f"{root}/table", f"{root}/ckpt", DRAIN, buckets=4).awaitTermination()
-    got = {r.sales_order_id: r.units_sold for r in streams.read_current_fact(spark, f"{root}/table", 4).collect()}
+                                   f"{root}/table", f"{root}/ckpt", DRAIN, compact_every=2).awaitTermination()
+    got = {r.sales_order_id: r.units_sold for r in streams.read_current_fact(spark, f"{root}/table").collect()}
     assert got == {1: 9, 2: 8}
 
 
-def test_upsert_merge_is_idempotent(spark):
+@pytest.mark.parametrize("compact_every", [1, 2, 100])
+def test_upsert_merge_is_idempotent(spark, compact_every):
     from ordermart.plans.upsert import CurrentTable
     root = tempfile.mkdtemp()
-    table = CurrentTable(spark, root, "sales_order_id", SALES_ORDER, buckets=4)
+    table = CurrentTable(spark, root, "sales_order_id", SALES_ORDER, compact_every)
+    assert table.read().count() == 0
     batch = _orders(spark, [_order(1, t(0), t(1), t(10)), _order(2, t(0), t(1), t(10))])
     table.merge(batch, 0)
     table.merge(_orders(spark, [_order(1, t(0), t(2), t(20), 3)]), 1)
     table.merge(_orders(spark, [_order(1, t(0), t(2), t(20), 3)]), 1)   # step run again
     got = sorted((r.sales_order_id, r.units_sold) for r in table.read().collect())
     assert got == [(1, 3), (2, 1)]
+    table.merge(batch, 0)                                               # an old step run again
+    table.merge(_orders(spark, [_order(3, t(0), t(1), t(30), 4)]), 2)
+    got = sorted((r.sales_order_id, r.units_sold) for r in table.read().collect())
+    assert got == [(1, 3), (2, 1), (3, 4)]
+
+
+def test_a_small_merge_writes_only_its_own_rows(spark):
+    from ordermart.plans.upsert import CurrentTable
+    root = tempfile.mkdtemp()
+    table = CurrentTable(spark, root, "sales_order_id", SALES_ORDER)
+    table.merge(_orders(spark, [_order(i, t(0), t(1), t(10)) for i in range(50)]), 0)
+    table.merge(_orders(spark, [_order(7, t(0), t(2), t(20), 3)]), 1)
+    assert spark.read.parquet(f"{root}/changes/step=1").count() == 1 and table.read().count() == 50
+    assert not os.path.exists(f"{root}/bases")
 
 
 def _write_log_chunk(spark, folder, idx, rows):
