@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ordermart.functions.stamps import stamp
 from ordermart.functions import calendar, stamps
 from ordermart.operators import star
-from ordermart.plans import (approx, current, history, monitoring, pipeline, quality, runs, scans,
-                             shapes, upsert, wide)
+from ordermart.plans import (approx, current, history, monitoring, movement, pipeline, quality, reconciliation,
+                             runs, scans, shapes, upsert, wide)
 from ordermart.plans import load as loading
 from ordermart.schemas import (DIMENSION_SOURCES, SALES_ORDER, SOURCE_KEYS, SOURCE_TABLES,
                                STAR_TABLES)
@@ -82,6 +82,11 @@ def delivery_payment_lag(spark: SparkSession, folder: str) -> DataFrame:
     return current.delivery_payment_lag(_t(spark, folder, "sales_order"))
 
 
+def sales_movement_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and currency: value added by new orders, changed by revisions, and at closing."""
+    return movement.sales_movement_by_day(_t(spark, folder, "sales_order"))
+
+
 # Snapshots and histories ---------------------------------------------------
 
 SNAPSHOT_AS_OF = dt.datetime(2024, 9, 20)
@@ -599,3 +604,12 @@ def extend_dim_date(spark: SparkSession, folder: str, today: dt.date = dt.date(2
     for day in sorted({r.d for r in days} | {today}):
         wide.extend_stored_calendar(spark, path, day)
     return spark.read.parquet(path)
+
+
+def warehouse_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the batches of committed runs, then list the orders that the warehouse lacks or holds out of date."""
+    zones, runs_df = _zones(spark, "warehouse_reconciliation"), _t(spark, folder, "extract_runs")
+    landed = {t: reconciliation.committed_batches(df, runs_df) for t, df in _sources(spark, folder).items()}
+    pipeline.run_batches(spark, landed, zones, step=HISTORY_STEP)
+    return reconciliation.warehouse_reconciliation(
+        _t(spark, folder, "sales_order"), warehouse.read(spark, zones.warehouse, "fact_sales_order"))
