@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.llm import adaptive_scan, archives, byte_dedup, mixture, pieces, pivot_table, quality, simhash, word_graph
+from ordermart.llm import (adaptive_scan, archives, byte_dedup, disclosure, importance, infill, mixture, pieces, pivot_table, quality,
+                           simhash, word_graph)
 from ordermart.session import run_folder
 
 #: The vocabulary file that TOKENIZER_DIR holds.
@@ -61,3 +62,18 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score."""
     return quality.classify(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's personal data, and the words that would still reveal it."""
+    return disclosure.digest_found(_table(spark, folder, "documents"))
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark's texts."""
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle."""
+    return infill.digest_rearranged(_table(spark, folder, "documents"))
