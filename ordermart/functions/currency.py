@@ -80,8 +80,9 @@ ISO_4217 = (
 
 def iso_4217(spark: SparkSession) -> DataFrame:
     """The ISO 4217 list as a DataFrame (alpha_3, currency_name)."""
-    rows = [F.struct(F.lit(code).alias("alpha_3"), F.lit(name).alias("currency_name")) for code, name in ISO_4217]
-    return spark.range(1).select(F.inline(F.array(*rows)))  # literals need no Python worker
+    lines = F.explode(F.split(F.lit("\n".join(map("\t".join, ISO_4217))), "\n")).alias("line")  # one literal, no Python worker
+    fields = F.split("line", "\t")
+    return spark.range(1).select(lines).select(fields[0].alias("alpha_3"), fields[1].alias("currency_name"))
 
 
 def lookup_key(code: Column) -> Column:

@@ -26,7 +26,7 @@ from ordermart.schemas import (DIMENSION_SOURCES, SALES_ORDER, SOURCE_KEYS, SOUR
                                STAR_TABLES)
 from ordermart.session import run_folder
 from ordermart.sources import files as source_files
-from ordermart.sources import raw_zone, source, staged_zone, warehouse
+from ordermart.sources import loads, raw_zone, source, staged_zone, warehouse
 from ordermart.sources.tables import read_table
 
 
@@ -418,14 +418,11 @@ def warehouse_scan(spark: SparkSession, folder: str) -> DataFrame:
 def replay_staged_batch(spark: SparkSession, folder: str, run_id: int = 2) -> DataFrame:
     """Load one staged batch a second time; the warehouse fact must not change.
 
-    The batch is replayed by running again the load that carried it, which
-    replaces that load's partition in every warehouse table.
+    Its staged rows become a load of their own, which takes the place of the batch's
+    earlier rows in every warehouse table.
     """
     zones, _ = _history(spark, folder, "replay_staged_batch")
-    batch_ts = _run_ts(spark, folder, run_id)
-    for load_id in warehouse.loads_of_batch(spark, zones.warehouse, "fact_sales_order", batch_ts):
-        manifest = {t: staged_zone.staged_folder(zones.staged, t, load_id) for t in STAR_TABLES}
-        pipeline.star_load(spark, zones, manifest)
+    pipeline.replay_batch(spark, zones, _run_ts(spark, folder, run_id))
     return warehouse.batch_counts(spark, zones.warehouse, "fact_sales_order")
 
 
@@ -433,9 +430,8 @@ def parquet_batch_scan(spark: SparkSession, folder: str, run_id: int = 1) -> Dat
     """Stage every batch, then read one batch's staged tables through a manifest."""
     zones, _ = _history(spark, folder, "parquet_batch_scan", load=False)
     batch_ts = _run_ts(spark, folder, run_id)
-    step = pipeline.finished_steps(spark, zones).where(
-        (F.col("first_batch") <= stamp(batch_ts)) & (F.col("last_batch") >= stamp(batch_ts))).first()
-    paths = [staged_zone.staged_folder(zones.staged, t, step.load_id) for t in STAR_TABLES]
+    load_id = loads.current(spark, zones.staged).where(F.col("batch_ts") == stamp(batch_ts)).first().load_id
+    paths = [staged_zone.staged_folder(zones.staged, t, load_id) for t in STAR_TABLES]
     tables = staged_zone.read_staged_manifest(spark, paths)
     parts = [df.where(F.col("batch_ts") == stamp(batch_ts))
              .agg(F.count(F.lit(1)).alias("row_count"))

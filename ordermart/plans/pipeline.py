@@ -11,10 +11,11 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +27,9 @@ from ordermart.plans.shapes import in_window
 from ordermart.plans.transform import calendar_rows, star_rows, star_rows_full_load
 from ordermart.schemas import (DIM_DATE, LOAD_ORDER, SOURCE_TABLES, STAR_TABLES,
                                with_batch_ts)
-from ordermart.sources import raw_zone, staged_zone, warehouse
+from ordermart.sources import loads, raw_zone, staged_zone
 from ordermart.sources.files import path_exists
+from ordermart.sources.growing import GrowingTable
 
 log = logging.getLogger(__name__)
 
@@ -56,10 +58,15 @@ CONTROL_SCHEMA = "run_id bigint, window_lo timestamp_ntz, window_hi timestamp_nt
                  "recorded_at timestamp_ntz"
 
 
+def utc_now() -> dt.datetime:
+    """The time in UTC without a zone: it never goes back, as local time does in autumn."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def record_run(spark: SparkSession, control: str, run_id: int, lo, hi, status: str,
                manifest: list[str], finished_at=None) -> None:
     """Append one status record of a run to the control log (one row, written by Spark)."""
-    now = dt.datetime.now()
+    now = utc_now()
     spark.createDataFrame([(run_id, lo, hi, finished_at, status, manifest, now)], CONTROL_SCHEMA) \
         .coalesce(1).write.mode("append").parquet(f"{control}/runs")
 
@@ -94,7 +101,7 @@ def extract_window(spark: SparkSession, read_source: SourceReader, zones: Zones,
         manifest[table] = raw_zone.path_in_manifest(table, hi)
         counts[table] = int(obs.get["n"])
     record_run(spark, zones.control, run_id, lo, hi, "committed", list(manifest.values()),
-               finished_at=dt.datetime.now())
+               finished_at=utc_now())
     return manifest, counts
 
 
@@ -125,7 +132,7 @@ def redo_uncommitted(spark: SparkSession, read_source: SourceReader, zones: Zone
                                     .join(present, "batch_ts", "left_anti"), zones.raw, table)
         counted.append(landed.groupBy("run_id").agg(F.count(F.lit(1)).alias("row_count"))
                        .select("run_id", F.lit(table).alias("table_name"), "row_count"))
-    now = stamp(dt.datetime.now())
+    now = stamp(utc_now())
     done = runs.where(F.col("status") != "committed").select(
         "run_id", "window_lo", "window_hi", now.alias("finished_at"),
         F.lit("committed").alias("status"),
@@ -150,34 +157,76 @@ def read_landed_batch(spark: SparkSession, zones: Zones, manifest: dict[str, str
     return out
 
 
-def landed_history(spark: SparkSession, zones: Zones, table: str, up_to: dt.datetime) -> DataFrame:
-    """Every landed row of a table in batches up to `up_to` (partition-pruned on batch_id)."""
-    raw = raw_zone.read_raw(spark, zones.raw, table) \
-        .where(F.col("batch_id") <= raw_zone.python_batch_id(up_to))
-    return raw_zone.decode(raw, table)
+VERSION_SCHEMAS = {t: T.StructType([*SOURCE_TABLES[t].fields, T.StructField("load_id", T.StringType())]) for t in LOOKUP_SOURCES}
+
+
+def _versions(spark: SparkSession, zones: Zones, table: str) -> GrowingTable:
+    """Every version of a lookup table that loads have seen, with the load that saw it."""
+    return GrowingTable(spark, f"{zones.state}/versions/{table}", VERSION_SCHEMAS[table])
+
+
+def _earlier_versions(spark: SparkSession, zones: Zones, table: str, batches: DataFrame) -> DataFrame:
+    """The versions of a lookup table that other batches than `batches` hold."""
+    kept = loads.only_current(_versions(spark, zones, table).read(), zones.staged)
+    return kept.join(batches.select("batch_ts"), "batch_ts", "left_anti").select(*SOURCE_TABLES[table].fieldNames())
 
 
-def staged_calendar(spark: SparkSession, zones: Zones, load_id: str, days: dict[dt.date, dt.datetime],
+def staged_calendar(spark: SparkSession, zones: Zones, batches: DataFrame, days: dict[dt.date, dt.datetime],
                     start: dt.date | None = None) -> DataFrame:
     """The calendar days that a load adds, each with the batch that added it.
 
-    `days` has the first batch of every day of the load.  A load that was staged
-    before adds the same days again; a new one extends what all others hold.
+    `days` has the first batch of every day of the load.  Batches that were staged
+    before add the same days again; new ones extend what the calendar holds.
     """
-    own = others = None
+    parts, horizon = [], None
     if path_exists(spark, f"{zones.staged}/dim_date"):
-        staged = staged_zone.read_staged(spark, zones.staged, "dim_date")
-        own = staged.where(F.col("load_id") == load_id).groupBy("batch_ts").agg(
-            F.min("date_id").alias("lo"), F.max("date_id").alias("hi")).collect()  # one row per extension
-        others = staged.where(F.col("load_id") != load_id).agg(F.max("date_id")).first()[0]
-    if own:
-        parts = [dim_date(spark, r.lo, r.hi).withColumn("batch_ts", stamp(r.batch_ts)) for r in own]
-        return reduce(DataFrame.unionByName, parts)
-    rows, _, _ = calendar_rows(spark, others, sorted(days), start)
-    if rows is None:
-        return spark.createDataFrame([], with_batch_ts(DIM_DATE))
-    first = F.create_map(*[x for day, ts in days.items() for x in (F.lit(day), stamp(ts))])
-    return rows.withColumn("batch_ts", first[F.col("_batch_date")]).drop("_batch_date")
+        spans = loads.only_current(staged_zone.read_staged(spark, zones.staged, "dim_date"), zones.staged) \
+            .groupBy("batch_ts").agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi"))
+        again = batches.select("batch_ts", F.lit(True).alias("again"))
+        for r in spans.join(again, "batch_ts", "left").collect():  # one row per extension of the calendar
+            horizon = max(horizon or r.hi, r.hi)
+            if r.again:
+                parts.append(dim_date(spark, r.lo, r.hi).withColumn("batch_ts", stamp(r.batch_ts)))
+    rows, _, _ = calendar_rows(spark, horizon, sorted(days), start)
+    if rows is not None:
+        first = F.create_map(*[x for day, ts in days.items() for x in (F.lit(day), stamp(ts))])
+        parts.append(rows.withColumn("batch_ts", first[F.col("_batch_date")]).drop("_batch_date"))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], with_batch_ts(DIM_DATE))
+
+
+def stage_batches(spark: SparkSession, batch: dict[str, DataFrame], zones: Zones, batches: DataFrame,
+                  calendar_start: dt.date | None = None) -> str | None:
+    """Transform and stage the landed rows in `batch` as one load; returns its id.
+
+    `batches` (batch_ts, digest) names the batches that the load holds, those without
+    rows too.  Lookups come from the versions that other batches brought, plus these
+    rows.  The load counts once its last step has recorded it.
+    """
+    history = {t: _earlier_versions(spark, zones, t, batches).unionByName(batch[t].select(*SOURCE_TABLES[t].fieldNames()))
+               for t in LOOKUP_SOURCES}
+    rows = star_rows(batch, history)
+    day_rows = batches.groupBy(F.to_date("batch_ts").alias("d")).agg(F.min("batch_ts").alias("t")).collect()  # one row per day
+    if not day_rows:
+        return None
+    load_id = loads.new_load(spark, zones.staged)
+    rows["dim_date"] = staged_calendar(spark, zones, batches, {r.d: r.t for r in day_rows}, calendar_start)
+    for table in STAR_TABLES:
+        staged_zone.stage_table(rows[table], zones.staged, table, load_id)
+    for t in LOOKUP_SOURCES:
+        _versions(spark, zones, t).append(batch[t].withColumn("load_id", F.lit(load_id)))
+
+    counts = [staged_load(spark, zones, load_id, table).groupBy("batch_ts").agg(F.count(F.lit(1)).alias("n"))
+              .select("batch_ts", F.lit(column).alias("k"), "n")
+              for table, column in zip(("fact_sales_order", "dim_staff", "dim_counterparty"), loads.COUNTS)]
+    per_batch = reduce(DataFrame.unionByName, counts).groupBy("batch_ts").pivot("k", list(loads.COUNTS)).agg(F.first("n"))
+    loads.record(zones.staged, load_id, batches.join(per_batch, "batch_ts", "left").fillna(0, list(loads.COUNTS)))
+    return load_id
+
+
+def staged_load(spark: SparkSession, zones: Zones, load_id: str, table: str) -> DataFrame:
+    """The rows of one star table that one load staged."""
+    folder = staged_zone.staged_folder(zones.staged, table, load_id)
+    return staged_zone.read_staged_manifest(spark, [folder])[table]
 
 
 def star_transform(spark: SparkSession, zones: Zones, manifest: dict[str, str],
@@ -185,36 +234,51 @@ def star_transform(spark: SparkSession, zones: Zones, manifest: dict[str, str],
                    ) -> tuple[dict[str, str], dict[str, int]]:
     """Stage the seven star tables of one landed batch.
 
-    Lookups use the latest version of each department and address landed up to
-    this batch.  The stored calendar grows when the batch's date comes near
-    its end.  Every table is staged, an empty one as a schema-only file.
-    Returns the staged manifest (table -> folder) and the row counts.
+    Only the batch's own files are read; departments and addresses of earlier batches
+    come from the versions that their transformation kept.  The stored calendar
+    grows when the batch's date comes near its end.  Every table is staged, an empty
+    one as a schema-only file.  Returns the staged manifest (table -> folder) and the
+    row counts.
     """
     batch = read_landed_batch(spark, zones, manifest)
-    history = {t: landed_history(spark, zones, t, batch_ts) for t in LOOKUP_SOURCES}
-    rows = star_rows(batch, history)
-    load_id = raw_zone.python_batch_id(batch_ts)
-    rows["dim_date"] = staged_calendar(spark, zones, load_id, {batch_ts.date(): batch_ts}, calendar_start)
-    staged, counts = {}, {}
-    for table in STAR_TABLES:
-        obs = Observation(f"stage_{table}_{load_id}")
-        staged[table] = staged_zone.stage_table(rows[table].observe(obs, F.count(F.lit(1)).alias("n")),
-                                                zones.staged, table, load_id)
-        counts[table] = int(obs.get["n"])
-    return staged, counts
+    one = spark.range(1).select(stamp(batch_ts).alias("batch_ts"))
+    batches = one.join(loads.digests(batch), "batch_ts", "left")
+    load_id = stage_batches(spark, batch, zones, batches, calendar_start)
+    staged = {t: staged_zone.staged_folder(zones.staged, t, load_id) for t in STAR_TABLES}
+    counts = [staged_load(spark, zones, load_id, t).agg(F.count("*").alias("n")).select(F.lit(t).alias("t"), "n") for t in STAR_TABLES]
+    return staged, {r.t: r.n for r in reduce(DataFrame.unionByName, counts).collect()}
 
 
 def star_load(spark: SparkSession, zones: Zones, staged_manifest: dict[str, str]) -> list[str]:
     """Append one staged load to the warehouse, dimensions first.
 
-    The load id comes from the manifest's folders; loading the same load again
-    replaces it, so a replayed batch is not counted twice.
+    The load id comes from the manifest's folders.  Its batches are then read from
+    this load only, so a batch loaded again is not counted twice.
     """
     tables = staged_zone.read_staged_manifest(spark, list(staged_manifest.values()))
     load_ids = {p.rstrip("/").rsplit("load_id=", 1)[1] for p in staged_manifest.values()}
     if len(load_ids) != 1:
         raise ValueError(f"a staged manifest must name one load, got {sorted(load_ids)}")
-    return loading.load_tables(tables, zones.warehouse, zones.quarantine, load_ids.pop())
+    held = loads.history(spark, zones.staged).where(F.col("load_id") == load_ids.pop())
+    return load_batches(spark, tables, zones, held)
+
+
+def load_batches(spark: SparkSession, tables: dict[str, DataFrame], zones: Zones, batches: DataFrame) -> list[str]:
+    """Append staged rows to the warehouse as one load that holds `batches` from its end on."""
+    load_id = loads.new_load(spark, zones.warehouse)
+    loaded = loading.load_tables(tables, zones.warehouse, zones.quarantine, load_id)
+    loads.record(zones.warehouse, load_id, batches)
+    return loaded
+
+
+def replay_batch(spark: SparkSession, zones: Zones, batch_ts: dt.datetime) -> list[str]:
+    """Load one staged batch again; its rows replace those that any load brought before."""
+    this = F.col("batch_ts") == stamp(batch_ts)
+    held = loads.current(spark, zones.staged).where(this)
+    newest = held.first()
+    if newest is None:
+        raise ValueError(f"no staged load holds the batch {batch_ts}")
+    return load_batches(spark, {t: staged_load(spark, zones, newest.load_id, t).where(this) for t in STAR_TABLES}, zones, held)
 
 
 # Many batches, step by step, with carried state ------------------------------------------
@@ -227,125 +291,43 @@ def _step_bounds(first: dt.datetime, last: dt.datetime, step: dt.timedelta) -> l
     return bounds
 
 
-def finished_steps(spark: SparkSession, zones: Zones) -> DataFrame | None:
-    path = f"{zones.state}/progress"
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path)
-
-
 def run_batches(spark: SparkSession, landed: dict[str, DataFrame], zones: Zones, *,
-                step: dt.timedelta = dt.timedelta(days=7), load: bool = True,
-                calendar_start: dt.date | None = None,
-                stop_after_steps: int | None = None) -> DataFrame:
-    """Transform (and load) every landed batch in time order, a step of batches at a time.
-
-    Each step covers the batches of one interval of `step` that no finished step
-    has had.  It is transformed from its own rows plus the versions of the lookup
-    tables that earlier steps kept, staged, loaded dimensions-first, and then its
-    own versions and a progress record are written.  A rerun takes up whatever
-    batches are new, late ones too; redoing a step replaces its own load, so
-    nothing is loaded twice.
-
-    Returns per-batch staged row counts of every step run so far.
+                step: dt.timedelta | None = dt.timedelta(days=7), load: bool = True,
+                calendar_start: dt.date | None = None, stop_after_steps: int | None = None,
+                batches: DataFrame | None = None) -> DataFrame:
+    """Transform (and load) the landed batches that are new or have changed, in time order.
+
+    A batch has changed if it gained, lost or changed a row in any table since it was
+    last loaded; then it is loaded again, whole, in place of its earlier rows.  Batches
+    run a `step` of time at once, or all together without one.  A lookup row that
+    arrives late does not reload the other batches that refer to it.
+
+    `landed` may hold the whole history, or only what could have changed: batches that
+    it lacks stay as they are, unless `batches` (batch_ts) names them; then they are
+    taken as empty now.  Returns the row counts of every batch staged so far.
     """
-    stamps = reduce(DataFrame.unionByName, [df.select("batch_ts") for df in landed.values()]).distinct()
-    progress, new, next_step = finished_steps(spark, zones), None, 0
-    if progress is not None:
-        summary = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{zones.state}/summary")
-        new = stamps.join(summary.join(progress, "step", "left_semi"), "batch_ts", "left_anti")
-        next_step = progress.agg(F.max("step")).first()[0] + 1
-    first, last = (stamps if new is None else new).agg(F.min("batch_ts"), F.max("batch_ts")).first()
-    if first is None:
-        return spark.createDataFrame([], SUMMARY_SCHEMA) if new is None else summary
-    for ran, (lo, hi) in enumerate(_step_bounds(first, last, step)):
-        if stop_after_steps is not None and ran >= stop_after_steps:
-            break
-        _run_step(spark, landed, new, zones, next_step + ran, lo, hi, load, calendar_start)
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{zones.state}/summary")
-
-
-SUMMARY_SCHEMA = "batch_ts timestamp_ntz, fact_rows bigint, staff_rows bigint, " \
-                 "counterparty_rows bigint, step int"
-
-
-def _earlier_lookups(spark: SparkSession, zones: Zones, k: int, table: str) -> DataFrame | None:
-    """Every version of a lookup table that steps other than k have landed."""
-    path = f"{zones.state}/versions/{table}"
-    if not path_exists(spark, path):
-        return None
-    rows = spark.read.schema(T.StructType([*SOURCE_TABLES[table].fields, T.StructField("load_id", T.StringType())])) \
-        .parquet(path)
-    return rows.where(F.col("load_id") != staged_zone.load_id_of_step(k)).drop("load_id")
-
-
-def _run_step(spark: SparkSession, landed: dict[str, DataFrame], new: DataFrame | None, zones: Zones, k: int,
-              lo: dt.datetime, hi: dt.datetime, load: bool,
-              calendar_start: dt.date | None) -> None:
-    in_step = (F.col("batch_ts") >= stamp(lo)) \
-        & (F.col("batch_ts") < stamp(hi))
-    batch = {t: df.where(in_step) for t, df in landed.items()}
-    if new is not None:
-        batch = {t: df.join(new.where(in_step), "batch_ts", "left_semi").select(*df.columns) for t, df in batch.items()}
-    process_step(spark, batch, zones, k, load=load, calendar_start=calendar_start)
-
-
-def run_epoch(spark: SparkSession, landed: dict[str, DataFrame], zones: Zones, epoch: int) -> None:
-    """Transform and load the batches of one streaming micro-batch."""
-    process_step(spark, landed, zones, epoch, load=True)
-
-
-def process_step(spark: SparkSession, batch: dict[str, DataFrame], zones: Zones, k: int, *,
-                 load: bool = True, calendar_start: dt.date | None = None) -> None:
-    """Transform, stage and (optionally) load the landed rows in `batch` as step k.
-
-    The rows may span many batches; they are staged and loaded as one load
-    (one partition per table), and lookups come from the versions that other
-    steps kept plus these rows.  After loading, the step's own versions and a
-    progress record for it are written.
-    """
-    prior = {t: _earlier_lookups(spark, zones, k, t) for t in LOOKUP_SOURCES}
-    history = {t: batch[t] if prior[t] is None else prior[t].unionByName(batch[t]) for t in LOOKUP_SOURCES}
-    rows = star_rows(batch, history)
-
-    stamps = reduce(DataFrame.unionByName, [df.select("batch_ts") for df in batch.values()])
-    batch_days = stamps.groupBy(F.to_date("batch_ts").alias("d")).agg(
-        F.min("batch_ts").alias("t"), F.max("batch_ts").alias("last"))
-    day_rows = batch_days.orderBy("d").collect()  # one row per day the step covers
-    if not day_rows:
-        return
-    first_ts, last_ts = day_rows[0].t, max(r.last for r in day_rows)
-    load_id = staged_zone.load_id_of_step(k)
-    rows["dim_date"] = staged_calendar(spark, zones, load_id, {r.d: r.t for r in day_rows}, calendar_start)
-    in_load = F.col("load_id") == load_id
-    for table in STAR_TABLES:
-        staged_zone.stage_table(rows[table], zones.staged, table, load_id)
-    if load:
-        staged = {t: staged_zone.read_staged(spark, zones.staged, t).where(in_load)
-                  for t in STAR_TABLES}
-        loading.load_tables(staged, zones.warehouse, zones.quarantine, load_id)
-
-    counts = []
-    for table, col in (("fact_sales_order", "fact_rows"), ("dim_staff", "staff_rows"),
-                       ("dim_counterparty", "counterparty_rows")):
-        counts.append(staged_zone.read_staged(spark, zones.staged, table).where(in_load)
-                      .groupBy("batch_ts").agg(F.count(F.lit(1)).alias("n"))
-                      .select("batch_ts", F.lit(col).alias("k"), "n"))
-    per_batch = stamps.distinct().join(
-        reduce(DataFrame.unionByName, counts).groupBy("batch_ts").pivot(
-            "k", ["fact_rows", "staff_rows", "counterparty_rows"]).agg(F.first("n")),
-        "batch_ts", "left")
-    per_batch.select("batch_ts", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                   for c in ("fact_rows", "staff_rows", "counterparty_rows")],
-                     F.lit(k).alias("step")) \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("step").parquet(f"{zones.state}/summary")
-
-    for t in LOOKUP_SOURCES:
-        staged_zone.replace_load(batch[t].select(*SOURCE_TABLES[t].fieldNames()), f"{zones.state}/versions/{t}", load_id)
-    spark.createDataFrame([(k, first_ts, last_ts, load_id)],
-                          "step int, first_batch timestamp_ntz, last_batch timestamp_ntz, load_id string") \
-        .write.mode("append").parquet(f"{zones.state}/progress")
+    seen = loads.digests(landed)
+    if batches is not None:
+        seen = batches.select("batch_ts").distinct().join(seen, "batch_ts", "left").fillna("", ["digest"])
+    # stored, as each step comes back to it; the digests take a pass over all rows
+    todo_folder = f"{zones.state}/todo/{uuid.uuid4().hex}"
+    loads.changed(spark, zones.warehouse if load else zones.staged, seen).write.parquet(todo_folder)
+    todo = spark.read.schema("batch_ts timestamp_ntz, digest string").parquet(todo_folder)
+    first, last = todo.agg(F.min("batch_ts"), F.max("batch_ts")).first()
+    if first is not None:
+        bounds = _step_bounds(first, last, step or last - first + dt.timedelta(seconds=1))
+        for lo, hi in bounds[:stop_after_steps]:
+            _run_step(spark, landed, zones, todo, (F.col("batch_ts") >= stamp(lo)) & (F.col("batch_ts") < stamp(hi)), load, calendar_start)
+    return loads.current(spark, zones.staged)
+
+
+def _run_step(spark: SparkSession, landed: dict[str, DataFrame], zones: Zones, todo: DataFrame, in_step: Column,
+              load: bool, calendar_start: dt.date | None) -> None:
+    batches = todo.where(in_step)
+    batch = {t: df.where(in_step).join(batches, "batch_ts", "left_semi").select(*df.columns) for t, df in landed.items()}
+    load_id = stage_batches(spark, batch, zones, batches, calendar_start)
+    if load and load_id:
+        load_batches(spark, {t: staged_load(spark, zones, load_id, t) for t in STAR_TABLES}, zones, batches)
 
 
 def with_cumulative(summary: DataFrame) -> DataFrame:
@@ -360,30 +342,18 @@ def with_cumulative(summary: DataFrame) -> DataFrame:
 
 def warehouse_rebuild(spark: SparkSession, tables: dict[str, DataFrame], zones: Zones,
                       batch_ts: dt.datetime, today: dt.date) -> list[str]:
-    """Replace every warehouse table with a star built from one full extract.
+    """Replace the contents of all warehouse tables with a star built from one full extract.
 
-    All seven tables are first emptied, the fact first, then written
-    dimensions-first with overwrite (not append), so running it twice gives
-    the same contents.
+    The new rows are written beside the old ones, dimensions first, and take their
+    place in all seven tables at once; a rebuild that stops half-way changes nothing.
     """
     full = {t: df.where(in_window(None, None)) for t, df in tables.items()}
     rows = star_rows_full_load(full, batch_ts)
     cal, _, _ = calendar_rows(spark, None, [today])
     rows["dim_date"] = cal.drop("_batch_date").withColumn("batch_ts", stamp(batch_ts))
-    for table in ("fact_sales_order",) + tuple(t for t in LOAD_ORDER if t != "fact_sales_order"):
-        schema = with_batch_ts(STAR_TABLES[table])
-        if table == "fact_sales_order":
-            schema = T.StructType([T.StructField(f.name, T.DateType() if f.name in
-                                   ("created_date", "last_updated_date", "agreed_payment_date",
-                                    "agreed_delivery_date") else f.dataType, True)
-                                   for f in schema.fields])
-        warehouse.overwrite(spark.createDataFrame([], schema), zones.warehouse, table)
-    for table in LOAD_ORDER:
-        data = rows[table]
-        if table == "fact_sales_order":
-            loading.write_quarantine(loading.bad_fact_dates(data), zones.quarantine)
-            data = loading.restore_temporal_types(data, keep_bad_rows=True)
-        warehouse.overwrite(data, zones.warehouse, table)
+    load_id = loads.new_load(spark, zones.warehouse)
+    loading.load_tables(rows, zones.warehouse, zones.quarantine, load_id)
+    loads.record(zones.warehouse, load_id, spark.range(1).select(stamp(batch_ts).alias("batch_ts")), replaces_all=True)
     return list(LOAD_ORDER)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from ordermart.functions.stamps import encode_for_json, encoded_schema, stamp
 from ordermart.schemas import SOURCE_TABLES
 from ordermart.session import size_listing_to_cluster
-from ordermart.sources.files import path_exists, write_empty_partitions
+from ordermart.sources.files import child_names, path_exists, write_empty_partitions
 
 log = logging.getLogger(__name__)
 
@@ -167,6 +167,24 @@ def read_raw_folders(spark: SparkSession, root: str, table: str, folders: list[s
         .option("basePath", f"{root}/{table}").json(folders)
 
 
+def read_batches(spark: SparkSession, root: str, table: str, stamps: list[dt.datetime]) -> DataFrame:
+    """The landed rows of some batches of a table, from their folders alone; batches without a folder have none.
+
+    A day whose landed batches are all wanted is read as one folder.
+    """
+    days: dict[str, set[str]] = {}
+    for ts in stamps:
+        day, _, name = partition_folder(root, table, ts).rpartition("/")
+        days.setdefault(day, set()).add(name)
+    folders = []
+    for day, wanted in sorted(days.items()):
+        landed = set(child_names(spark, day))
+        folders += [day] if landed and landed <= wanted else sorted(f"{day}/{name}" for name in landed & wanted)
+    if not folders:
+        return spark.createDataFrame([], raw_schema(table))
+    return read_raw_folders(spark, root, table, folders)
+
+
 def decode(df: DataFrame, table: str) -> DataFrame:
     """Landed rows back in source types (stamps parsed, money as decimal)."""
     cols = []

@@ -17,11 +17,14 @@ from ordermart.schemas import SOURCE_TABLES
 
 
 def scan_parquet_source(spark: SparkSession, folder: str, table: str,
-                        lo: dt.datetime | None = None, hi: dt.datetime | None = None,
-                        filtered: bool = False) -> DataFrame:
-    """A source table stored as `<folder>/<table>.parquet`, optionally change-filtered."""
-    df = spark.read.schema(SOURCE_TABLES[table]).parquet(f"{folder}/{table}.parquet")
-    return df.where(in_window(lo, hi)) if filtered else df
+                        lo: dt.datetime | None = None, hi: dt.datetime | None = None) -> DataFrame:
+    """A source table stored as `<folder>/<table>.parquet`: all rows, or those changed inside (lo, hi]."""
+    return _changed(spark.read.schema(SOURCE_TABLES[table]).parquet(f"{folder}/{table}.parquet"), lo, hi)
+
+
+def _changed(rows: DataFrame, lo: dt.datetime | None, hi: dt.datetime | None) -> DataFrame:
+    """Rows with neither stamp belong to no window, but to the table: without bounds, nothing is left out."""
+    return rows if lo is None and hi is None else rows.where(in_window(lo, hi))
 
 
 def scan_jdbc_source(spark: SparkSession, url: str, table: str, properties: dict[str, str],
@@ -45,5 +48,4 @@ def scan_jdbc_source(spark: SparkSession, url: str, table: str, properties: dict
         reader = reader.option("partitionColumn", partition_column) \
             .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound)) \
             .option("numPartitions", str(num_partitions))
-    df = reader.load().select(*[f.name for f in source_cols])
-    return df.where(in_window(lo, hi))
+    return _changed(reader.load().select(*[f.name for f in source_cols]), lo, hi)

@@ -4,8 +4,8 @@ By default each table is a Parquet dataset under one root folder, partitioned
 by load_id (one partition per load: a batch, or a step of batches, as in the
 staged zone); a JDBC database can be used instead.  Appends match columns by
 name, create an absent table and reject a column the table lacks before
-anything is written.  Running a load again replaces that load's partition
-instead of adding its rows twice.
+anything is written.  `loads` records which load holds which batch; a batch
+loaded again is read from its newest load only.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.functions.stamps import stamp
 from ordermart.session import size_listing_to_cluster
+from ordermart.sources import loads
 from ordermart.sources.files import path_exists
 from ordermart.sources.staged_zone import replace_load
 
@@ -85,14 +85,13 @@ def append(df: DataFrame, root: str, table: str, replace_batches: bool = False,
         rows.hint("rebalance", "load_id").write.partitionBy("load_id").mode("append").parquet(table_path(root, table))
 
 
-def overwrite(df: DataFrame, root: str, table: str, load_id: str = "rebuild") -> None:
-    """Replace a table's whole contents with `df` as the single load `load_id`."""
-    rows = df if "load_id" in df.columns else df.withColumn("load_id", F.lit(load_id))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .partitionBy("load_id").parquet(table_path(root, table))
+def read(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The rows that count: each batch's from the newest load that holds it."""
+    return loads.only_current(stored(spark, root, table), root)
 
 
-def read(spark: SparkSession, root: str, table: str) -> DataFrame:
+def stored(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Every stored row, those of replaced and unfinished loads included."""
     size_listing_to_cluster(spark)
     return spark.read.parquet(table_path(root, table))
 
@@ -110,13 +109,6 @@ def row_counts(spark: SparkSession, root: str, tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def loads_of_batch(spark: SparkSession, root: str, table: str, batch_ts) -> list[str]:
-    """The load ids holding rows of the batch `batch_ts` (normally one)."""
-    rows = read(spark, root, table).where(F.col("batch_ts") == stamp(batch_ts)) \
-        .select("load_id").distinct().collect()
-    return [r.load_id for r in rows]
-
-
 def batch_counts(spark: SparkSession, root: str, table: str) -> DataFrame:
     """(batch_ts, row_count) of one warehouse table."""
     return read(spark, root, table).groupBy("batch_ts").agg(F.count(F.lit(1)).alias("row_count"))

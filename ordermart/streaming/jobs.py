@@ -172,21 +172,17 @@ def stream_star_refresh(spark: SparkSession, zones: pipeline.Zones, checkpoint:
 
     The stream follows the commit log rather than the raw files, so a
     micro-batch only ever sees batches whose seven tables have all landed.
-    Each micro-batch reads those batches from the raw zone, transforms them
-    together with the lookup snapshot carried from the previous micro-batch,
-    stages them and loads dimensions before the fact.  State and outputs are
-    keyed by micro-batch id and batch id, so a micro-batch run again after a
-    restart replaces its own output instead of adding to it.
+    Each micro-batch reads those batches' folders from the raw zone and loads
+    what has changed in them.  A batch committed again, or a micro-batch run
+    again after a restart, therefore adds nothing twice.
     """
     commits = commit_log_stream(spark, zones.control, max_files_per_trigger)
 
     def refresh(batch: DataFrame, epoch: int) -> None:
-        # one row per run that committed since the last micro-batch
-        ids = sorted({raw_zone.python_batch_id(r.window_hi) for r in batch.select("window_hi").collect()})
-        landed = {}
-        for table in SOURCE_TABLES:
-            named = F.col("batch_id").between(ids[0], ids[-1]) & F.col("batch_id").isin(ids) if ids else F.lit(False)
-            landed[table] = raw_zone.decode(raw_zone.read_raw(spark, zones.raw, table).where(named), table)
-        pipeline.run_epoch(spark, landed, zones, epoch)
+        named = batch.select(F.col("window_hi").alias("batch_ts")).distinct()
+        stamps = [r.batch_ts for r in named.collect()]  # one row per run that committed since the last micro-batch
+        if stamps:
+            landed = {t: raw_zone.decode(raw_zone.read_batches(spark, zones.raw, t, stamps), t) for t in SOURCE_TABLES}
+            pipeline.run_batches(spark, landed, zones, step=None, batches=named)
 
     return _start(commits.writeStream.foreachBatch(refresh), checkpoint, trigger)
