@@ -498,6 +498,15 @@ def parquet_stage_sink(spark: SparkSession, folder: str) -> DataFrame:
     return staged_zone.read_staged(spark, zones.staged, "fact_sales_order").drop("load_id")
 
 
+def compact_landed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every batch in files of its own, merge these into few per day, and report what each day now holds."""
+    zones = _zones(spark, "compact_landed_batches")
+    for name, df in _sources(spark, folder).items():
+        raw_zone.land_batches(df, zones.raw, name)
+        raw_zone.merge_days(spark, zones.raw, name)
+    return scans.landed_days(spark, zones.raw)
+
+
 def restore_temporal_types(spark: SparkSession, folder: str) -> DataFrame:
     """The fact with DATE dates; malformed date rows go to a quarantine table instead."""
     zones = _zones(spark, "restore_temporal_types")

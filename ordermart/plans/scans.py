@@ -102,3 +102,27 @@ def land_and_scan_manifests(spark: SparkSession, tables: dict[str, DataFrame], r
                             root: str) -> DataFrame:
     land_listed(tables, runs, root)
     return scan_manifests(spark, runs, root)
+
+
+def landed_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per table and day with rows: batches, rows, distinct rows and the data files that hold them."""
+    parts = []
+    for name in SOURCE_TABLES:
+        rows = raw_zone.read_raw(spark, root, name)
+        fields = [c for c in rows.columns if c not in raw_zone.PARTITIONS]
+        parts.append(rows.select(F.lit(name).alias("table_name"), F.to_date(F.substring("batch_id", 1, 8), "yyyyMMdd").alias("batch_date"),
+                                 "batch_id", F.input_file_name().alias("file"), F.to_json(F.struct(*fields)).alias("row")))
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name", "batch_date").agg(
+        F.count_distinct("batch_id").alias("batches"), F.count("*").alias("row_count"),
+        F.count_distinct("row").alias("distinct_rows"), F.count_distinct("file").alias("files"))
+
+
+def _landed_days_sql() -> str:
+    per_table = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, CAST(batch_ts AS DATE) AS batch_date, count(DISTINCT batch_ts) AS batches, sum(n) AS row_count, "
+        f"count(*) AS distinct_rows FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL) GROUP BY ALL" for t in SOURCE_TABLES)
+    return f"SELECT table_name, batch_date, batches, CAST(row_count AS BIGINT) AS row_count, distinct_rows, 1 AS files FROM ({per_table})"
+
+
+#: A day of test data fits into one file.
+LANDED_DAYS_SQL = _landed_days_sql()

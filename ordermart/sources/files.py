@@ -78,7 +78,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _matching(spark: SparkSession, pattern: str) -> list[str]:
+def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern of Hadoop's file system, in one request."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -87,9 +87,9 @@ def _matching(spark: SparkSession, pattern: str) -> list[str]:
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching `pattern` that Spark has marked as completely written."""
-    return [path.rsplit("/", 1)[0] for path in _matching(spark, f"{pattern}/_SUCCESS")]
+    return [path.rsplit("/", 1)[0] for path in matching(spark, f"{pattern}/_SUCCESS")]
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names inside a folder; none if it does not exist."""
-    return [path.rsplit("/", 1)[1] for path in _matching(spark, f"{folder}/*")]
+    return [path.rsplit("/", 1)[1] for path in matching(spark, f"{folder}/*")]

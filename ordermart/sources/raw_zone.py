@@ -10,12 +10,15 @@ nulls, and read back through an explicit schema, failing on malformed records.
 The layout the extraction manifests use (`data/by time/YYYY/MM-MonthName/DD/
 HH:mm:ss.ffffff/<table>`) names the same batch; `manifest_path` renders it and
 `folder_of_manifest_path` maps it back to a partition.
+
+A day's batches can be merged into few files (see `merged_days`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +27,8 @@ from pyspark.sql import types as T
 from ordermart.functions.stamps import encode_for_json, encoded_schema, stamp
 from ordermart.schemas import SOURCE_TABLES
 from ordermart.session import size_listing_to_cluster
-from ordermart.sources.files import child_names, path_exists, write_empty_partitions
+from ordermart.sources.files import child_names, matching, path_exists, write_empty_partitions
+from ordermart.sources.merged_days import merged_days, note_landed, write_days
 
 log = logging.getLogger(__name__)
 
@@ -117,6 +121,7 @@ def land_change_set(df: DataFrame, root: str, table: str, batch_ts: dt.datetime)
     if seen.get["n"] == 0:
         spark = df.sparkSession
         write_empty_partitions(spark.range(1).select(F.lit(folder).alias("folder")), "json")
+    note_landed(df.sparkSession.range(1).select(F.lit(python_batch_id(batch_ts)).alias("batch_id")), root, table)
     return folder
 
 
@@ -126,8 +131,7 @@ def land_batches(df: DataFrame, root: str, table: str) -> None:
     Dynamic partition overwrite replaces only the batches present in `df`, so
     a replayed batch is landed once.
     """
-    rows = df.select(*[f.name for f in SOURCE_TABLES[table].fields])
-    encoded = encode_for_json(rows).select("*", *partition_columns(F.col("batch_ts").cast("timestamp_ntz")))
+    encoded = _encoded(df, table)
     # One writer per batch folder; AQE splits a batch too large for one task.
     encoded = encoded.hint("rebalance", "batch_id")
     target = f"{root}/{table}"
@@ -138,6 +142,39 @@ def land_batches(df: DataFrame, root: str, table: str) -> None:
     else:
         # Nothing to replace yet: a plain append avoids per-partition overwrite work.
         writer.mode("append").json(target)
+    note_landed(df.select(batch_id_of(F.col("batch_ts")).alias("batch_id")), root, table)
+
+
+def _encoded(df: DataFrame, table: str) -> DataFrame:
+    """Source rows as they are landed, with their partition columns."""
+    rows = df.select(*[f.name for f in SOURCE_TABLES[table].fields])
+    return encode_for_json(rows).select("*", *partition_columns(F.col("batch_ts").cast("timestamp_ntz")))
+
+
+def land_days(df: DataFrame, root: str, table: str, batches: DataFrame) -> None:
+    """Land whole days of batches (batch_ts) at once, in few files; batches without rows are landed as empty."""
+    write_days(_encoded(df, table), root, table, batches.select(batch_id_of(F.col("batch_ts")).alias("batch_id")))
+
+
+def merge_days(spark: SparkSession, root: str, table: str) -> None:
+    """Merge the small files of every day of a table that was not merged or has gained batches since.
+
+    Rows stay as they are.  A batch can still be read, and landed again, alone.
+    """
+    merged = merged_days(spark, root, table)
+    days = [day for day in _day_folders(spark, root, table) if day not in merged or merged[day].again]
+    if days:
+        rows = read_raw(spark, root, table, days)
+        write_days(rows, root, table, rows.select("batch_id"))
+
+
+def _day_folders(spark: SparkSession, root: str, table: str) -> dict[str, str]:
+    """The folder of each day with batches of their own, by yyyyMMdd."""
+    found = {}
+    for path in matching(spark, f"{root}/{table}/batch_year=*/batch_month=*/batch_day=*"):
+        year, month, day = (part.split("=")[1] for part in path.split("/")[-3:])
+        found[f"{year}{month[:2]}{day}"] = path
+    return found
 
 
 def land_empty_batches(batches: DataFrame, root: str, table: str) -> int:
@@ -146,11 +183,26 @@ def land_empty_batches(batches: DataFrame, root: str, table: str) -> int:
     return write_empty_partitions(folders, "json")
 
 
-def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Every landed batch of a table, encoded; filter on the partition columns to prune."""
+def read_raw(spark: SparkSession, root: str, table: str, days: list[str] | None = None) -> DataFrame:
+    """Every landed batch of a table, or those of some `days` (yyyyMMdd), encoded.
+
+    Filter on the partition columns to prune.  Merged days are read from their merged files.
+    """
     size_listing_to_cluster(spark)
-    return spark.read.schema(raw_schema(table)).option("mode", "FAILFAST") \
-        .json(f"{root}/{table}")
+    merged = merged_days(spark, root, table)
+    if not merged and days is None:
+        return spark.read.schema(raw_schema(table)).option("mode", "FAILFAST").json(f"{root}/{table}")
+    wanted = lambda day: days is None or day in days
+    own = []
+    for day, folder in _day_folders(spark, root, table).items():
+        if wanted(day):
+            own += [f"{folder}/batch_id={b}" for b in sorted(merged[day].again)] if day in merged else [folder]
+    parts = [read_raw_folders(spark, root, table, own)] if own else []
+    if folders := [m.folder for day, m in merged.items() if wanted(day)]:
+        again = [b for m in merged.values() for b in m.again]
+        rows = spark.read.schema(raw_schema(table)).option("mode", "FAILFAST").json(folders)
+        parts.append(rows.where(~F.col("batch_id").isin(again)) if again else rows)
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], raw_schema(table))
 
 
 def read_raw_folders(spark: SparkSession, root: str, table: str, folders: list[str],
@@ -172,6 +224,12 @@ def read_batches(spark: SparkSession, root: str, table: str, stamps: list[dt.dat
 
     A day whose landed batches are all wanted is read as one folder.
     """
+    merged = merged_days(spark, root, table)
+    if wanted := {f"{ts:%Y%m%d}" for ts in stamps} & set(merged):
+        here = [python_batch_id(ts) for ts in stamps if f"{ts:%Y%m%d}" in wanted]
+        rows = read_raw(spark, root, table, sorted(wanted)).where(F.col("batch_id").isin(here))
+        others = [ts for ts in stamps if f"{ts:%Y%m%d}" not in wanted]
+        return rows.unionByName(read_batches(spark, root, table, others)) if others else rows
     days: dict[str, set[str]] = {}
     for ts in stamps:
         day, _, name = partition_folder(root, table, ts).rpartition("/")
