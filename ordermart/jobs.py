@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.stamps import stamp
 from ordermart.functions import calendar, stamps
 from ordermart.operators import star
-from ordermart.plans import (approx, current, history, monitoring, movement, pipeline, quality, reconciliation,
+from ordermart.plans import (approx, current, erasure, handover, history, monitoring, movement, pipeline, quality, reconciliation,
                              runs, scans, shapes, upsert, wide)
 from ordermart.plans import load as loading
 from ordermart.schemas import (DIMENSION_SOURCES, SALES_ORDER, SOURCE_KEYS, SOURCE_TABLES,
@@ -440,6 +440,24 @@ def parquet_batch_scan(spark: SparkSession, folder: str, run_id: int = 1) -> Dat
     return reduce(DataFrame.unionByName, parts)
 
 
+def manifest_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry every batch into the warehouse, each stage working from the stored paths of the one before."""
+    return handover.run(spark, _sources(spark, folder), _zones(spark, "manifest_to_warehouse"))
+
+
+def erase_staff_personal_data(spark: SparkSession, folder: str, staff_ids: tuple[int, ...] = (2, 5)) -> DataFrame:
+    """Land, stage and load all staff, erase the personal data of some, and read the landed rows back."""
+    zones = _zones(spark, "erase_staff_personal_data")
+    stored = {t: _t(spark, folder, t) for t in ("staff", "department")}
+    for name, df in stored.items():
+        raw_zone.land_batches(df, zones.raw, name)
+    landed = {t: raw_zone.decode(raw_zone.read_raw(spark, zones.raw, t), t) if t in stored else spark.createDataFrame([], SOURCE_TABLES[t])
+              for t in SOURCE_TABLES}
+    pipeline.run_batches(spark, landed, zones, step=HISTORY_STEP)
+    erasure.erase_staff(spark, zones, staff_ids)
+    return raw_zone.decode(raw_zone.read_raw(spark, zones.raw, "staff"), "staff")
+
+
 def warehouse_rebuild(spark: SparkSession, folder: str, today: dt.date = REBUILD_TODAY) -> DataFrame:
     """Replace every warehouse table with a star built from one full extract."""
     zones = _zones(spark, "warehouse_rebuild")

@@ -23,11 +23,12 @@ from ordermart.functions.calendar import dim_date
 from ordermart.functions.stamps import stamp
 from ordermart.operators.versions import latest_versions
 from ordermart.plans import load as loading
+from ordermart.plans.erasure import without_erased
 from ordermart.plans.shapes import in_window
 from ordermart.plans.transform import calendar_rows, star_rows, star_rows_full_load
 from ordermart.schemas import (DIM_DATE, LOAD_ORDER, SOURCE_TABLES, STAR_TABLES,
                                with_batch_ts)
-from ordermart.sources import loads, raw_zone, staged_zone
+from ordermart.sources import loads, raw_zone, staged_zone, warehouse
 from ordermart.sources.files import path_exists
 from ordermart.sources.growing import GrowingTable
 
@@ -84,6 +85,12 @@ def run_statuses(spark: SparkSession, control: str) -> DataFrame:
 SourceReader = Callable[[str], DataFrame]
 
 
+def _readable(read_source: SourceReader, zones: Zones, table: str) -> DataFrame:
+    """A source table as it may be stored: without the personal data of erased staff."""
+    rows = read_source(table)
+    return without_erased(rows, zones.control) if table == "staff" else rows
+
+
 def extract_window(spark: SparkSession, read_source: SourceReader, zones: Zones, run_id: int,
                    lo: dt.datetime | None, hi: dt.datetime) -> tuple[dict[str, str], dict[str, int]]:
     """Land every source row changed inside (lo, hi] under the batch time hi.
@@ -96,7 +103,7 @@ def extract_window(spark: SparkSession, read_source: SourceReader, zones: Zones,
     manifest, counts = {}, {}
     for table in SOURCE_TABLES:
         obs = Observation(f"extract_{table}_{run_id}")
-        rows = read_source(table).where(in_window(lo, hi)).observe(obs, F.count(F.lit(1)).alias("n"))
+        rows = _readable(read_source, zones, table).where(in_window(lo, hi)).observe(obs, F.count(F.lit(1)).alias("n"))
         raw_zone.land_change_set(rows, zones.raw, table, hi)
         manifest[table] = raw_zone.path_in_manifest(table, hi)
         counts[table] = int(obs.get["n"])
@@ -120,7 +127,7 @@ def redo_uncommitted(spark: SparkSession, read_source: SourceReader, zones: Zone
         "run_id", F.col("window_lo").alias("_lo"), F.col("window_hi").alias("_hi"))
     counted = []
     for table in SOURCE_TABLES:
-        rows = read_source(table)
+        rows = _readable(read_source, zones, table)
         changed = F.greatest(F.col("created_at"), F.col("last_updated"))
         keyed = rows.withColumn("_change", changed).where(F.col("_change").isNotNull())
         placed = assign_interval(keyed, "_change", todo, "_lo", "_hi")
@@ -202,6 +209,7 @@ def stage_batches(spark: SparkSession, batch: dict[str, DataFrame], zones: Zones
     rows too.  Lookups come from the versions that other batches brought, plus these
     rows.  The load counts once its last step has recorded it.
     """
+    batch = {**batch, "staff": without_erased(batch["staff"], zones.control)}
     history = {t: _earlier_versions(spark, zones, t, batches).unionByName(batch[t].select(*SOURCE_TABLES[t].fieldNames()))
                for t in LOOKUP_SOURCES}
     rows = star_rows(batch, history)
@@ -330,6 +338,13 @@ def _run_step(spark: SparkSession, landed: dict[str, DataFrame], zones: Zones, t
         load_batches(spark, {t: staged_load(spark, zones, load_id, t) for t in STAR_TABLES}, zones, batches)
 
 
+def loads_per_batch(spark: SparkSession, zones: Zones) -> DataFrame:
+    """`batch_ts, loads, fact_rows`: how often each batch was loaded, and the fact rows that it has now."""
+    fact = warehouse.read(spark, zones.warehouse, "fact_sales_order").groupBy("batch_ts").agg(F.count("*").alias("n"))
+    times = loads.history(spark, zones.warehouse).groupBy("batch_ts").agg(F.count("*").alias("loads"))
+    return times.join(fact, "batch_ts", "left").select("batch_ts", "loads", F.coalesce("n", F.lit(0)).cast("long").alias("fact_rows"))
+
+
 def with_cumulative(summary: DataFrame) -> DataFrame:
     """Add the running total of fact rows over batches in time order (day by day)."""
     from ordermart.operators.sequence import running_total

@@ -168,6 +168,14 @@ def merge_days(spark: SparkSession, root: str, table: str) -> None:
         write_days(rows, root, table, rows.select("batch_id"))
 
 
+def landed_batches(spark: SparkSession, root: str, table: str, days: list[str]) -> DataFrame:
+    """`batch_id` of every batch of some `days` that was landed, with rows or without."""
+    merged, own = merged_days(spark, root, table), _day_folders(spark, root, table)
+    found = {b for day in days if day in merged for b in merged[day].batch_ids}
+    found |= {name.removeprefix("batch_id=") for day in days if day in own for name in child_names(spark, own[day])}
+    return spark.createDataFrame([(b,) for b in sorted(found)], "batch_id string")
+
+
 def _day_folders(spark: SparkSession, root: str, table: str) -> dict[str, str]:
     """The folder of each day with batches of their own, by yyyyMMdd."""
     found = {}
