@@ -34,8 +34,8 @@ BLOCK_ROWS = 4096
 COLUMNS = 16
 #: Width of the test: larger values abandon fewer true neighbours.
 WIDTH = 1.6
-#: Indexed vectors that every query is compared with first: they give its first limit and its first k results.
-LIMIT_ROWS = 8192
+#: Sampled vectors whose k-th smallest distance from a query is its first limit; they give no results.
+LIMIT_ROWS = 1024
 
 
 def _rotation(size: int) -> np.ndarray:
@@ -88,7 +88,7 @@ def _scan(asked: np.ndarray, points: np.ndarray, k: int, limit: np.ndarray) -> t
     return query, point
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0.6) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0.8) -> DataFrame:
     """`query_id, rank, vec_id, score`: for each query the k candidates found with the largest inner product.
 
     Both tables have `vec_id` and `vector`.  A query looks into the `share`
@@ -104,7 +104,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     count, top = vectors.agg(F.count("*"), F.max(norm)).first()
     chosen = vectors.orderBy(F.xxhash64("vec_id")).limit(FIT_ROWS).select("vec_id", "vector").toArrow()
     chosen_vectors = matrix(chosen["vector"].combine_chunks(), size)
-    some_ids, some_vectors = chosen["vec_id"].to_numpy()[:LIMIT_ROWS], chosen_vectors[:LIMIT_ROWS]
     rotation = _rotation(size + 1)
     lists = max(1, min(MOST_LISTS, round(math.sqrt(count))))
     sample = _lifted(chosen_vectors, top, rotation) if count else np.zeros((0, size + 1))
@@ -148,19 +147,6 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     candidates = placed.withColumn("block", F.element_at(first, at)
                                    + F.pmod(F.xxhash64("vec_id"), F.element_at(number, at)))
 
-    def first_results(batches):
-        for batch in batches:
-            ids, points = batch.column("vec_id").to_numpy(zero_copy_only=False), matrix(batch.column("vector"), size)
-            for lo in range(0, len(ids), 256):
-                asked = points[lo:lo + 256]
-                score = np.where(ids[lo:lo + 256, None] == some_ids[None], -np.inf, asked @ some_vectors.T)
-                near = np.argsort(-score, 1)[:, :k]
-                query, rank = np.nonzero(np.take_along_axis(score, near, 1) > -np.inf)
-                found = near[query, rank]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[lo + query]), pa.array(some_ids[found]),
-                     pa.array(np.einsum("ij,ij->i", asked[query], some_vectors[found]))], names=["query_id", "vec_id", "score"])
-
     def search(ids, originals):
         points = _lifted(originals, top, rotation)
 
@@ -179,8 +165,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
 
     asked = queries.mapInArrow(probe, "block long, vec_id long, vector array<double>, limit double")
     result = "query_id long, vec_id long, score double"
-    found = meet(candidates, asked, size, search, result)
-    return best(found.unionByName(queries.mapInArrow(first_results, result)), k)
+    return best(meet(candidates, asked, size, search, result), k)
 
 
 def nearest_of_table(embeddings: DataFrame, every: int = 20, k: int = 20) -> DataFrame:

@@ -37,6 +37,21 @@ def test_nearest_vectors_are_found(spark):
     assert adaptive_scan.nearest_of_table(table.limit(0)).count() == 0
 
 
+def test_the_scan_alone_finds_the_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(adaptive_scan, "LIMIT_ROWS", 100)
+    monkeypatch.setattr(adaptive_scan, "FIT_ROWS", 400)
+    values, table = vectors(spark, 3000)
+    got = adaptive_scan.nearest_of_table(table).toPandas()
+    values = values.astype(np.float32).astype(float)
+    queries = np.arange(0, 3000, 20)
+    scores = values[queries] @ values.T
+    scores[np.arange(150), queries] = -np.inf
+    least = dict(zip(queries, -np.sort(-scores, 1)[:, 19]))
+    assert len(got) == 20 * 150 and (got.score >= got.query_id.map(least) - 1e-9).mean() >= 0.93
+    monkeypatch.setattr(adaptive_scan, "_scan", lambda asked, *rest: (np.zeros(0, int), np.zeros(0, int)))
+    assert adaptive_scan.nearest_of_table(table).count() == 0
+
+
 def test_top_scores_are_exact(spark):
     values, table = vectors(spark)
     whole = np.floor(values.astype(np.float32).astype(float) * 256).astype(int)
