@@ -442,7 +442,7 @@ def parquet_batch_scan(spark: SparkSession, folder: str, run_id: int = 1) -> Dat
 
 def manifest_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Carry every batch into the warehouse, each stage working from the stored paths of the one before."""
-    return handover.run(spark, _sources(spark, folder), _zones(spark, "manifest_to_warehouse"))
+    return handover.run(spark, _sources(spark, folder), _zones(spark, "manifest_to_warehouse"), step_days=31)
 
 
 def erase_staff_personal_data(spark: SparkSession, folder: str, staff_ids: tuple[int, ...] = (2, 5)) -> DataFrame:
