@@ -33,7 +33,7 @@ BLOCK_ROWS = 4096
 #: Columns added to the partial distances between two tests.
 COLUMNS = 16
 #: Width of the test: larger values abandon fewer true neighbours.
-WIDTH = 1.6
+WIDTH = 2.5
 #: Sampled vectors whose k-th smallest distance from a query is its first limit; they give no results.
 LIMIT_ROWS = 1024
 
@@ -63,11 +63,11 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a * a).sum(1)[:, None] + (b * b).sum(1)[None] - 2 * a @ b.T
 
 
-def _kth(asked: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
-    """The distance from each query to its k-th nearest point; no limit with fewer points."""
-    if len(points) < k:
+def _first_limits(asked: np.ndarray, some: np.ndarray, lists: np.ndarray, probed: np.ndarray, k: int) -> np.ndarray:
+    """The distance from each query to its k-th nearest sampled point in the lists it probes; no limit with fewer points."""
+    if len(some) < k:
         return np.full(len(asked), np.inf)
-    return np.partition(_distances(asked, points), k - 1, 1)[:, k - 1]
+    return np.partition(np.where(probed[:, lists], _distances(asked, some), np.inf), k - 1, 1)[:, k - 1]
 
 
 def _scan(asked: np.ndarray, points: np.ndarray, k: int, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +108,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
     lists = max(1, min(MOST_LISTS, round(math.sqrt(count))))
     sample = _lifted(chosen_vectors, top, rotation) if count else np.zeros((0, size + 1))
     centres = _centres(sample, min(lists, len(sample))) if count else np.zeros((1, size + 1))
-    lists, some = len(centres), sample[:LIMIT_ROWS]
+    # a quarter of the vectors at most: then several times k lie within the limit, and a few abandoned ones leave k
+    lists, some = len(centres), sample[:min(LIMIT_ROWS, count // 4)]
+    some_lists = _distances(some, centres).argmin(1)
 
     def place(batches):
         for batch in batches:
@@ -136,7 +138,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float =
             chosen = order[query, rank]
             times = blocks[chosen]
             block = np.repeat(before[chosen] - np.append(0, np.cumsum(times)[:-1]), times) + np.arange(times.sum())
-            limit = np.concatenate([_kth(asked[i:i + 256], some, k + 1) for i in range(0, len(asked), 256)] or [asked[:, 0]])
+            probed = np.zeros(looks.shape, bool)
+            np.put_along_axis(probed, order, looks, 1)
+            limit = np.concatenate([_first_limits(asked[i:i + 256], some, some_lists, probed[i:i + 256], k + 1)
+                                    for i in range(0, len(asked), 256)] or [asked[:, 0]])
             rows = pa.array(np.repeat(query, times))
             yield pa.RecordBatch.from_arrays([pa.array(block), batch.column("vec_id").take(rows),
                                               batch.column("vector").take(rows), pa.array(limit).take(rows)],

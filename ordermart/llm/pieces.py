@@ -4,10 +4,14 @@ The texts of a batch are normalised as the model asks and cut before every run o
 the blank mark; no piece crosses such a cut.  The distinct parts are set one
 after another and indexed by a suffix array.  A binary search finds the range of
 suffixes that start with each piece of the vocabulary, so every place where a
-piece fits becomes an edge.  With the edges in order of position, neighbouring
-symbols merge along the edge with the best score, the leftmost on ties, until no
-edge joins two neighbours.  This is how a model of merges (BPE) defines its
-encoding; results equal the library's own.
+piece fits becomes an edge.  With the edges in order of position, a unigram model's
+are relaxed: each position keeps the edge that ends its best path, the one that starts
+first on ties, and the best path to the end is the encoding.  A model of merges (BPE)
+defines its encoding otherwise: neighbouring symbols merge along the edge with the best
+score, the leftmost on ties, until no edge joins two neighbours.  Results equal the
+library's own; it adds a unigram model's scores over the whole text in single precision,
+so in very long texts it may choose otherwise between paths that are all but equal.
+Models of whole words or characters are refused.
 
 Characters without a piece become their bytes' pieces, or the unknown piece in a
 model without them.
@@ -42,12 +46,47 @@ _KNOWN = 1 << 20
 _LONG = 64
 
 
+UNIGRAM, BPE = 1, 2
+_USER_DEFINED = 4
+_UNKNOWN_PENALTY = 10
+
+
+def _fields(message: bytes):
+    """(number, value) of each field of a protocol buffer message; values are integers or bytes."""
+    at = 0
+
+    def number() -> int:
+        nonlocal at
+        value = shift = 0
+        while True:
+            byte = message[at]
+            at += 1
+            value |= (byte & 127) << shift
+            shift += 7
+            if byte < 128:
+                return value
+
+    while at < len(message):
+        key = number()
+        if key & 7 == 0:
+            yield key >> 3, number()
+        else:
+            size = {1: 8, 2: None, 5: 4}[key & 7]
+            size = number() if size is None else size
+            yield key >> 3, message[at:at + size]
+            at += size
+
+
 class Vocabulary:
     """The pieces of a model file as arrays."""
 
     def __init__(self, model: bytes):
         self.library = SentencePieceProcessor(model_proto=model)
         own, ids = self.library, range(self.library.get_piece_size())
+        parts = list(_fields(model))
+        self.kind = next((dict(_fields(value)).get(3, UNIGRAM) for field, value in parts if field == 2), UNIGRAM)
+        if self.kind not in (UNIGRAM, BPE):
+            raise ValueError("only unigram and BPE models are supported")
         names = [own.id_to_piece(i) for i in ids]
         plain = [i for i in ids if not (own.is_byte(i) or own.is_control(i) or own.is_unknown(i) or own.is_unused(i))]
         if any(BLANK in names[i].lstrip(BLANK) for i in plain):
@@ -65,6 +104,14 @@ class Vocabulary:
             self.letters[row, :lengths[row]] = [ord(c) for c in names[i]]
         self.lengths = lengths
         scores = np.array([own.get_score(i) for i in plain])
+        fixed = np.array([dict(_fields(value)).get(3) == _USER_DEFINED for field, value in parts if field == 1])
+        normal = [i for i in plain if not fixed[i]]
+        worth = np.array([own.get_score(i) for i in normal], np.float32)
+        self.worth = np.full(len(names) + 1, -np.inf, np.float32)  # the last one stands for no piece
+        self.worth[normal] = worth
+        for i in np.flatnonzero(fixed):
+            self.worth[i] = len(names[i].encode()) * worth.max() - 0.1
+        self.unknown_worth = worth.min() - np.float32(_UNKNOWN_PENALTY)
         self.priority = np.full(len(names), _NONE)  # the best score comes first
         self.priority[self.ids] = np.unique(-scores, return_inverse=True)[1]
         spelled = [bytes([int(names[i][1:-1], 16)]) if own.is_byte(i) else b"" if own.is_control(i)
@@ -192,6 +239,30 @@ def _merge(edge: np.ndarray, offsets: np.ndarray, words: Vocabulary) -> np.ndarr
     return token
 
 
+def _relax(edge: np.ndarray, offsets: np.ndarray, words: Vocabulary) -> np.ndarray:
+    """Whether a token starts at each position on the best path of each part, for parts in order of length."""
+    count, lengths, reach = int(offsets[-1]), np.diff(offsets), np.arange(1, words.longest + 1)
+    best, origin = np.full(count + len(lengths), -np.inf, np.float32), np.zeros(count + len(lengths), np.int64)
+    node = offsets[:-1] + np.arange(len(lengths))  # a part of n characters has n + 1 nodes
+    best[node] = 0
+    for place in range(int(lengths.max(initial=0))):
+        low = int(np.searchsorted(lengths, place, "right"))
+        here, first = node[low:] + place, offsets[low:-1] + place
+        worth = words.worth[edge[first]]
+        worth[:, 0] = np.where(edge[first, 0] < 0, words.unknown_worth, worth[:, 0])
+        part, size = np.nonzero((worth > -np.inf) & (place + reach <= lengths[low:, None]))
+        total, to = best[here[part]] + worth[part, size], here[part] + size + 1
+        better = total > best[to]
+        best[to[better]], origin[to[better]] = total[better], here[part[better]]
+    token = np.zeros(count + 1, bool)
+    at, shift = node + lengths, np.arange(len(lengths))
+    while len(at):
+        open_ = at > node[shift]
+        at, shift = origin[at[open_]], shift[open_]
+        token[at - shift] = True
+    return token
+
+
 def _encode_parts(parts: list[str], words: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens of distinct parts, one after another, and where each part's start and how many they are."""
     lengths = np.fromiter(map(len, parts), np.int64, len(parts))
@@ -203,7 +274,7 @@ def _encode_parts(parts: list[str], words: Vocabulary) -> tuple[np.ndarray, np.n
         text = np.frombuffer("".join(map(parts.__getitem__, chosen.tolist())).encode("utf-32-le", "surrogatepass"), np.int32)
         offsets = ends[lo:hi + 1] - ends[lo]
         edge = _edges(text, words)
-        start = np.flatnonzero(_merge(edge, offsets, words)[:-1])
+        start = np.flatnonzero((_relax if words.kind == UNIGRAM else _merge)(edge, offsets, words)[:-1])
         size = np.diff(np.append(start, len(text)))
         piece = edge[start, np.minimum(size, words.longest) - 1]
         of = np.searchsorted(offsets, start, "right") - 1

@@ -151,6 +151,42 @@ def test_pieces_equal_the_librarys(spark):
         assert r.tokens == library.encode(texts[r.doc_id]) and r.n_tokens == len(r.tokens) and r.restored
 
 
+def message(fields):
+    """A protocol buffer message of integers and bytes."""
+    def number(n):
+        return bytes([n & 127 | 128]) + number(n >> 7) if n > 127 else bytes([n])
+    return b"".join(number(k << 3) + number(v) if isinstance(v, int) else number(k << 3 | (5 if len(v) == 4 and k == 2 else 2))
+                    + (v if len(v) == 4 and k == 2 else number(len(v)) + v) for k, v in fields)
+
+
+@pytest.mark.parametrize("bytes_for_unknown", [True, False])
+def test_unigram_pieces_equal_the_librarys(spark, tmp_path, bytes_for_unknown):
+    """The vocabulary file's own pieces, with scores by length and rank, make a unigram model."""
+    import struct
+    from sentencepiece import SentencePieceProcessor
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        parts = list(pieces._fields(file.read()))
+    changed, rng = [], np.random.default_rng(1)
+    for field, value in parts:
+        if field == 1:
+            own = dict(pieces._fields(value))
+            kind = own.get(3, 1)
+            if kind == 6 and not bytes_for_unknown:
+                kind = 5  # unused
+            value = message([(1, own[1])]) + b"\x15" + struct.pack("<f", -rng.integers(40, 100) / 8) + message([(3, kind)])
+        elif field == 2:
+            value = message([(k, v) for k, v in pieces._fields(value) if isinstance(v, int) and k not in (3, 35)]
+                            + [(3, pieces.UNIGRAM), (35, int(bytes_for_unknown))])
+        changed.append((field, value))
+    model = tmp_path / "unigram.model"
+    model.write_bytes(b"".join(message([(f, b"")])[:1] + message([(1, v)])[1:] for f, v in changed))
+    library = SentencePieceProcessor(model_file=str(model))
+    texts = {r[0]: (r[1] or "")[:3000] for r in rows()} | {50: "ᚠᚢ xᚦ the unknowable ᚠ", 51: "antidisestablishmentarianism " * 9}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.tokens for r in pieces.encode(docs, str(model)).collect()}
+    assert got == {doc: library.encode(text) for doc, text in texts.items()}
+
+
 def test_quality_is_learnt_and_measured_on_held_out_documents(spark):
     good = lambda i: " ".join(["plain", "words", "of", "text", f"no{i}"] * (3 + i % 5)) + "."
     bad = lambda i: " ".join(["BUY", "NOW!!", f"$$$&&&{i}"] * (3 + i % 5))
