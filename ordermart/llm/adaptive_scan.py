@@ -33,9 +33,9 @@ BLOCK_ROWS = 4096
 #: Columns added to the partial distances between two tests.
 COLUMNS = 16
 #: Width of the test: larger values abandon fewer true neighbours.
-WIDTH = 2.5
+WIDTH = 2.0
 #: Sampled vectors whose k-th smallest distance from a query is its first limit; they give no results.
-LIMIT_ROWS = 1024
+LIMIT_ROWS = 16_384
 
 
 def _rotation(size: int) -> np.ndarray:
@@ -88,7 +88,7 @@ def _scan(asked: np.ndarray, points: np.ndarray, k: int, limit: np.ndarray) -> t
     return query, point
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0.8) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0.7) -> DataFrame:
     """`query_id, rank, vec_id, score`: for each query the k candidates found with the largest inner product.
 
     Both tables have `vec_id` and `vector`.  A query looks into the `share`
