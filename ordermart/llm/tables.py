@@ -14,6 +14,4 @@ def packed(table: DataFrame, *own: str) -> DataFrame:
 
 def unpacked(result: DataFrame, table: DataFrame, *own: str) -> DataFrame:
     """The columns of `table` again: `own` as they are now, the others from `rest`."""
-    length = F.length("text").cast("long")
-    return result.select(*(F.col(c) if c in own else (length if c == "n_chars" else F.col("rest")[c]).alias(c)
-                           for c in table.columns))
+    return result.select(*((F.col(c) if c in own else F.col("rest")[c]).alias(c) for c in table.columns))
