@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ordermart.llm.flat import binary_column, flat_bytes, gather
+from ordermart.llm.flat import binary_column, flat_bytes
 from ordermart.session import run_folder
 
 #: What lies between words: all of ASCII but digits and letters.
