@@ -8,7 +8,7 @@ from ordermart.plans import erasure, handover, pipeline
 from ordermart.session import run_folder
 from ordermart.sources import raw_zone, warehouse
 from tests.test_loads import contents
-from tests.test_pipeline import B1, B2, B3, history as history, order_row
+from tests.test_pipeline import B1, B2, B3, history as history
 
 
 def test_stages_work_from_the_paths_they_are_handed(spark, history):
