@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ordermart.functions.stamps import stamp
 from ordermart.functions import calendar, stamps
 from ordermart.operators import star
-from ordermart.plans import (approx, current, erasure, handover, history, monitoring, movement, pipeline, quality, reconciliation,
-                             runs, scans, shapes, upsert, wide)
+from ordermart.plans import (approx, current, erasure, handover, history, late_commits, monitoring, movement, pipeline, quality,
+                             reconciliation, runs, scans, shapes, upsert, wide)
 from ordermart.plans import load as loading
 from ordermart.schemas import (DIMENSION_SOURCES, SALES_ORDER, SOURCE_KEYS, SOURCE_TABLES,
                                STAR_TABLES)
@@ -374,6 +374,13 @@ def resume_pending_extract(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("row_count", F.lit(0)).cast("bigint").alias("sales_orders"))
 
 
+def extract_late_commits(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every extraction so that rows committed late, with an old stamp, are landed too, and once."""
+    zones = _zones(spark, "extract_late_commits")
+    late_commits.catch_up(spark, _t(spark, folder, "sales_order"), zones)
+    return late_commits.landed_images(spark, zones)
+
+
 def star_transform(spark: SparkSession, folder: str, run_id: int = 1) -> DataFrame:
     """Stage the seven star tables of one landed batch and report their row counts."""
     zones = _zones(spark, "star_transform")
