@@ -26,7 +26,7 @@ from ordermart.schemas import (DIMENSION_SOURCES, SALES_ORDER, SOURCE_KEYS, SOUR
                                STAR_TABLES)
 from ordermart.session import run_folder
 from ordermart.sources import files as source_files
-from ordermart.sources import loads, raw_zone, source, staged_zone, warehouse
+from ordermart.sources import loads, raw_zone, sorted_tables, source, splits, staged_zone, warehouse
 from ordermart.sources.tables import read_table
 
 
@@ -643,3 +643,24 @@ def warehouse_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     pipeline.run_batches(spark, landed, zones, step=HISTORY_STEP)
     return reconciliation.warehouse_reconciliation(
         _t(spark, folder, "sales_order"), warehouse.read(spark, zones.warehouse, "fact_sales_order"))
+
+
+def sorted_star_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star tables in order of their ids, and report the rows and files of every id."""
+    root, source_rows = run_folder(spark, "sorted_star_tables"), _sources(spark, folder)
+    parts = []
+    for name, rows in shapes.star_tables(source_rows).items():
+        key = rows.columns[0]
+        sorted_tables.write_sorted(rows, f"{root}/{name}", key)
+        stored = spark.read.schema(rows.schema).parquet(f"{root}/{name}")
+        parts.append(sorted_tables.rows_per_id(stored, key).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def even_read_splits(spark: SparkSession, folder: str, parts: int = splits.PARTS) -> DataFrame:
+    """Divide each source table into ranges of ids with nearly equal row counts, and read it through them."""
+    found = []
+    for name, rows in _sources(spark, folder).items():
+        ranges = splits.even_splits(rows, SOURCE_KEYS[name], parts)
+        found.append(splits.rows_per_split(rows, ranges).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, found)

@@ -57,13 +57,17 @@ FROM stage_log WHERE {ERROR_LINE_SQL} GROUP BY 1, 2
 
 
 def alarm_episodes(stage_log: DataFrame) -> DataFrame:
-    """Back-to-back alarming periods of a stage merged into episodes.
+    """Back-to-back alarming periods of a stage merged into episodes."""
+    return _episodes(error_alarms(stage_log)).drop("first_count")
+
+
+def _episodes(periods: DataFrame) -> DataFrame:
+    """Episodes of alarming `periods`, with the error lines of all and of the first period.
 
     A period starts an episode when the period just before it did not alarm
     (an anti-join, no ordering needed); every period then takes the latest
     episode start at or before it.
     """
-    periods = error_alarms(stage_log)
     prior = periods.select("stage", (F.col("window_start") + F.expr("INTERVAL 5 MINUTES"))
                            .alias("window_start")).withColumn("_follows", F.lit(True))
     flagged = periods.join(prior, ["stage", "window_start"], "left") \
@@ -72,7 +76,8 @@ def alarm_episodes(stage_log: DataFrame) -> DataFrame:
                                      "episode_start", bucket=F.to_date("window_start"))
     return tagged.groupBy("stage", "episode_start").agg(
         (F.max("window_start") + F.expr("INTERVAL 5 MINUTES")).alias("episode_end"),
-        F.count(F.lit(1)).alias("periods"), F.sum("error_count").alias("error_count"))
+        F.count(F.lit(1)).alias("periods"), F.sum("error_count").alias("error_count"),
+        F.min_by("error_count", "window_start").alias("first_count"))
 
 
 ALARM_EPISODES_SQL = f"""
@@ -87,6 +92,33 @@ FROM g GROUP BY stage, grp
 """
 
 
+def alarm_events(periods: DataFrame) -> DataFrame:
+    """`stage, event_ts, state, error_count`: when each stage starts to alarm (ALARM) and is quiet again (OK).
+
+    `periods` has one row per stage and period with log lines: window_start, error_count
+    and last_ts, the latest line in it.  A stage is quiet again once a whole period
+    without error lines has passed; the log shows that when any stage's line is later.
+    """
+    episodes = _episodes(periods.where(F.col("error_count") >= ALARM_THRESHOLD).select("stage", "window_start", "error_count"))
+    now = periods.agg(F.max("last_ts").alias("now"))  # one row
+    start = F.struct(F.col("episode_start").alias("event_ts"), F.lit("ALARM").alias("state"), F.col("first_count").alias("error_count"))
+    end = F.struct((F.col("episode_end") + F.expr("INTERVAL 5 MINUTES")).alias("event_ts"), F.lit("OK").alias("state"), "error_count")
+    events = episodes.select("stage", F.explode(F.array(start, end)).alias("e")).select("stage", "e.*")
+    return events.join(F.broadcast(now), (F.col("state") == "ALARM") | (F.col("event_ts") <= F.col("now"))).drop("now")
+
+
+ALARM_EVENTS_SQL = f"""
+WITH p AS (SELECT stage, time_bucket(INTERVAL 5 MINUTE, ts) AS ws, count(*) AS n
+           FROM stage_log WHERE {ERROR_LINE_SQL} GROUP BY 1, 2),
+marked AS (SELECT *, (lag(ws) OVER (PARTITION BY stage ORDER BY ws) IS DISTINCT FROM ws - INTERVAL 5 MINUTE)::INT AS starts FROM p),
+numbered AS (SELECT *, sum(starts) OVER (PARTITION BY stage ORDER BY ws) AS k FROM marked),
+episodes AS (SELECT stage, min(ws) AS alarm, max(ws) + INTERVAL 10 MINUTE AS quiet, arg_min(n, ws) AS first, sum(n)::BIGINT AS total
+             FROM numbered GROUP BY stage, k)
+SELECT stage, alarm AS event_ts, 'ALARM' AS state, first AS error_count FROM episodes
+UNION ALL SELECT stage, quiet, 'OK', total FROM episodes WHERE quiet <= (SELECT max(ts) FROM stage_log)
+"""
+
+
 def error_counts_by_stage_day(stage_log: DataFrame) -> DataFrame:
     err = is_error_line(F.col("message"))
     return stage_log.groupBy("stage", F.to_date("ts").alias("day")).agg(

@@ -150,3 +150,19 @@ DIM_CURRENCY_SQL = _currency_sql()
 
 def sorted_locations(address: DataFrame) -> DataFrame:
     return star.sort_by_key(location_rows(address), "location_id")
+
+
+def star_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six source-fed star tables over whole source tables, one star row per source row; the id comes first."""
+    return {"fact_sales_order": fact_rows(tables["sales_order"]), "dim_staff": staff_rows(tables["staff"], tables["department"]),
+            "dim_counterparty": counterparty_rows(tables["counterparty"], tables["address"]),
+            "dim_location": location_rows(tables["address"]), "dim_design": design_rows(tables["design"]),
+            "dim_currency": currency_rows(tables["currency"])}
+
+
+ROWS_PER_STAR_ID_SQL = " UNION ALL ".join(
+    f"SELECT '{star_table}' AS table_name, {key} AS row_id, count(*) AS row_count, 1 AS files FROM {table} GROUP BY {key}"
+    for star_table, table, key in (
+        ("fact_sales_order", "sales_order", "sales_order_id"), ("dim_staff", "staff", "staff_id"),
+        ("dim_counterparty", "counterparty", "counterparty_id"), ("dim_location", "address", "address_id"),
+        ("dim_design", "design", "design_id"), ("dim_currency", "currency", "currency_id")))

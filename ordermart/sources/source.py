@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.plans.shapes import in_window
 from ordermart.schemas import SOURCE_TABLES
+from ordermart.sources.splits import Split
 
 
 def scan_parquet_source(spark: SparkSession, folder: str, table: str,
@@ -30,11 +31,13 @@ def _changed(rows: DataFrame, lo: dt.datetime | None, hi: dt.datetime | None) ->
 def scan_jdbc_source(spark: SparkSession, url: str, table: str, properties: dict[str, str],
                      lo: dt.datetime | None = None, hi: dt.datetime | None = None,
                      partition_column: str | None = None, lower_bound: int | None = None,
-                     upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+                     upper_bound: int | None = None, num_partitions: int | None = None,
+                     splits: list[Split] | None = None) -> DataFrame:
     """A source table read over JDBC with its declared column types.
 
     With a numeric partition column and bounds the read is split into
-    `num_partitions` parallel range queries.  The change filter is a plain
+    `num_partitions` parallel range queries of equal width; `splits` (see
+    `splits.even_splits`) give ranges of equal row counts instead.  The change filter is a plain
     comparison on the stamps, which the JDBC source pushes into the query.
     """
     schema = SOURCE_TABLES[table]
@@ -48,4 +51,5 @@ def scan_jdbc_source(spark: SparkSession, url: str, table: str, properties: dict
         reader = reader.option("partitionColumn", partition_column) \
             .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound)) \
             .option("numPartitions", str(num_partitions))
-    return _changed(reader.load().select(*[f.name for f in source_cols]), lo, hi)
+    rows = reader.jdbc(url, table, predicates=[s.predicate for s in splits]) if splits else reader.load()
+    return _changed(rows.select(*[f.name for f in source_cols]), lo, hi)
