@@ -4,6 +4,8 @@ Each function takes landed source rows and returns star rows.  Rows are never
 de-duplicated here: a key landed twice yields two rows, as the warehouse keeps
 history by appending.  If the input carries a batch_ts column it is kept as the
 last column, so the same functions serve one batch or many batches at once.
+Locations, designs, currencies and counterparties also keep the columns that their
+source table gained since its schema was declared.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.currency import iso_4217, lookup_key
 from ordermart.functions.stamps import split_timestamps
 from ordermart.schemas import (DIM_COUNTERPARTY, DIM_CURRENCY, DIM_DESIGN, DIM_LOCATION,
-                               DIM_STAFF)
+                               DIM_STAFF, added_columns)
 
 log = logging.getLogger(__name__)
 
@@ -52,12 +54,14 @@ def dim_location(address: DataFrame) -> DataFrame:
         log.error("address rows have no address_id column; no locations produced")
         return _empty_like(address, DIM_LOCATION)
     return address.select(F.col("address_id").alias("location_id"),
-                          *[f.name for f in DIM_LOCATION.fields[1:]], *_batch(address))
+                          *[f.name for f in DIM_LOCATION.fields[1:]],
+                          *added_columns(address.columns, "address"), *_batch(address))
 
 
 def dim_design(design: DataFrame) -> DataFrame:
     """Every design row without its audit stamps."""
-    return design.select(*[f.name for f in DIM_DESIGN.fields], *_batch(design))
+    return design.select(*[f.name for f in DIM_DESIGN.fields],
+                         *added_columns(design.columns, "design"), *_batch(design))
 
 
 def dim_staff(staff: DataFrame, departments: DataFrame) -> DataFrame:
@@ -87,10 +91,18 @@ def dim_counterparty(counterparty: DataFrame, addresses: DataFrame) -> DataFrame
     or unknown legal_address_id gives nulls.  Contacts and stamps are dropped.
     """
     lookup = addresses.select(F.col("address_id").alias("_addr_id"),
-                              *[F.col(c).alias("_a_" + c) for c in ADDRESS_FIELDS])
+                              *[F.col(c).alias("_a_" + c) for c in (*ADDRESS_FIELDS, *added_columns(addresses.columns, "address"))])
     joined = counterparty.join(lookup, F.col("legal_address_id") == F.col("_addr_id"), "left")
     return joined.select("counterparty_id", "counterparty_legal_name",
-                         *legal_address_columns("_a_"), *_batch(counterparty))
+                         *legal_address_columns("_a_"),
+                         *added_to_counterparty(counterparty.columns, addresses.columns, "_a_"), *_batch(counterparty))
+
+
+def added_to_counterparty(own: list[str], address: list[str], prefix: str) -> list:
+    """Columns gained by the counterparties themselves, then those of their legal address (named `prefix` + name)."""
+    kept = added_columns(own, "counterparty")
+    taken = {*kept, *DIM_COUNTERPARTY.fieldNames()}
+    return [F.col(c) for c in kept] + [F.col(prefix + c).alias(c) for c in added_columns(address, "address") if c not in taken]
 
 
 def dim_currency(currency: DataFrame, names: DataFrame | None = None) -> DataFrame:
@@ -104,7 +116,8 @@ def dim_currency(currency: DataFrame, names: DataFrame | None = None) -> DataFra
     names = names if names is not None else iso_4217(currency.sparkSession)
     joined = currency.join(F.broadcast(names), lookup_key(F.col("currency_code")) == F.col("alpha_3"),
                            "left")
-    return joined.select(*[f.name for f in DIM_CURRENCY.fields], *_batch(currency))
+    return joined.select(*[f.name for f in DIM_CURRENCY.fields],
+                         *added_columns(currency.columns, "currency"), *_batch(currency))
 
 
 def sort_by_key(df: DataFrame, key: str) -> DataFrame:

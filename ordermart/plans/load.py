@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.stamps import date_from_text, is_bad_date_text
-from ordermart.schemas import FACT_DATE_COLUMNS, LOAD_ORDER
+from ordermart.schemas import FACT_DATE_COLUMNS, LOAD_ORDER, added_columns
 from ordermart.sources import warehouse
+from ordermart.sources.added_columns import widen
 from ordermart.sources.staged_zone import replace_load
 
 log = logging.getLogger(__name__)
@@ -64,6 +65,7 @@ def load_tables(star: dict[str, DataFrame], warehouse_root: str, quarantine_root
                 load_id: str, replace_batches: bool = True) -> list[str]:
     """Append staged star tables to the warehouse: dimensions first, the fact last.
 
+    Columns that a dimension has gained widen its warehouse table first.
     A table absent from `star` is skipped with a warning.  Fact dates are
     restored to DATE; malformed ones are loaded as null and recorded in the
     quarantine table with the offending column.
@@ -78,6 +80,7 @@ def load_tables(star: dict[str, DataFrame], warehouse_root: str, quarantine_root
         if table == "fact_sales_order":
             write_quarantine(bad_fact_dates(rows), quarantine_root, load_id)
             rows = restore_temporal_types(rows, keep_bad_rows=True)
+        widen(rows.sparkSession, warehouse_root, table, added_columns(rows.columns, table))
         warehouse.append(rows, warehouse_root, table, replace_batches=replace_batches,
                          load_id=load_id)
         loaded.append(table)

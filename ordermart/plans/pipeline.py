@@ -27,8 +27,9 @@ from ordermart.plans.erasure import without_erased
 from ordermart.plans.shapes import in_window
 from ordermart.plans.transform import calendar_rows, star_rows, star_rows_full_load
 from ordermart.schemas import (DIM_DATE, LOAD_ORDER, SOURCE_TABLES, STAR_TABLES,
-                               with_batch_ts)
+                               added_columns, with_batch_ts)
 from ordermart.sources import loads, raw_zone, staged_zone, warehouse
+from ordermart.sources.added_columns import completed, known, widen, widened
 from ordermart.sources.files import path_exists
 from ordermart.sources.growing import GrowingTable
 
@@ -164,18 +165,16 @@ def read_landed_batch(spark: SparkSession, zones: Zones, manifest: dict[str, str
     return out
 
 
-VERSION_SCHEMAS = {t: T.StructType([*SOURCE_TABLES[t].fields, T.StructField("load_id", T.StringType())]) for t in LOOKUP_SOURCES}
-
-
 def _versions(spark: SparkSession, zones: Zones, table: str) -> GrowingTable:
     """Every version of a lookup table that loads have seen, with the load that saw it."""
-    return GrowingTable(spark, f"{zones.state}/versions/{table}", VERSION_SCHEMAS[table])
+    stored = T.StructType([*SOURCE_TABLES[table].fields, T.StructField("load_id", T.StringType())])
+    return GrowingTable(spark, f"{zones.state}/versions/{table}", widened(stored, known(spark, zones.state, table)))
 
 
 def _earlier_versions(spark: SparkSession, zones: Zones, table: str, batches: DataFrame) -> DataFrame:
     """The versions of a lookup table that other batches than `batches` hold."""
     kept = loads.only_current(_versions(spark, zones, table).read(), zones.staged)
-    return kept.join(batches.select("batch_ts"), "batch_ts", "left_anti").select(*SOURCE_TABLES[table].fieldNames())
+    return kept.join(batches.select("batch_ts"), "batch_ts", "left_anti").drop("load_id")
 
 
 def staged_calendar(spark: SparkSession, zones: Zones, batches: DataFrame, days: dict[dt.date, dt.datetime],
@@ -210,7 +209,10 @@ def stage_batches(spark: SparkSession, batch: dict[str, DataFrame], zones: Zones
     rows.  The load counts once its last step has recorded it.
     """
     batch = {**batch, "staff": without_erased(batch["staff"], zones.control)}
-    history = {t: _earlier_versions(spark, zones, t, batches).unionByName(batch[t].select(*SOURCE_TABLES[t].fieldNames()))
+    for t in LOOKUP_SOURCES:
+        gained = widen(spark, zones.state, t, added_columns(batch[t].columns, t))
+        batch[t] = completed(batch[t].select(*SOURCE_TABLES[t].fieldNames(), *added_columns(batch[t].columns, t)), gained)
+    history = {t: _earlier_versions(spark, zones, t, batches).unionByName(batch[t])
                for t in LOOKUP_SOURCES}
     rows = star_rows(batch, history)
     day_rows = batches.groupBy(F.to_date("batch_ts").alias("d")).agg(F.min("batch_ts").alias("t")).collect()  # one row per day

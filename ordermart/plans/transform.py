@@ -26,7 +26,7 @@ from ordermart.functions.stamps import stamp
 from ordermart.functions.calendar import calendar_extension, dim_date
 from ordermart.operators import star
 from ordermart.operators.versions import as_of, effective_versions, latest_versions
-from ordermart.schemas import COUNTERPARTY, STAFF
+from ordermart.schemas import COUNTERPARTY, STAFF, added_columns
 
 
 def _follow_lookup_changes(batch_rows: DataFrame, history: DataFrame, key: str,
@@ -67,7 +67,7 @@ def star_rows(batch: dict[str, DataFrame], history: dict[str, DataFrame],
         "dim_currency": star.dim_currency(batch["currency"], names),
     }
     staff_cols = [f.name for f in STAFF.fields]
-    cp_cols = [f.name for f in COUNTERPARTY.fields]
+    cp_cols = [f.name for f in COUNTERPARTY.fields] + added_columns(batch["counterparty"].columns, "counterparty")
     if follow_lookups:
         staff_rows = _follow_lookup_changes(batch["staff"], history["staff"], "staff_id",
                                             batch["department"], "department_id", "department_id",
@@ -87,11 +87,12 @@ def star_rows(batch: dict[str, DataFrame], history: dict[str, DataFrame],
         F.col("d_location").alias("location"), "email_address", "batch_ts")
 
     addr_versions = effective_versions(history["address"], ["address_id"]).select(
-        "address_id", *star.ADDRESS_FIELDS, "valid_from", "valid_until")
+        "address_id", *star.ADDRESS_FIELDS, *added_columns(history["address"].columns, "address"), "valid_from", "valid_until")
     with_addr = as_of(cp_rows, addr_versions, "legal_address_id", "address_id", "batch_ts",
                       prefix="a_")
     out["dim_counterparty"] = with_addr.select(
-        "counterparty_id", "counterparty_legal_name", *star.legal_address_columns("a_"), "batch_ts")
+        "counterparty_id", "counterparty_legal_name", *star.legal_address_columns("a_"),
+        *star.added_to_counterparty(cp_cols, history["address"].columns, "a_"), "batch_ts")
     return out
 
 

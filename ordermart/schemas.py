@@ -134,6 +134,24 @@ FACT_DATE_COLUMNS = ("created_date", "last_updated_date", "agreed_payment_date",
                      "agreed_delivery_date")
 
 
+# Dimensions that take over columns which their source table gains later.
+WIDENED_BY = {"address": "dim_location", "design": "dim_design", "currency": "dim_currency",
+              "counterparty": "dim_counterparty"}
+
+
+def added_columns(columns: list[str], table: str) -> list[str]:
+    """Of `columns`, those that a source or star table has gained since its schema was declared.
+
+    Staff, departments, orders and the calendar take over none.  Names that the
+    dimension uses itself, or that begin with an underscore, are not taken either.
+    """
+    pair = next((p for p in WIDENED_BY.items() if table in p), None)
+    if pair is None:
+        return []
+    declared = {*SOURCE_TABLES[pair[0]].fieldNames(), *STAR_TABLES[pair[1]].fieldNames(), "load_id"}
+    return [c for c in columns if c not in declared and not c.startswith(("_", "batch_"))]
+
+
 def with_batch_ts(schema: T.StructType) -> T.StructType:
     """The schema plus a trailing batch_ts column, as staged per batch."""
     return T.StructType(list(schema.fields) + [T.StructField("batch_ts", NTZ, True)])

@@ -11,7 +11,8 @@ The layout the extraction manifests use (`data/by time/YYYY/MM-MonthName/DD/
 HH:mm:ss.ffffff/<table>`) names the same batch; `manifest_path` renders it and
 `folder_of_manifest_path` maps it back to a partition.
 
-A day's batches can be merged into few files (see `merged_days`).
+A day's batches can be merged into few files (see `merged_days`).  Columns that a source
+table gained since its schema was declared are landed as text (see `added_columns`).
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.functions.stamps import encode_for_json, encoded_schema, stamp
-from ordermart.schemas import SOURCE_TABLES
+from ordermart.schemas import SOURCE_TABLES, added_columns
 from ordermart.session import size_listing_to_cluster
+from ordermart.sources.added_columns import known, widen, widened
 from ordermart.sources.files import child_names, matching, path_exists, write_empty_partitions
 from ordermart.sources.merged_days import merged_days, note_landed, write_days
 
@@ -101,6 +103,18 @@ def raw_schema(table: str) -> T.StructType:
     return T.StructType(list(enc.fields) + [T.StructField(p, T.StringType(), True) for p in PARTITIONS])
 
 
+def _stored_schema(spark: SparkSession, root: str, table: str) -> T.StructType:
+    """`raw_schema` and the columns that the landed table has gained."""
+    return widened(raw_schema(table), known(spark, root, table))
+
+
+def _landed_columns(df: DataFrame, root: str, table: str) -> list[Column]:
+    """The declared columns of `df`, and those that the source has gained, which the zone takes note of."""
+    added = added_columns(df.columns, table)
+    widen(df.sparkSession, root, table, added)
+    return [F.col(f.name) for f in SOURCE_TABLES[table].fields] + [F.col(c).cast("string").alias(c) for c in added]
+
+
 def _json_writer(df: DataFrame):
     return df.write.option("ignoreNullFields", "false").option("compression", "none")
 
@@ -114,7 +128,7 @@ def land_change_set(df: DataFrame, root: str, table: str, batch_ts: dt.datetime)
     from pyspark.sql import Observation
     folder = partition_folder(root, table, batch_ts)
     rows = df.drop("batch_ts").withColumn("batch_ts", stamp(batch_ts))
-    rows = rows.select(*[f.name for f in SOURCE_TABLES[table].fields])
+    rows = rows.select(*_landed_columns(rows, root, table))
     seen = Observation(f"land_{table}_{python_batch_id(batch_ts)}")
     _json_writer(encode_for_json(rows).observe(seen, F.count(F.lit(1)).alias("n"))) \
         .mode("overwrite").json(folder)
@@ -131,7 +145,7 @@ def land_batches(df: DataFrame, root: str, table: str) -> None:
     Dynamic partition overwrite replaces only the batches present in `df`, so
     a replayed batch is landed once.
     """
-    encoded = _encoded(df, table)
+    encoded = _encoded(df, root, table)
     # One writer per batch folder; AQE splits a batch too large for one task.
     encoded = encoded.hint("rebalance", "batch_id")
     target = f"{root}/{table}"
@@ -145,15 +159,15 @@ def land_batches(df: DataFrame, root: str, table: str) -> None:
     note_landed(df.select(batch_id_of(F.col("batch_ts")).alias("batch_id")), root, table)
 
 
-def _encoded(df: DataFrame, table: str) -> DataFrame:
+def _encoded(df: DataFrame, root: str, table: str) -> DataFrame:
     """Source rows as they are landed, with their partition columns."""
-    rows = df.select(*[f.name for f in SOURCE_TABLES[table].fields])
+    rows = df.select(*_landed_columns(df, root, table))
     return encode_for_json(rows).select("*", *partition_columns(F.col("batch_ts").cast("timestamp_ntz")))
 
 
 def land_days(df: DataFrame, root: str, table: str, batches: DataFrame) -> None:
     """Land whole days of batches (batch_ts) at once, in few files; batches without rows are landed as empty."""
-    write_days(_encoded(df, table), root, table, batches.select(batch_id_of(F.col("batch_ts")).alias("batch_id")))
+    write_days(_encoded(df, root, table), root, table, batches.select(batch_id_of(F.col("batch_ts")).alias("batch_id")))
 
 
 def merge_days(spark: SparkSession, root: str, table: str) -> None:
@@ -199,7 +213,7 @@ def read_raw(spark: SparkSession, root: str, table: str, days: list[str] | None
     size_listing_to_cluster(spark)
     merged = merged_days(spark, root, table)
     if not merged and days is None:
-        return spark.read.schema(raw_schema(table)).option("mode", "FAILFAST").json(f"{root}/{table}")
+        return spark.read.schema(_stored_schema(spark, root, table)).option("mode", "FAILFAST").json(f"{root}/{table}")
     wanted = lambda day: days is None or day in days
     own = []
     for day, folder in _day_folders(spark, root, table).items():
@@ -208,9 +222,9 @@ def read_raw(spark: SparkSession, root: str, table: str, days: list[str] | None
     parts = [read_raw_folders(spark, root, table, own)] if own else []
     if folders := [m.folder for day, m in merged.items() if wanted(day)]:
         again = [b for m in merged.values() for b in m.again]
-        rows = spark.read.schema(raw_schema(table)).option("mode", "FAILFAST").json(folders)
+        rows = spark.read.schema(_stored_schema(spark, root, table)).option("mode", "FAILFAST").json(folders)
         parts.append(rows.where(~F.col("batch_id").isin(again)) if again else rows)
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], raw_schema(table))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], _stored_schema(spark, root, table))
 
 
 def read_raw_folders(spark: SparkSession, root: str, table: str, folders: list[str],
@@ -222,7 +236,7 @@ def read_raw_folders(spark: SparkSession, root: str, table: str, folders: list[s
     cannot be split, so line-per-record files are the default.
     """
     size_listing_to_cluster(spark)
-    return spark.read.schema(raw_schema(table)).option("mode", "FAILFAST") \
+    return spark.read.schema(_stored_schema(spark, root, table)).option("mode", "FAILFAST") \
         .option("multiLine", str(multi_line).lower()) \
         .option("basePath", f"{root}/{table}").json(folders)
 
@@ -247,7 +261,7 @@ def read_batches(spark: SparkSession, root: str, table: str, stamps: list[dt.dat
         landed = set(child_names(spark, day))
         folders += [day] if landed and landed <= wanted else sorted(f"{day}/{name}" for name in landed & wanted)
     if not folders:
-        return spark.createDataFrame([], raw_schema(table))
+        return spark.createDataFrame([], _stored_schema(spark, root, table))
     return read_raw_folders(spark, root, table, folders)
 
 
@@ -261,4 +275,4 @@ def decode(df: DataFrame, table: str) -> DataFrame:
         else:
             c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *added_columns(df.columns, table))

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.schemas import STAR_TABLES, with_batch_ts
+from ordermart.schemas import STAR_TABLES, added_columns, with_batch_ts
 from ordermart.session import size_listing_to_cluster
+from ordermart.sources.added_columns import known, widen, widened
 from ordermart.sources.files import path_exists, write_empty_partitions
 
 
@@ -49,7 +50,9 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> None:
 
 def stage_table(df: DataFrame, root: str, table: str, load_id: str) -> str:
     """Stage star rows (with batch_ts) as one load; returns the load's folder."""
-    cols = [f.name for f in with_batch_ts(STAR_TABLES[table]).fields]
+    added = added_columns(df.columns, table)
+    widen(df.sparkSession, root, table, added)
+    cols = [f.name for f in with_batch_ts(STAR_TABLES[table]).fields] + added
     return replace_load(df.select(*cols), f"{root}/{table}", load_id)
 
 
@@ -76,7 +79,7 @@ def staged_folder(root: str, table: str, load_id: str) -> str:
 def read_staged(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Every staged load of a star table; filter on load_id to prune."""
     size_listing_to_cluster(spark)
-    return spark.read.schema(staged_schema(table)).parquet(f"{root}/{table}")
+    return spark.read.schema(widened(staged_schema(table), known(spark, root, table))).parquet(f"{root}/{table}")
 
 
 def table_of_staged_path(path: str) -> str:
@@ -93,5 +96,6 @@ def read_staged_manifest(spark: SparkSession, paths: list[str]) -> dict[str, Dat
             raise FileNotFoundError(f"staged file listed in the manifest does not exist: {path}")
         table = table_of_staged_path(path)
         base = path.rstrip("/").rsplit("/", 1)[0]
-        out[table] = spark.read.schema(staged_schema(table)).option("basePath", base).parquet(path)
+        schema = widened(staged_schema(table), known(spark, base.rsplit("/", 1)[0], table))
+        out[table] = spark.read.schema(schema).option("basePath", base).parquet(path)
     return out

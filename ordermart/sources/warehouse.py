@@ -4,7 +4,7 @@ By default each table is a Parquet dataset under one root folder, partitioned
 by load_id (one partition per load: a batch, or a step of batches, as in the
 staged zone); a JDBC database can be used instead.  Appends match columns by
 name, create an absent table and reject a column the table lacks before
-anything is written.  `loads` records which load holds which batch; a batch
+anything is written; `added_columns` widens a table beforehand.  `loads` records which load holds which batch; a batch
 loaded again is read from its newest load only.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ordermart.session import size_listing_to_cluster
 from ordermart.sources import loads
+from ordermart.sources.added_columns import known, widened
 from ordermart.sources.files import path_exists
 from ordermart.sources.staged_zone import replace_load
 
@@ -44,7 +45,7 @@ def table_schema(spark: SparkSession, root: str, table: str) -> T.StructType | N
     if not path_exists(spark, path):
         return None
     try:
-        return spark.read.parquet(path).schema
+        return widened(spark.read.parquet(path).schema, known(spark, root, table))
     except AnalysisException:
         return None
 
@@ -93,7 +94,9 @@ def read(spark: SparkSession, root: str, table: str) -> DataFrame:
 def stored(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Every stored row, those of replaced and unfinished loads included."""
     size_listing_to_cluster(spark)
-    return spark.read.parquet(table_path(root, table))
+    files = spark.read.parquet(table_path(root, table))
+    added = known(spark, root, table)
+    return spark.read.schema(widened(files.schema, added)).parquet(table_path(root, table)) if added else files
 
 
 def row_counts(spark: SparkSession, root: str, tables) -> DataFrame:
