@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from ordermart.functions.stamps import stamp
 from ordermart.functions import calendar, stamps
 from ordermart.operators import star
-from ordermart.plans import (approx, current, erasure, handover, history, late_commits, monitoring, movement, pipeline, quality,
-                             reconciliation, runs, scans, shapes, upsert, wide)
+from ordermart.plans import (approx, change_log, current, erasure, handover, history, late_commits, monitoring, movement, pipeline,
+                             quality, reconciliation, runs, scans, shapes, upsert, versioned, wide)
 from ordermart.plans import load as loading
 from ordermart.schemas import (DIMENSION_SOURCES, SALES_ORDER, SOURCE_KEYS, SOURCE_TABLES,
                                STAR_TABLES)
@@ -664,3 +664,22 @@ def even_read_splits(spark: SparkSession, folder: str, parts: int = splits.PARTS
         ranges = splits.even_splits(rows, SOURCE_KEYS[name], parts)
         found.append(splits.rows_per_split(rows, ranges).select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, found)
+
+
+# Histories kept in tables -------------------------------------------------------
+
+def field_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep an audit trail of every source table, extended step by step, and list all changed fields."""
+    root = run_folder(spark, "field_change_log")
+    for name, landed in _sources(spark, folder).items():
+        for cond in pipeline.batch_steps(landed, HISTORY_STEP):
+            change_log.extend(spark, root, name, landed.where(cond))
+    return change_log.all_changes(spark, root)
+
+
+def versioned_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star with dimension versions, and list the versions that each fact row refers to."""
+    root = run_folder(spark, "versioned_star")
+    versioned.store_versioned_star(spark, _sources(spark, folder), root)
+    return spark.read.parquet(f"{root}/fact_sales_order").select(
+        "sales_order_id", "batch_ts", "staff_version", "counterparty_version", "currency_version", "design_version", "location_version")
