@@ -17,12 +17,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.functions.stamps import stamp
-from ordermart.operators.sequence import previous_in_order
 from ordermart.operators.versions import latest_versions
 from ordermart.schemas import NTZ, SOURCE_KEYS, SOURCE_TABLES
 from ordermart.sources.growing import GrowingTable
@@ -55,8 +54,9 @@ def extend(spark: SparkSession, root: str, table: str, landed: DataFrame) -> Non
         known = recorded.join(new.select(F.col(key).alias("row_id")).distinct(), "row_id", "left_semi")
         states = states.unionByName(known.groupBy("row_id").agg(
             F.max("batch_ts").alias("batch_ts"), F.max_by("after", "batch_ts").alias("after"), F.lit(False).alias("new")))
-    follow = previous_in_order(states, ["row_id"], ["batch_ts"], "after", "before", bucket=F.to_date("batch_ts"))
-    trail.append(follow.where(F.col("new") & ~F.col("before").eqNullSafe(F.col("after"))))
+    # a key has one state per batch, so its group is no larger than the step's number of batches
+    in_order = Window.partitionBy("row_id").orderBy("batch_ts")
+    trail.append(states.withColumn("before", F.lag("after").over(in_order)).where(F.col("new") & ~F.col("before").eqNullSafe(F.col("after"))))
 
 
 def changes(spark: SparkSession, root: str, table: str) -> DataFrame:
