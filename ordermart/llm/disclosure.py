@@ -1,19 +1,23 @@
-r"""Finding personal data in texts, and the words near it that would still give it away.
+r"""Finding personal data in texts, and the words around it that would still give it away.
 
 Patterns find the protected entities: e-mail and IP addresses, card and phone numbers.
-Removing these alone may not be enough: a word that the corpus uses almost only beside
-one entity still tells who is meant.  How much it tells follows from co-occurrence.  An
-entity that c(e) of N documents mention holds log(N / c(e)) of information; a term that
-c(t) documents use, c(t, e) of them beside the entity, reveals
-log(N c(t, e) / (c(t) c(e))) of it.  The quotient is the term's disclosure: 1 if it is
-never used without the entity, 0 if it says nothing.  Terms above a first threshold are
-generalised to the kind of word they are, those above a second one are removed.  At
-least `least` different surroundings must bear a term out, so that copies of one text
-prove nothing.
-
-Terms are runs of digits, letters and non-ASCII characters, in lower case, at most REACH
-terms away from the entity.  What leaves the executors are hashes of terms and entities,
-never the personal data.
+Removing these alone may not be enough: a word that the corpus uses almost only together
+with one entity still tells who is meant, wherever in the text it stands.  How much it
+tells follows from co-occurrence.  An entity that c(e) of N documents mention holds
+log(N / c(e)) of information; a term that c(t) documents use, c(t, e) of which mention the
+entity, reveals log(N c(t, e) / (c(t) c(e))) of it.  The quotient is the term's
+disclosure: 1 if it is never used without the entity, 0 if it says nothing.  Terms above a
+first threshold are generalised to the kind of word they are, those above a second one are
+removed, at every place in the documents that mention the entity.  At least `least`
+different surroundings (the REACH terms on either side) must bear a term out, so that
+copies of one text prove nothing.
+
+As c(t, e) is at most c(e), a term that more than N (c(e) / N)^threshold documents use can
+not reach the threshold, and an entity in fewer than `least` documents has no revealing
+terms.  Both are left out before terms and entities are paired.
+
+Terms are runs of digits, letters and non-ASCII characters, in lower case.  Terms and
+entities are counted by their hashes.
 
 Patterns, leftmost first and without overlaps within a kind; a match that fails its
 check is dropped, and the search goes on behind it:
@@ -114,63 +118,88 @@ def _class_of(word: bytes) -> int:
     return 2 if any(48 <= c < 58 for c in word) else 1 if 65 <= word[0] < 91 else 0
 
 
-def _neighbours(text: bytes, spans: list[tuple[int, int, int]], wide: WideCharacters) -> tuple[list, list]:
-    """The entities of a text, and once for each entity and term near it: their hashes, the surroundings and places."""
+def _free_terms(text: bytes, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, start and end of every term of a text outside the `spans` (start, end) of its entities, in bytes."""
     terms = _TERMS[np.frombuffer(text, np.uint8)]
     starts, ends, _ = words_of(terms, np.array([0, len(terms)]))
-    taken = np.zeros(len(starts), bool)
-    for _, lo, hi in spans:
-        taken[np.searchsorted(ends, lo, "right"):np.searchsorted(starts, hi)] = True
-    starts, ends = starts[~taken], ends[~taken]
-    entities, near = set(), {}
-    for kind, lo, hi in spans:
-        entity, at = _entity(kind, text[lo:hi]), int(np.searchsorted(starts, lo))
-        entities.add(entity)
-        around = slice(max(0, at - REACH), at + REACH)
-        hashes = hash_words(terms, starts[around], ends[around]).view(np.int64)
-        surroundings = int(np.bitwise_xor.reduce(hashes)) if len(hashes) else 0
-        places = wide.to_characters(np.column_stack([starts[around], ends[around]]))
-        classes = [_class_of(text[a:b]) for a, b in zip(starts[around].tolist(), ends[around].tolist())]
-        for term, (a, b), kind_of_word in zip(hashes.tolist(), places.tolist(), classes):
-            near.setdefault((entity, term), (surroundings, set()))[1].add((a, b, kind_of_word))
-    return sorted(entities), [{"entity": e, "term": t, "around": s, "places": [dict(zip(("start", "end", "class"), p)) for p in sorted(ps)]}
-                              for (e, t), (s, ps) in near.items()]
-
-
-_PLACES = T.ArrayType(T.StructType([T.StructField(n, T.IntegerType()) for n in ("start", "end", "class")]))
-_NEAR = T.ArrayType(T.StructType([*(T.StructField(n, T.LongType()) for n in ("entity", "term", "around")), T.StructField("places", _PLACES)]))
+    taken = np.zeros(len(starts) + 1, np.int64)
+    np.add.at(taken, np.searchsorted(ends, spans[:, 0], "right"), 1)
+    np.add.at(taken, np.searchsorted(starts, spans[:, 1]), -1)
+    free = np.cumsum(taken)[:-1] <= 0
+    starts, ends = starts[free], ends[free]
+    return hash_words(terms, starts, ends).view(np.int64), starts, ends
+
+
 _BASE = T.ArrayType(T.StructType([T.StructField(n, T.IntegerType()) for n in ("kind", "start", "end")]))
-_FOUND = [T.StructField("base", _BASE), T.StructField("entities", T.ArrayType(T.LongType())), T.StructField("near", _NEAR)]
+_FOUND = [T.StructField("base", _BASE), T.StructField("entities", T.ArrayType(T.LongType())), T.StructField("text", T.StringType())]
+_PLACES = T.ArrayType(T.StructType([*(T.StructField(n, T.IntegerType()) for n in ("start", "end", "class")),
+                                    T.StructField("disclosure", T.DoubleType())]))
 
 
 def _entities(docs: DataFrame, kept: list[str]) -> DataFrame:
-    """The columns `kept` of each document inside `row`, with the entities of its text and the terms near them."""
+    """The columns `kept` of each document inside `row`, with the entities of its text; and the text, if it has any."""
     types = [to_arrow_type(f.dataType) for f in _FOUND]
 
     def run(batches):
         for batch in batches:
             data, offsets = flat_bytes(batch.column("text"))
-            whole, base, entities, near = data.tobytes(), [], [], []
+            whole, base, entities, texts = data.tobytes(), [], [], []
             for lo, hi in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 text = whole[lo:hi]
                 spans = _found(text)
-                if not spans:
-                    for column in (base, entities, near):
-                        column.append([])
-                    continue
-                wide = WideCharacters(data[lo:hi])
-                places = wide.to_characters(np.array(spans)[:, 1:]).tolist()
+                places = WideCharacters(data[lo:hi]).to_characters(np.array(spans)[:, 1:]).tolist() if spans else []
                 base.append([{"kind": kind, "start": a, "end": b} for (kind, _, _), (a, b) in zip(spans, places)])
-                for column, value in zip((entities, near), _neighbours(text, spans, wide)):
-                    column.append(value)
+                entities.append(sorted({_entity(kind, text[a:b]) for kind, a, b in spans}))
+                texts.append(text.decode() if spans else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), *(pa.array(v, t) for v, t in zip((base, entities, near), types))],
-                names=["row", "base", "entities", "near"])
+                [batch.column("row"), *(pa.array(v, t) for v, t in zip((base, entities, texts), types))],
+                names=["row", "base", "entities", "text"])
 
     packed = docs.select(F.struct(*(docs[f"`{c}`"] for c in kept)).alias("row"), "text")
     return packed.mapInArrow(run, T.StructType([packed.schema["row"], *_FOUND]))
 
 
+def _texts_with_entities(batch: pa.RecordBatch):
+    """Each text of a batch, its multibyte characters, and the places of its entities in bytes."""
+    data, offsets = flat_bytes(batch.column("text"))
+    for lo, hi, base in zip(offsets[:-1].tolist(), offsets[1:].tolist(), batch.column("base").to_pylist()):
+        wide = WideCharacters(data[lo:hi])
+        yield data[lo:hi].tobytes(), wide, wide.to_bytes(np.array([(s["start"], s["end"]) for s in base]))
+
+
+def _terms_beside(found: DataFrame) -> DataFrame:
+    """`at, term, around`: each term of a document once, and a hash of what surrounds it where it first stands."""
+    def run(batches):
+        for batch in batches:
+            for at, (text, _, spans) in zip(batch.column("at").to_pylist(), _texts_with_entities(batch)):
+                hashes, _, _ = _free_terms(text, spans)
+                before = np.append(0, np.bitwise_xor.accumulate(hashes)) if len(hashes) else np.zeros(1, np.int64)
+                terms, first = np.unique(hashes, return_index=True)
+                around = before[np.minimum(first + REACH + 1, len(hashes))] ^ before[np.maximum(first - REACH, 0)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(terms), at)), pa.array(terms), pa.array(around)],
+                                                 names=["at", "term", "around"])
+
+    return found.select("at", "text", "base").mapInArrow(run, "at long, term long, around long")
+
+
+def _places(marked: DataFrame) -> DataFrame:
+    """`at, places`: where the terms in `telling` (term, disclosure) stand in each document."""
+    def run(batches):
+        for batch in batches:
+            found = []
+            for (text, wide, spans), telling in zip(_texts_with_entities(batch), batch.column("telling").to_pylist()):
+                hashes, starts, ends = _free_terms(text, spans)
+                disclosure = {t["term"]: t["disclosure"] for t in telling}
+                here = np.flatnonzero(np.isin(hashes, np.array(list(disclosure))))
+                places = wide.to_characters(np.column_stack([starts[here], ends[here]])).tolist()
+                found.append([{"start": a, "end": b, "class": _class_of(text[starts[i]:ends[i]]), "disclosure": disclosure[int(hashes[i])]}
+                              for i, (a, b) in zip(here, places)])
+            yield pa.RecordBatch.from_arrays([batch.column("at"), pa.array(found, to_arrow_type(_PLACES))], names=["at", "places"])
+
+    return marked.select("at", "text", "base", "telling").mapInArrow(
+        run, T.StructType([T.StructField("at", T.LongType()), T.StructField("places", _PLACES)]))
+
+
 def _term_counts(docs: DataFrame) -> DataFrame:
     """`term, used`: how many documents use each term, by its hash."""
     def run(batches):
@@ -193,16 +222,37 @@ def _term_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "term long, used long").groupBy("term").agg(F.sum("used").alias("used"))
 
 
-def revealing_terms(found: DataFrame, used: DataFrame, documents: int, generalise: float = GENERALISE,
-                    least: int = LEAST) -> DataFrame:
-    """`entity, term, disclosure`: what reaches `generalise`, with `least` different surroundings to show for it."""
-    near = found.select(F.explode("near").alias("n")).select("n.entity", "n.term", "n.around")
-    together = near.groupBy("entity", "term", "around").agg(F.count("*").alias("n")) \
-        .groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count("*").alias("surroundings")).filter(F.col("surroundings") >= least)
-    mentions = found.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("mentioned"))
+def _revealing(found: DataFrame, docs: DataFrame, folder: str, generalise: float, least: int) -> DataFrame:
+    """`at, telling`: the terms (term, disclosure) of each document that reveal one of its entities.
+
+    A term counts if it reaches `generalise`, with `least` different surroundings to show for it.
+    """
+    spark, documents = docs.sparkSession, max(1, found.count())
+    mentions = found.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("mentioned")) \
+        .where(F.col("mentioned").between(least, documents - 1)) \
+        .withColumn("most", documents * F.pow(F.col("mentioned") / documents, F.lit(generalise)) + 0.5)
+    mentions.write.parquet(f"{folder}/mentions")
+    mentions = spark.read.parquet(f"{folder}/mentions")
+    most = mentions.agg(F.max("most")).first()[0] or 0.0
+    _term_counts(docs if most else docs.limit(0)).where(F.col("used") >= least).write.parquet(f"{folder}/used")
+    used = spark.read.parquet(f"{folder}/used")
+
+    beside = found.select("at", F.explode("entities").alias("entity")).join(mentions, "entity")
+    terms = _terms_beside(found.where("text IS NOT NULL").join(beside.select("at").distinct(), "at", "left_semi"))
+    # the few terms that are everywhere go first, so that no task has to join all their rows
+    terms = terms.join(used.where(F.col("used") > most), "term", "left_anti").join(used.where(F.col("used") <= most), "term")
+    terms.join(beside, "at").where(F.col("used") <= F.col("most")) \
+        .select("at", "entity", "term", "around", "used", "mentioned").write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+
+    together = pairs.groupBy("entity", "term", "around").agg(F.count("*").alias("n"), F.first("used").alias("used"), F.first("mentioned").alias("mentioned")) \
+        .groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count("*").alias("surroundings"),
+                                       F.first("used").alias("used"), F.first("mentioned").alias("mentioned")).where(F.col("surroundings") >= least)
     told = F.log(documents * F.col("both") / (F.col("used") * F.col("mentioned"))) / F.log(documents / F.col("mentioned"))
-    return together.join(mentions, "entity").join(used, "term").filter(F.col("mentioned") < documents) \
-        .select("entity", "term", told.alias("disclosure")).filter(F.col("disclosure") >= generalise)
+    telling = together.select("entity", "term", told.alias("disclosure")).where(F.col("disclosure") >= generalise)
+    return pairs.select("at", "entity", "term").join(telling, ["entity", "term"]) \
+        .groupBy("at", "term").agg(F.max("disclosure").alias("disclosure")) \
+        .groupBy("at").agg(F.collect_list(F.struct("term", "disclosure")).alias("telling"))
 
 
 def find(docs: DataFrame, kept: list[str], generalise: float = GENERALISE, remove: float = REMOVE, least: int = LEAST) -> DataFrame:
@@ -213,14 +263,10 @@ def find(docs: DataFrame, kept: list[str], generalise: float = GENERALISE, remov
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "disclosure")
     _entities(docs, kept).withColumn("at", F.monotonically_increasing_id()).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
-    telling = revealing_terms(found, _term_counts(docs), max(1, found.count()), generalise, least)
-    near = found.select("at", F.explode("near").alias("n")).select("at", "n.entity", "n.term", "n.places")
-    place = F.struct(F.lit(TERM).alias("kind"), F.col("p.start"), F.col("p.end"),
-                     F.when(F.col("disclosure") >= remove, "").otherwise(F.element_at(F.array(*map(F.lit, CLASSES)), F.col("p.class") + 1))
-                     .alias("becomes"))
-    added = near.join(telling, ["entity", "term"]).select("at", "disclosure", F.explode("places").alias("p")) \
-        .groupBy("at", "p").agg(F.max("disclosure").alias("disclosure")) \
-        .groupBy("at").agg(F.sort_array(F.collect_list(place)).alias("added"))
+    marked = _places(found.join(_revealing(found, docs, folder, generalise, least), "at"))
+    added = marked.select("at", F.transform("places", lambda p: F.struct(
+        F.lit(TERM).alias("kind"), p["start"].alias("start"), p["end"].alias("end"),
+        F.when(p["disclosure"] >= remove, "").otherwise(F.element_at(F.array(*map(F.lit, CLASSES)), p["class"] + 1)).alias("becomes"))).alias("added"))
     kinds = F.array(*map(F.lit, KINDS))
     base = F.transform("base", lambda s: F.struct(F.element_at(kinds, s["kind"] + 1).alias("kind"), s["start"].alias("start"),
                                                   s["end"].alias("end"), F.concat(F.lit("["), F.element_at(kinds, s["kind"] + 1), F.lit("]")).alias("becomes")))

@@ -65,6 +65,17 @@ def test_words_that_reveal_an_entity_are_replaced(spark):
     assert not any("term" in r.spans for r in disclosure.digest_found(copies).collect())
 
 
+def test_revealing_words_are_found_anywhere_in_the_text(spark):
+    # made up: "Quuxley" opens and closes texts that mention one address in their middle
+    texts = [f"{words(i, 3)} Quuxley {words(20 + i, 30)} office y@corp.example {words(60 + i, 30)} é Quuxley {words(90 + i, 2)}" for i in range(8)]
+    texts += [f"{words(200 + i, 12)} office" for i in range(60)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    for r in disclosure.digest_found(docs).where("doc_id < 8").collect():
+        found = [texts[r.doc_id][int(a):int(b)] for kind, a, b in (s.split(":") for s in r.spans.split(",")) if kind == disclosure.TERM]
+        assert found.count("Quuxley") == 2 and "office" not in found
+    assert not any("Quuxley" in r.text for r in disclosure.sanitise(docs).collect())
+
+
 def test_sanitised_documents_keep_columns(spark):
     got = disclosure.sanitise(private(spark))
     assert got.columns == table(spark).columns
