@@ -111,23 +111,23 @@ def invalid_currency_codes(currency: DataFrame, sales_order: DataFrame,
 def orphan_fact_keys(sales_order: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """Order rows whose foreign keys match no landed row of the target table.
 
-    One pass over the orders turns the five key columns into (key_column,
-    value) pairs, counted map-side; the target ids are reduced to distinct
-    (key_column, value) pairs; the anti-join then runs on distinct values only.
+    One pass over the orders turns the five key columns into (check, value) pairs; the
+    target ids join them as pairs without order rows.  All are counted map-side and meet
+    in one aggregation, so that neither order rows nor ids are sorted for a join.
     """
     checks = ORPHAN_CHECKS
-    pairs = F.explode(F.array(*[F.struct(F.lit(col).alias("key_column"), F.col(col).alias("value"))
-                                for col, _, _ in checks]))
-    used = sales_order.select(pairs.alias("p")).select("p.*").where(F.col("value").isNotNull()) \
-        .groupBy("key_column", "value").agg(F.count(F.lit(1)).alias("rows"))
-    known = reduce(DataFrame.unionByName, [
-        targets[table].select(F.lit(col).alias("key_column"), F.col(key).alias("value"))
-        for col, table, key in checks]).distinct()
-    orphans = used.join(known, ["key_column", "value"], "left_anti").groupBy("key_column").agg(
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("check"), F.col(col).alias("value"))
+                                for i, (col, _, _) in enumerate(checks)]))
+    used = sales_order.select(pairs.alias("p")).select("p.*", F.lit(1).cast("bigint").alias("rows"))
+    known = [targets[table].select(F.lit(i).alias("check"), F.col(key).alias("value"), F.lit(None).cast("bigint").alias("rows"))
+             for i, (_, table, key) in enumerate(checks)]
+    values = reduce(DataFrame.unionByName, known, used).where(F.col("value").isNotNull()).groupBy("check", "value").agg(
+        F.count("rows").alias("rows"), F.max(F.col("rows").isNull()).alias("known"))
+    orphans = values.where(~F.col("known")).groupBy("check").agg(
         F.sum("rows").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_keys"))
     spark = sales_order.sparkSession
-    all_checks = spark.createDataFrame([(c,) for c, _, _ in checks], "key_column string")
-    return F.broadcast(all_checks).join(orphans, "key_column", "left").select(
+    all_checks = spark.createDataFrame([(i, c) for i, (c, _, _) in enumerate(checks)], "check int, key_column string")
+    return F.broadcast(all_checks).join(orphans, "check", "left").select(
         "key_column", F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
         F.coalesce("orphan_keys", F.lit(0)).cast("bigint").alias("orphan_keys"))
 

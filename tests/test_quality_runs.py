@@ -24,6 +24,15 @@ CASES = [
 ]
 
 
+def test_orphans_are_counted_without_joining_order_rows(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the dimensions were large
+    try:
+        plan = jobs.orphan_fact_keys(spark, small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "LeftAnti" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, name, sql, scale):
