@@ -54,7 +54,7 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
     """
     size_listing_to_cluster(spark)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
-        .option("pathGlobFilter", "*.json").load(root).select("path")
+        .option("pathGlobFilter", "*.json*").load(root).select("path")
     return listing.select(F.regexp_extract("path", LANDED_PATH, 1).alias("table_name"),
                           F.regexp_extract("path", LANDED_PATH, 2).alias("batch_id")).distinct()
 

@@ -14,6 +14,16 @@ def landed(spark, root, *stamps):
     return sorted((r.batch_ts, r.staff_id, r.first_name, r.last_updated) for r in raw_zone.decode(rows, "staff").collect())
 
 
+def test_landed_files_are_compressed_unless_they_must_be_splittable(spark):
+    staff = frames(spark, staff=[staff_row(1, 1, B1), staff_row(2, None, B2)])["staff"]
+    for splittable, ending in ((False, ".json.gz"), (True, ".json")):
+        root = run_folder(spark, "compressed")
+        raw_zone.land_batches(staff, root, "staff", splittable)
+        files = raw_zone.read_raw(spark, root, "staff").inputFiles()
+        assert len(files) == 2 and all(f.endswith(ending) for f in files)
+        assert [r[1] for r in landed(spark, root)] == [1, 2]
+
+
 def test_merged_batches_are_read_and_replaced_alone(spark, monkeypatch):
     root = run_folder(spark, "merging")
     staff = frames(spark, staff=[staff_row(1, 1, B1), staff_row(1, 1, B1), staff_row(2, None, B2), staff_row(3, 1, B3, None)])["staff"]
