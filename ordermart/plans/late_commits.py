@@ -74,24 +74,28 @@ def _schedule(times: DataFrame, last: dt.datetime | None) -> DataFrame:
 
 
 def extract(spark: SparkSession, rows: DataFrame, zones: Zones, times: DataFrame, table: str = "sales_order",
-            overlap: dt.timedelta = OVERLAP) -> None:
+            overlap: dt.timedelta = OVERLAP) -> dt.datetime | None:
     """Run the extractions at `times` (batch_ts) that are later than all recorded ones, as one step.
 
     `rows` are the source's, each with the extraction that could first read it as its
     batch_ts.  A live run passes its own time and gives it to all rows.  Rows that were
     readable earlier, but not landed, count from the step's first extraction on.
+
+    Returns the last extraction here that looked at all rows: what was readable by then
+    needs no further look.
     """
     seen = _landed(spark, zones, table)
     last = seen.read().agg(F.max("landed_at")).first()[0]
     plan = _schedule(times, last)
-    start, end, dailies = plan.agg(F.min("batch_ts"), F.max("batch_ts"), F.count_if("daily")).first()
+    start, end, full = plan.agg(F.min("batch_ts"), F.max("batch_ts"), F.max(F.when(F.col("daily"), F.col("batch_ts")))).first()
     if start is None:
-        return
-    readable = rows.where((F.col("batch_ts") <= stamp(end)) & changed_since(None if dailies else last - overlap))
+        return None
+    readable = rows.where((F.col("batch_ts") <= stamp(end)) & changed_since(None if full else last - overlap))
     images = readable.groupBy(*_image_columns(table)).agg(F.greatest(F.min("batch_ts"), stamp(start)).alias("batch_ts"))
     new = images.withColumn("digest", _digest(table)).join(seen.read().where("digest IS NOT NULL"), "digest", "left_anti")
+    # the plan has one row for each extraction, so it goes to the rows
     in_reach = F.col("daily") | (_change_ts() > F.col("previous") - F.lit(overlap))
-    landing = new.join(plan, "batch_ts").withColumn("batch_ts", F.when(in_reach, F.col("batch_ts")).otherwise(F.col("next_daily"))) \
+    landing = new.join(F.broadcast(plan), "batch_ts").withColumn("batch_ts", F.when(in_reach, F.col("batch_ts")).otherwise(F.col("next_daily"))) \
         .where(F.col("batch_ts").isNotNull()).select(*SOURCE_TABLES[table].fieldNames())
 
     now = plan.select("batch_ts")
@@ -101,9 +105,10 @@ def extract(spark: SparkSession, rows: DataFrame, zones: Zones, times: DataFrame
         raw_zone.land_batches(landing, zones.raw, table)
     days = [f"{start.date() + dt.timedelta(days=i):%Y%m%d}" for i in range((end.date() - start.date()).days + 1)]
     # read back, so that the digests are those of the files, whatever the source shows by now
-    landed = raw_zone.decode(raw_zone.read_raw(spark, zones.raw, table, days), table).join(now, "batch_ts", "left_semi")
+    landed = raw_zone.decode(raw_zone.read_raw(spark, zones.raw, table, days), table).join(F.broadcast(now), "batch_ts", "left_semi")
     digests = landed.select(F.col("batch_ts").alias("landed_at"), _digest(table).alias("digest"))
     seen.append(digests.unionByName(now.select(F.col("batch_ts").alias("landed_at"), F.lit(None).cast("binary").alias("digest"))))
+    return full
 
 
 def catch_up(spark: SparkSession, rows: DataFrame, zones: Zones, table: str = "sales_order",
@@ -114,7 +119,9 @@ def catch_up(spark: SparkSession, rows: DataFrame, zones: Zones, table: str = "s
     while first is not None and first <= last:
         until = first + dt.timedelta(days=step_days)
         step = (F.col("batch_ts") >= F.lit(first).cast("timestamp_ntz")) & (F.col("batch_ts") < F.lit(until).cast("timestamp_ntz"))
-        extract(spark, rows, zones, times.where(step), table, overlap)
+        full = extract(spark, rows, zones, times.where(step), table, overlap)
+        if full is not None:
+            rows = rows.where(F.col("batch_ts") > stamp(full))
         first = until
 
 
@@ -122,7 +129,7 @@ def landed_images(spark: SparkSession, zones: Zones, table: str = "sales_order")
     """Every landed image, when it was landed, and whether a plain cursor would have missed it."""
     runs = _landed(spark, zones, table).read().where("digest IS NULL").select(F.col("landed_at").alias("batch_ts"))
     runs = previous_in_order(runs, [], ["batch_ts"], "batch_ts", "previous", bucket=F.to_date("batch_ts"))
-    rows = raw_zone.decode(raw_zone.read_raw(spark, zones.raw, table), table).join(runs, "batch_ts")
+    rows = raw_zone.decode(raw_zone.read_raw(spark, zones.raw, table), table).join(F.broadcast(runs), "batch_ts")
     return rows.select(*_image_columns(table), F.col("batch_ts").alias("landed_at"),
                        F.coalesce(_change_ts() <= F.col("previous"), F.lit(False)).alias("late"))
 

@@ -52,6 +52,14 @@ def test_each_image_lands_once_also_after_a_stop(spark, monkeypatch):
         assert landed(spark, zones) == EXPECTED
 
 
+def test_a_later_step_leaves_out_what_was_dealt_with(spark, monkeypatch):
+    seen, extract = [], late_commits.extract
+    monkeypatch.setattr(late_commits, "extract", lambda spark, rows, *rest: seen.append(rows.count()) or extract(spark, rows, *rest))
+    rows, zones = spark.createDataFrame(ROWS, SALES_ORDER), zones_of(spark)
+    late_commits.catch_up(spark, rows, zones, step_days=1)
+    assert landed(spark, zones) == EXPECTED and seen == [9, 7]  # the first extraction of the first date settled two rows
+
+
 def test_live_extractions_give_the_same(spark):
     rows, zones = spark.createDataFrame(ROWS, SALES_ORDER), zones_of(spark)
     for now in sorted({r[-1] for r in ROWS}):
