@@ -110,8 +110,10 @@ def landed_days(spark: SparkSession, root: str) -> DataFrame:
     for name in SOURCE_TABLES:
         rows = raw_zone.read_raw(spark, root, name)
         fields = [c for c in rows.columns if c not in raw_zone.PARTITIONS]
+        # half of a SHA-256 tells rows apart as surely as their texts, in a fraction of the room
+        row = F.substring(F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256)), 1, 16)
         parts.append(rows.select(F.lit(name).alias("table_name"), F.to_date(F.substring("batch_id", 1, 8), "yyyyMMdd").alias("batch_date"),
-                                 "batch_id", F.input_file_name().alias("file"), F.to_json(F.struct(*fields)).alias("row")))
+                                 "batch_id", F.input_file_name().alias("file"), row.alias("row")))
     return reduce(DataFrame.unionByName, parts).groupBy("table_name", "batch_date").agg(
         F.count_distinct("batch_id").alias("batches"), F.count("*").alias("row_count"),
         F.count_distinct("row").alias("distinct_rows"), F.count_distinct("file").alias("files"))

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.functions.stamps import stamp
+from ordermart.plans import scans
+from ordermart.schemas import SOURCE_TABLES
 from ordermart.session import run_folder
 from ordermart.sources import merged_days, raw_zone
 from tests.test_pipeline import B1, B2, B3, frames, staff_row
@@ -48,3 +50,20 @@ def test_merged_batches_are_read_and_replaced_alone(spark, monkeypatch):
     assert landed(spark, root) == after and landed(spark, root, B1, B3) == [after[0], after[2]]
     raw_zone.land_batches(staff.where("staff_id = 1"), root, "staff")
     assert landed(spark, root) == before
+
+
+def test_rows_move_between_tasks_before_they_are_encoded(spark):
+    staff = frames(spark, staff=[staff_row(1, 1, B1)])["staff"]
+    plan = raw_zone.encoded_batches(staff, run_folder(spark, "moved"), "staff")._jdf.queryExecution().optimizedPlan().toString()
+    encoding, _, moved = plan.partition("RebalancePartitions")
+    assert "date_format" in encoding and moved and "date_format" not in moved
+
+
+def test_distinct_rows_of_a_day_are_counted_by_short_digests(spark):
+    root = run_folder(spark, "digests")
+    staff = frames(spark, staff=[staff_row(1, 1, B1), staff_row(1, 1, B1), staff_row(1, None, B1), staff_row(2, 1, B1)])["staff"]
+    for name in SOURCE_TABLES:
+        raw_zone.land_batches(staff if name == "staff" else spark.createDataFrame([], SOURCE_TABLES[name]), root, name)
+    days = scans.landed_days(spark, root)
+    assert [(r.table_name, r.batches, r.row_count, r.distinct_rows) for r in days.collect()] == [("staff", 1, 4, 3)]
+    assert "sha2(" in days._jdf.queryExecution().optimizedPlan().toString()
