@@ -47,16 +47,28 @@ def extend(spark: SparkSession, root: str, table: str, landed: DataFrame) -> Non
     new = landed.where(F.col(key).isNotNull())
     if last is not None:
         new = new.where(F.col("batch_ts") > stamp(last))
-    texts = F.struct(*(F.col(c).cast("string").alias(c) for c in audited_columns(table)))
-    states = latest_versions(new, [key, "batch_ts"], order=("last_updated",)) \
-        .select(F.col(key).alias("row_id"), "batch_ts", texts.alias("after"), F.lit(True).alias("new"))
+    known = None
     if last is not None:
-        known = recorded.join(new.select(F.col(key).alias("row_id")).distinct(), "row_id", "left_semi")
-        states = states.unionByName(known.groupBy("row_id").agg(
-            F.max("batch_ts").alias("batch_ts"), F.max_by("after", "batch_ts").alias("after"), F.lit(False).alias("new")))
+        again = recorded.join(new.select(F.col(key).alias("row_id")).distinct(), "row_id", "left_semi")
+        known = again.groupBy("row_id").agg(F.max_by("after", "batch_ts").alias("known"))
+    trail.append(changed_states(table, new, known))
+
+
+def changed_states(table: str, new: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The states in `new` that differ from the key's state before; `known` has states before all of `new` (row_id, known).
+
+    Rows are dealt out by key once, as they came; the choice of each batch's state, the
+    join with the known ones and the comparison all happen where the key's rows then lie.
+    """
+    key = SOURCE_KEYS[table]
+    texts = F.struct(*(F.col(c).cast("string").alias(c) for c in audited_columns(table)))
+    states = latest_versions(new.repartition(key), [key, "batch_ts"], order=("last_updated",)) \
+        .select(F.col(key).alias("row_id"), "batch_ts", texts.alias("after"))
     # a key has one state per batch, so its group is no larger than the step's number of batches
-    in_order = Window.partitionBy("row_id").orderBy("batch_ts")
-    trail.append(states.withColumn("before", F.lag("after").over(in_order)).where(F.col("new") & ~F.col("before").eqNullSafe(F.col("after"))))
+    before = F.lag("after").over(Window.partitionBy("row_id").orderBy("batch_ts"))
+    if known is not None:
+        states, before = states.join(known, "row_id", "left"), F.coalesce(before, "known")
+    return states.withColumn("before", before).where(~F.col("before").eqNullSafe(F.col("after")))
 
 
 def changes(spark: SparkSession, root: str, table: str) -> DataFrame:

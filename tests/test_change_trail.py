@@ -35,6 +35,12 @@ def test_trail_holds_each_change_once(spark):
         assert sorted(map(tuple, found), key=lambda r: r[:2]) == expected
 
 
+def test_rows_are_dealt_out_by_key_once(spark):
+    landed = spark.createDataFrame([currency(1, "GBP", 1), currency(1, "gbp", 2)], CURRENCY)
+    plan = change_log.changed_states("currency", landed)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_version_times_follow_both_rows_of_a_dimension(spark):
     order = lambda key, staff, day: (key, None, None, None, staff, 1, None, None, None, None, None, None, at(day))
     tables = {
