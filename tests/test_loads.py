@@ -3,11 +3,12 @@
 import pytest
 
 from ordermart.functions.stamps import stamp
+from ordermart.operators.star import fact_sales_order
 from ordermart.plans import load as loading
 from ordermart.plans import pipeline
 from ordermart.schemas import STAR_TABLES
 from ordermart.session import run_folder
-from ordermart.sources import loads, raw_zone, warehouse
+from ordermart.sources import loads, raw_zone, staged_zone, warehouse
 from ordermart.streaming import jobs as streams
 from tests.conftest import rows_of
 from tests.test_pipeline import B1, B2, B3, history as history, order_row
@@ -113,3 +114,14 @@ def test_a_growing_table_is_read_from_few_folders(spark):
     # a generation whose base is unfinished does not count
     spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.root}/000009/base")
     assert table.read().count() == 8
+
+
+def test_fact_rows_are_written_by_the_tasks_that_read_them(spark, history):
+    root = run_folder(spark, "unmoved")
+    rows = with_orders(spark, history, *(order_row(i, B1) for i in range(30)))["sales_order"]
+    fact = fact_sales_order(rows.repartition(3))
+    staged_zone.stage_table(fact, f"{root}/staged", "fact_sales_order", "one")
+    warehouse.append(fact, f"{root}/warehouse", "fact_sales_order", replace_batches=True, load_id="one")
+    for zone in ("staged", "warehouse"):
+        stored = spark.read.parquet(f"{root}/{zone}/fact_sales_order/load_id=one")
+        assert stored.count() == 32 and len(stored.inputFiles()) == 3
