@@ -1,12 +1,14 @@
 """Merging a day's small landed files: rows stay, batches stay replaceable, a stop changes nothing."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from ordermart.functions.stamps import stamp
 from ordermart.plans import scans
 from ordermart.schemas import SOURCE_TABLES
-from ordermart.session import run_folder
+from ordermart.session import COALESCING, run_folder
 from ordermart.sources import merged_days, raw_zone
 from tests.test_pipeline import B1, B2, B3, frames, staff_row
 
@@ -67,3 +69,12 @@ def test_distinct_rows_of_a_day_are_counted_by_short_digests(spark):
     days = scans.landed_days(spark, root)
     assert [(r.table_name, r.batches, r.row_count, r.distinct_rows) for r in days.collect()] == [("staff", 1, 4, 3)]
     assert "sha2(" in days._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_folders_of_small_batches_are_made_by_several_tasks(spark):
+    root, before = run_folder(spark, "spread"), spark.conf.get(COALESCING)
+    stamps = [B2 + dt.timedelta(minutes=5 * i) for i in range(24)]
+    raw_zone.land_batches(frames(spark, staff=[staff_row(1, 1, ts) for ts in stamps])["staff"], root, "staff")
+    files = raw_zone.read_raw(spark, root, "staff").inputFiles()
+    tasks = {f.rsplit("/", 1)[1].split("-")[1] for f in files}
+    assert len(files) == 24 and len(tasks) > 1 and spark.conf.get(COALESCING) == before
