@@ -78,3 +78,16 @@ def test_folders_of_small_batches_are_made_by_several_tasks(spark):
     files = raw_zone.read_raw(spark, root, "staff").inputFiles()
     tasks = {f.rsplit("/", 1)[1].split("-")[1] for f in files}
     assert len(files) == 24 and len(tasks) > 1 and spark.conf.get(COALESCING) == before
+
+
+def test_a_batch_too_large_for_one_task_is_landed_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(raw_zone, "TASK_ROWS", 1000)
+    monkeypatch.setattr(raw_zone, "PIECE_ROWS", 500)
+    root, large, small = run_folder(spark, "pieces"), dt.datetime(2024, 9, 1), dt.datetime(2024, 9, 2)
+    rows = frames(spark, staff=[staff_row(i * 1000, 1, large) for i in range(4000)] + [staff_row(i * 1000, 1, small) for i in range(900)])["staff"]
+    raw_zone.land_batches(rows.coalesce(1), root, "staff")
+    landed = raw_zone.read_raw(spark, root, "staff")
+    files = landed.select("batch_id", F.input_file_name().alias("file")).groupBy("batch_id") \
+        .agg(F.count_distinct("file").alias("n")).orderBy("batch_id").collect()
+    assert files[0].n > 1 and files[1].n == 1
+    assert raw_zone.decode(landed, "staff").exceptAll(rows).isEmpty() and landed.count() == 4900
